@@ -62,6 +62,15 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(root: str, name: str) -> str:
+    """Glob that matches exactly the table's file or folder, as a stream source path.
+
+    File stream sources list a directory or a glob; a glob keeps a one-file
+    table usable as a stream and picks up files added next to it.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root``; known tables get their explicit schema."""
     reader = spark.read
