@@ -30,11 +30,13 @@ from demandlab.operators import series as se
 from demandlab.session import write_table
 from demandlab.sources import tables
 
-GAP_DEFAULTS = {
-    "qty": F.lit(0.0),
-    **{c: F.lit(0.0) for c in pr.PRICE_COLUMNS},
-    "promotion_check": F.lit("N"),
-}
+def gap_defaults() -> dict:
+    """Values of the rows added for missing weeks: zero measures, flag ``N``."""
+    return {
+        "qty": F.lit(0.0),
+        **{c: F.lit(0.0) for c in pr.PRICE_COLUMNS},
+        "promotion_check": F.lit("N"),
+    }
 
 ACTIVE_WEEKS = 7
 HORIZON = 4
@@ -66,7 +68,7 @@ def sales_with_promotions(spark: SparkSession, root: str) -> DataFrame:
 
 def gap_filled_sales(spark: SparkSession, root: str) -> DataFrame:
     """Joined sales plus a zero row for every missing week inside each series."""
-    filled = se.fill_week_gaps(sales_with_promotions(spark, root), se.DEMAND_KEYS, GAP_DEFAULTS)
+    filled = se.fill_week_gaps(sales_with_promotions(spark, root), se.DEMAND_KEYS, gap_defaults())
     return write_table(filled, spark, "sales_gap_filled")
 
 
@@ -197,15 +199,17 @@ def iso_weeks_in_year(spark: SparkSession, root: str) -> DataFrame:
     return years.select("year", weeks_in_year("year").alias("weeks"))
 
 
-QUARANTINE_REASON = (
-    F.when(~is_valid_yearweek("yearweek"), F.lit("invalid_week"))
-    .when(F.col("qty").isNull(), F.lit("null_qty"))
-    .when(
-        (F.col("year").isNotNull() & (F.col("year") != F.floor(F.col("yearweek") / 100)))
-        | (F.col("week").isNotNull() & (F.col("week") != week_of("yearweek"))),
-        F.lit("week_mismatch"),
+def quarantine_reason():
+    """First failing rule of a sales row, or null for a clean row."""
+    return (
+        F.when(~is_valid_yearweek("yearweek"), F.lit("invalid_week"))
+        .when(F.col("qty").isNull(), F.lit("null_qty"))
+        .when(
+            (F.col("year").isNotNull() & (F.col("year") != F.floor(F.col("yearweek") / 100)))
+            | (F.col("week").isNotNull() & (F.col("week") != week_of("yearweek"))),
+            F.lit("week_mismatch"),
+        )
     )
-)
 
 
 def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -218,7 +222,7 @@ def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = sales.columns
     groups = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).withColumn(
-        "_reason", QUARANTINE_REASON
+        "_reason", quarantine_reason()
     )
     clean = groups.where(F.col("_reason").isNull()).select(*cols)
     bad = groups.where(F.col("_reason").isNotNull()).select(
@@ -274,3 +278,346 @@ def approx_qty_quantiles(spark: SparkSession, root: str) -> DataFrame:
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what several of the queries above return.  Used by the test suite.
+# ISO helpers written inline: a yearweek is valid when its week lies in
+# 1..week(Dec 28); its Monday is Jan 4's Monday plus (week - 1) weeks.
+# ---------------------------------------------------------------------------
+
+SERIES_WEEK_BOUNDS_SQL = """
+SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+       min(yearweek) AS first_week, max(yearweek) AS last_week,
+       count(*) AS n_rows, count(DISTINCT yearweek) AS n_weeks
+FROM actual_sales
+WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+GROUP BY ALL
+"""
+
+DISCONTINUED_SERIES_SQL = """
+WITH valid AS (
+  SELECT * FROM actual_sales
+  WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+), origin AS (
+  SELECT max(yearweek) AS o FROM valid
+), cut AS (
+  SELECT isoyear(m - 49) * 100 + week(m - 49) AS cutoff
+  FROM (SELECT make_date(o // 100, 1, 4) - CAST(isodow(make_date(o // 100, 1, 4)) - 1 AS INTEGER)
+               + CAST((o % 100 - 1) * 7 AS INTEGER) AS m FROM origin)
+)
+SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+       min(yearweek) AS first_week, max(yearweek) AS last_week,
+       count(*) AS n_rows, sum(qty) AS total_qty
+FROM valid
+GROUP BY ALL
+HAVING max(yearweek) < (SELECT cutoff FROM cut)
+"""
+
+SALES_GLOBAL_BOUNDS_SQL = """
+WITH valid AS (
+  SELECT yearweek FROM actual_sales
+  WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+), o AS (
+  SELECT max(yearweek) AS origin, max(yearweek % 100) AS max_week_number FROM valid
+), m AS (
+  SELECT *, make_date(origin // 100, 1, 4) - CAST(isodow(make_date(origin // 100, 1, 4)) - 1 AS INTEGER)
+            + CAST((origin % 100 - 1) * 7 AS INTEGER) AS monday FROM o
+)
+SELECT (SELECT min(planweek) FROM promotions) AS first_plan_week,
+       origin, max_week_number,
+       isoyear(monday - 49) * 100 + week(monday - 49) AS cutoff,
+       isoyear(monday + 28) * 100 + week(monday + 28) AS horizon_end
+FROM m
+"""
+
+ISO_WEEKS_IN_YEAR_SQL = """
+SELECT DISTINCT y AS year, week(make_date(y, 12, 28)) AS weeks
+FROM (SELECT yearweek // 100 AS y FROM actual_sales
+      UNION ALL SELECT yearweek // 100 FROM weekly_sales)
+"""
+
+ISO_WEEK_SHIFT_SQL = """
+WITH w AS (SELECT DISTINCT yearweek FROM actual_sales),
+o AS (SELECT unnest([-53, -1, 1, 4, 52, 105]) AS "offset"),
+m AS (
+  SELECT yearweek,
+         CASE WHEN yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+              THEN make_date(yearweek // 100, 1, 4)
+                   - CAST(isodow(make_date(yearweek // 100, 1, 4)) - 1 AS INTEGER)
+                   + CAST((yearweek % 100 - 1) * 7 AS INTEGER) END AS monday
+  FROM w
+)
+SELECT yearweek, "offset",
+       CAST(isoyear(monday + "offset" * 7) * 100 + week(monday + "offset" * 7) AS INTEGER) AS shifted
+FROM m, o
+"""
+
+MISSING_SERIES_WEEKS_SQL = """
+WITH valid AS (
+  SELECT DISTINCT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         make_date(yearweek // 100, 1, 4) - CAST(isodow(make_date(yearweek // 100, 1, 4)) - 1 AS INTEGER)
+         + CAST((yearweek % 100 - 1) * 7 AS INTEGER) AS monday
+  FROM actual_sales
+  WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+), span AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         min(monday) AS lo, max(monday) AS hi
+  FROM valid GROUP BY ALL
+), cal AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS monday
+  FROM span
+)
+SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+       CAST(isoyear(monday) * 100 + week(monday) AS INTEGER) AS yearweek
+FROM (SELECT * FROM cal EXCEPT SELECT * FROM valid)
+"""
+
+PROMOTION_PRICE_REPAIR_SQL = """
+WITH kept AS (
+  SELECT * FROM promotions WHERE targetweek >= (SELECT min(planweek) FROM promotions)
+), price AS (
+  SELECT productgroup, item,
+         CASE WHEN bool_or(map_price = 0)
+              THEN CASE WHEN count(*) FILTER (WHERE map_price > 0) > 0
+                        THEN sum(map_price) / count(*) FILTER (WHERE map_price > 0)
+                        ELSE 0.0 END
+              ELSE arg_min(map_price, (targetweek, planweek, map_price)) END AS p
+  FROM kept GROUP BY ALL
+), j AS (
+  SELECT k.*, price.p FROM kept k JOIN price USING (productgroup, item)
+)
+SELECT regionseg, salesid, productgroup, item, targetweek, planweek,
+       p AS map_price,
+       CASE WHEN p = 0 THEN 0.0 ELSE ir END AS ir,
+       CASE WHEN p = 0 THEN 0.0 ELSE p - ir END AS pmap,
+       CASE WHEN p = 0 THEN 0.0 ELSE floor(0.9 * (p - ir) + 0.5) END AS pmap10,
+       CASE WHEN p = 0 OR p - ir = 0 THEN 0.0 ELSE 1 - 0.9 * (p - ir) / p END AS pro_percent
+FROM j
+"""
+
+LATEST_PLAN_PROMOTIONS_SQL = f"""
+WITH repaired AS ({PROMOTION_PRICE_REPAIR_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY regionseg, salesid, productgroup, item, targetweek
+    ORDER BY planweek DESC, ir ASC, pmap10 ASC) AS rn
+  FROM repaired
+)
+SELECT regionseg, salesid, productgroup, item, targetweek, planweek,
+       map_price, ir, pmap, pmap10, pro_percent
+FROM ranked WHERE rn = 1
+"""
+
+SALES_WITH_PROMOTIONS_SQL = f"""
+WITH repaired AS ({PROMOTION_PRICE_REPAIR_SQL}),
+s AS (
+  SELECT * FROM actual_sales
+  WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+)
+SELECT s.regionseg1, s.productseg2, s.regionseg2, s.regionseg3, s.productseg3, s.yearweek,
+       CAST(s.yearweek // 100 AS INTEGER) AS year, CAST(s.yearweek % 100 AS INTEGER) AS week, s.qty,
+       coalesce(r.map_price, 0.0) AS map_price, coalesce(r.ir, 0.0) AS ir,
+       coalesce(r.pmap, 0.0) AS pmap, coalesce(r.pmap10, 0.0) AS pmap10,
+       coalesce(r.pro_percent, 0.0) AS pro_percent,
+       CASE WHEN r.item IS NULL THEN 'N' ELSE 'Y' END AS promotion_check
+FROM s LEFT JOIN repaired r
+  ON s.regionseg1 = r.regionseg AND s.productseg2 = r.productgroup
+ AND s.regionseg2 = r.salesid AND s.productseg3 = r.item AND s.yearweek = r.targetweek
+"""
+
+PROMOTION_LIFT_SQL = f"""
+WITH j AS ({SALES_WITH_PROMOTIONS_SQL})
+SELECT regionseg1, productseg2,
+       count(*) FILTER (WHERE promotion_check = 'Y') AS promo_rows,
+       count(*) FILTER (WHERE promotion_check = 'N') AS plain_rows,
+       avg(qty) FILTER (WHERE promotion_check = 'Y') AS promo_avg_qty,
+       avg(qty) FILTER (WHERE promotion_check = 'N') AS plain_avg_qty,
+       CASE WHEN avg(qty) FILTER (WHERE promotion_check = 'N') <> 0
+            THEN avg(qty) FILTER (WHERE promotion_check = 'Y')
+                 / avg(qty) FILTER (WHERE promotion_check = 'N') END AS lift
+FROM j GROUP BY ALL
+"""
+
+GAP_FILLED_SALES_SQL = f"""
+WITH j AS ({SALES_WITH_PROMOTIONS_SQL}),
+m AS (
+  SELECT DISTINCT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         make_date(yearweek // 100, 1, 4) - CAST(isodow(make_date(yearweek // 100, 1, 4)) - 1 AS INTEGER)
+         + CAST((yearweek % 100 - 1) * 7 AS INTEGER) AS monday
+  FROM j
+), span AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3, min(monday) lo, max(monday) hi
+  FROM m GROUP BY ALL
+), cal AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS monday
+  FROM span
+), gaps AS (SELECT * FROM cal EXCEPT SELECT * FROM m)
+SELECT * FROM j
+UNION ALL
+SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+       CAST(isoyear(monday) * 100 + week(monday) AS INTEGER) AS yearweek,
+       CAST(isoyear(monday) AS INTEGER) AS year, CAST(week(monday) AS INTEGER) AS week,
+       0.0 AS qty, 0.0, 0.0, 0.0, 0.0, 0.0, 'N'
+FROM gaps
+"""
+
+DEMAND_SEASONALITY_RATIO_SQL = f"""
+WITH g AS ({GAP_FILLED_SALES_SQL}),
+ma AS (
+  SELECT *, avg(qty) OVER (
+    PARTITION BY regionseg1, productseg2, regionseg2, regionseg3, productseg3
+    ORDER BY yearweek, qty ASC NULLS FIRST, map_price, ir
+    ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS moving_avg
+  FROM g
+)
+SELECT *, CASE WHEN moving_avg = 0 THEN 1.0 ELSE qty / moving_avg END AS seasonality FROM ma
+"""
+
+DEMAND_MOVING_AVERAGE_SQL = f"""
+SELECT * EXCLUDE (seasonality) FROM ({DEMAND_SEASONALITY_RATIO_SQL})
+"""
+
+ACTIVE_SERIES_SQL = f"""
+WITH r AS ({DEMAND_SEASONALITY_RATIO_SQL}),
+b AS ({SALES_GLOBAL_BOUNDS_SQL})
+SELECT * EXCLUDE (last_week) FROM (
+  SELECT *, max(yearweek) OVER (
+    PARTITION BY regionseg1, productseg2, regionseg2, regionseg3, productseg3) AS last_week
+  FROM r)
+WHERE last_week >= (SELECT cutoff FROM b)
+"""
+
+TRAILING_DEMAND_LEVEL_SQL = f"""
+WITH a AS ({ACTIVE_SERIES_SQL}),
+b AS ({SALES_GLOBAL_BOUNDS_SQL}),
+lb AS (
+  SELECT origin,
+         isoyear(m - 21) * 100 + week(m - 21) AS lo
+  FROM (SELECT origin, make_date(origin // 100, 1, 4) - CAST(isodow(make_date(origin // 100, 1, 4)) - 1 AS INTEGER)
+               + CAST((origin % 100 - 1) * 7 AS INTEGER) AS m FROM b)
+)
+SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+       coalesce(sum(qty) FILTER (WHERE yearweek BETWEEN (SELECT lo FROM lb) AND (SELECT origin FROM lb)), 0) / 4 AS fcst,
+       coalesce(sum(seasonality) FILTER (WHERE yearweek BETWEEN (SELECT lo FROM lb) AND (SELECT origin FROM lb)), 0) / 4 AS base
+FROM a GROUP BY ALL
+"""
+
+FORECAST_HORIZON_ROWS_SQL = f"""
+WITH a AS ({ACTIVE_SERIES_SQL}),
+b AS ({SALES_GLOBAL_BOUNDS_SQL}),
+last AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         make_date(max(yearweek) // 100, 1, 4) - CAST(isodow(make_date(max(yearweek) // 100, 1, 4)) - 1 AS INTEGER)
+         + CAST((max(yearweek) % 100 - 1) * 7 AS INTEGER) AS lm
+  FROM a GROUP BY ALL
+), he AS (
+  SELECT make_date(horizon_end // 100, 1, 4) - CAST(isodow(make_date(horizon_end // 100, 1, 4)) - 1 AS INTEGER)
+         + CAST((horizon_end % 100 - 1) * 7 AS INTEGER) AS hm FROM b
+), rows AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         CAST(unnest(generate_series(lm + 7, (SELECT hm FROM he), INTERVAL 7 DAY)) AS DATE) AS d
+  FROM last WHERE lm + 7 <= (SELECT hm FROM he)
+)
+SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+       CAST(isoyear(d) * 100 + week(d) AS INTEGER) AS yearweek,
+       CAST(isoyear(d) AS INTEGER) AS year, CAST(week(d) AS INTEGER) AS week
+FROM rows
+"""
+
+DEMAND_FORECAST_ROWS_SQL = f"""
+WITH a AS ({ACTIVE_SERIES_SQL}),
+h AS ({FORECAST_HORIZON_ROWS_SQL}),
+l AS ({TRAILING_DEMAND_LEVEL_SQL}),
+f AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         yearweek % 100 AS week, avg(seasonality) AS factor
+  FROM a GROUP BY ALL
+)
+SELECT h.regionseg1, h.productseg2, h.regionseg2, h.regionseg3, h.productseg3, h.yearweek,
+       l.fcst, coalesce(f.factor, 1.0) AS seasonality,
+       CASE WHEN l.base = 0 THEN 0.0 ELSE l.fcst * coalesce(f.factor, 1.0) / l.base END AS fcst_timeseries
+FROM h
+JOIN l USING (regionseg1, productseg2, regionseg2, regionseg3, productseg3)
+LEFT JOIN f USING (regionseg1, productseg2, regionseg2, regionseg3, productseg3, week)
+"""
+
+DEMAND_FORECAST_ROWS_COMPAT_SQL = f"""
+WITH a AS ({ACTIVE_SERIES_SQL}),
+h AS ({FORECAST_HORIZON_ROWS_SQL}),
+b AS ({SALES_GLOBAL_BOUNDS_SQL}),
+l AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3,
+         coalesce(sum(qty) FILTER (WHERE (SELECT origin FROM b) - yearweek <= 3
+                                     AND yearweek <= (SELECT origin FROM b)), 0) / 4 AS fcst,
+         coalesce(sum(seasonality) FILTER (WHERE (SELECT origin FROM b) - yearweek <= 3
+                                             AND yearweek <= (SELECT origin FROM b)), 0) / 4 AS base,
+         CASE WHEN bool_or(yearweek % 100 = 28) THEN coalesce(sum(seasonality), 0) ELSE 0 END AS s
+  FROM a GROUP BY ALL
+)
+SELECT h.regionseg1, h.productseg2, h.regionseg2, h.regionseg3, h.productseg3, h.yearweek,
+       l.fcst, l.s / 4 AS seasonality,
+       CASE WHEN l.base = 0 THEN 0.0 ELSE l.fcst * l.s / l.base END AS fcst_timeseries
+FROM h JOIN l USING (regionseg1, productseg2, regionseg2, regionseg3, productseg3)
+"""
+
+SALES_QUARANTINE_SQL = """
+WITH g AS (
+  SELECT regionseg1, productseg1, productseg2, regionseg2, regionseg3, productseg3,
+         yearweek, year, week, qty, count(*) AS k
+  FROM actual_sales GROUP BY ALL
+), r AS (
+  SELECT *, CASE
+      WHEN NOT (yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))) THEN 'invalid_week'
+      WHEN qty IS NULL THEN 'null_qty'
+      WHEN (year IS NOT NULL AND year <> yearweek // 100)
+        OR (week IS NOT NULL AND week <> yearweek % 100) THEN 'week_mismatch'
+    END AS reason
+  FROM g
+), q AS (
+  SELECT * EXCLUDE (k), k AS n FROM r WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT * EXCLUDE (k, reason), 'repeat' AS reason, k - 1 AS n FROM r WHERE reason IS NULL AND k > 1
+)
+SELECT regionseg1, productseg1, productseg2, regionseg2, regionseg3, productseg3,
+       yearweek, year, week, qty, reason
+FROM q, range(n) t(i)
+"""
+
+NAIVE_LEVEL_BACKTEST_SQL = """
+WITH v AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3, yearweek, qty,
+         CAST(date_diff('day', DATE '1970-01-05',
+              make_date(yearweek // 100, 1, 4) - CAST(isodow(make_date(yearweek // 100, 1, 4)) - 1 AS INTEGER)
+              + CAST((yearweek % 100 - 1) * 7 AS INTEGER)) / 7 AS INTEGER) AS i
+  FROM actual_sales
+  WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+), w AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3, i, coalesce(sum(qty), 0) AS q
+  FROM v GROUP BY ALL
+), s AS (
+  SELECT regionseg1, productseg2, regionseg2, regionseg3, productseg3, min(i) AS first_i FROM w GROUP BY ALL
+), o AS (
+  SELECT (SELECT max(i) FROM v) - 11 + k AS o FROM range(8) t(k)
+), so AS (
+  SELECT s.*, o.o FROM s JOIN o ON s.first_i <= o.o
+), lv AS (
+  SELECT so.regionseg1, so.productseg2, so.regionseg2, so.regionseg3, so.productseg3, so.o,
+         coalesce(sum(w.q) FILTER (WHERE w.i BETWEEN so.o - 3 AND so.o), 0) / 4 AS level,
+         coalesce(sum(w.q) FILTER (WHERE w.i = so.o + 1), 0) AS a1,
+         coalesce(sum(w.q) FILTER (WHERE w.i = so.o + 2), 0) AS a2,
+         coalesce(sum(w.q) FILTER (WHERE w.i = so.o + 3), 0) AS a3,
+         coalesce(sum(w.q) FILTER (WHERE w.i = so.o + 4), 0) AS a4
+  FROM so LEFT JOIN w USING (regionseg1, productseg2, regionseg2, regionseg3, productseg3)
+  GROUP BY ALL
+)
+SELECT CAST(isoyear(DATE '1970-01-05' + CAST(o * 7 AS INTEGER)) * 100
+            + week(DATE '1970-01-05' + CAST(o * 7 AS INTEGER)) AS INTEGER) AS origin,
+       count(*) AS series,
+       sum(abs(level - a1) + abs(level - a2) + abs(level - a3) + abs(level - a4)) / (4 * count(*)) AS mae,
+       sum(a1 + a2 + a3 + a4) AS actual_total
+FROM lv GROUP BY o
+"""

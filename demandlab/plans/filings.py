@@ -185,3 +185,17 @@ def market_listing_queries(companies: DataFrame) -> DataFrame:
 
 def market_listing_query(spark: SparkSession, root: str) -> DataFrame:
     return market_listing_queries(tables.read_table(spark, root, "companies"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names); used by the tests.
+COMPANY_CODES_CLEAN_SQL = r"""
+SELECT CASE WHEN length(code) >= 6 THEN code ELSE lpad(code, 6, '0') END AS code,
+       regexp_replace(name, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS name,
+       market, industry, listed_on
+FROM companies
+"""
+
+COMPANY_BY_NAME_SQL = f"""
+SELECT name, min(code) AS code, count(*) AS matches
+FROM ({COMPANY_CODES_CLEAN_SQL}) GROUP BY name
+"""

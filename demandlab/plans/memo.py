@@ -43,3 +43,36 @@ def memo_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_path(spark, "memo_snapshots")
     ch.apply_changes(posts, changes).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names); used by the tests.
+_CHANGES_SQL = """
+SELECT DISTINCT change_id, lower(trim(op)) AS op, idx, text, changed_at FROM post_changes
+"""
+
+MEMO_DELETE_ROWS_SQL = f"""
+SELECT p.idx, p.text FROM posts p
+ANTI JOIN (SELECT idx FROM ({_CHANGES_SQL}) WHERE op = 'delete' AND idx IS NOT NULL) d USING (idx)
+"""
+
+MEMO_UPDATE_ROWS_SQL = f"""
+WITH u AS (
+  SELECT idx, text, row_number() OVER (PARTITION BY idx ORDER BY change_id DESC) AS rn
+  FROM ({_CHANGES_SQL}) WHERE op = 'update' AND idx IS NOT NULL
+)
+SELECT p.idx, CASE WHEN u.idx IS NOT NULL THEN u.text ELSE p.text END AS text
+FROM posts p LEFT JOIN (SELECT * FROM u WHERE rn = 1) u USING (idx)
+"""
+
+MEMO_INSERT_ROWS_SQL = f"""
+SELECT idx, text FROM posts
+UNION ALL
+SELECT (SELECT coalesce(max(idx), 0) FROM posts) + row_number() OVER (ORDER BY change_id) AS idx, text
+FROM ({_CHANGES_SQL}) WHERE op = 'insert'
+"""
+
+MEMO_TOUCHED_POSTS_SQL = """
+SELECT p.idx, p.text, c.changes
+FROM posts p JOIN (SELECT idx, count(*) AS changes FROM post_changes
+                   WHERE idx IS NOT NULL GROUP BY idx) c USING (idx)
+"""
