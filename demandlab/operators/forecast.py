@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlab.functions.weeks import add_weeks, week_index, week_of, yearweek_of_index
+from demandlab.functions.weeks import add_weeks, index_range, week_index, week_of, year_of, yearweek_of_index
 from demandlab.operators.promotions import PRICE_COLUMNS, SALES_COLUMNS
 from demandlab.operators.rolling import centered, safe_ratio
 from demandlab.operators.series import DEMAND_KEYS
@@ -103,38 +103,51 @@ def week_factors(active: DataFrame, keys: Sequence[str] = DEMAND_KEYS) -> DataFr
     )
 
 
-def summed_factor(active: DataFrame, keys: Sequence[str] = DEMAND_KEYS, week: int = 28) -> DataFrame:
-    """Sum of all indices of a series that has a row in week ``week``, else 0."""
-    return active.groupBy(*keys).agg(
-        F.when(
-            F.bool_or(week_of("yearweek") == week),
-            F.coalesce(F.sum("seasonality"), F.lit(0.0)),
-        )
-        .otherwise(F.lit(0.0))
-        .alias("_s")
-    )
-
-
 def forecast_rows(
-    horizon: DataFrame,
     active: DataFrame,
     origin_idx: Column,
+    until_idx: Column,
     lookback: int = 4,
     compat: bool = False,
     keys: Sequence[str] = DEMAND_KEYS,
 ) -> DataFrame:
-    """Forecast per horizon row: level, seasonal factor and the scaled forecast."""
+    """Forecast per series and week after its own last week through ``until_idx``.
+
+    One aggregate per series gives the level (``fcst``, ``base``), the last
+    week and, in compat mode, the summed factor; the horizon rows are
+    generated from it, so they keep its partitioning.  The default factor
+    (mean index per series and week number) is a second aggregate joined on
+    (series, week).
+    """
     keys = list(keys)
-    level = trailing_level(active, origin_idx, lookback, compat, keys)
-    rows = horizon.join(level, keys, "left").fillna(0.0, ["fcst", "base"])
+    inside = in_lookback(origin_idx, lookback, compat)
+    aggs = [
+        (F.coalesce(F.sum(F.when(inside, F.col("qty"))), F.lit(0.0)) / lookback).alias("fcst"),
+        (F.coalesce(F.sum(F.when(inside, F.col("seasonality"))), F.lit(0.0)) / lookback).alias("base"),
+        F.max("yearweek").alias("_last"),
+    ]
+    if compat:
+        aggs.append(
+            F.when(
+                F.bool_or(week_of("yearweek") == 28),
+                F.coalesce(F.sum("seasonality"), F.lit(0.0)),
+            )
+            .otherwise(F.lit(0.0))
+            .alias("_s")
+        )
+    per_series = active.groupBy(*keys).agg(*aggs)
+    span = index_range(week_index("_last") + 1, until_idx)
+    rows = (
+        per_series.select("*", F.explode(span).alias("_w"))
+        .withColumn("yearweek", yearweek_of_index("_w"))
+        .withColumn("year", year_of("yearweek"))
+        .withColumn("week", week_of("yearweek"))
+    )
     if compat:
-        s = summed_factor(active, keys)
-        rows = rows.join(s, keys, "left").fillna(0.0, ["_s"])
         shown = F.col("_s") / lookback
         scale = F.col("_s")
     else:
-        f = week_factors(active, keys)
-        rows = rows.join(f, [*keys, "week"], "left")
+        rows = rows.join(week_factors(active, keys), [*keys, "week"], "left")
         shown = F.coalesce(F.col("_factor"), F.lit(1.0))
         scale = shown
     fts = F.when(F.col("base") == 0, F.lit(0.0)).otherwise(F.col("fcst") * scale / F.col("base"))

@@ -62,25 +62,41 @@ def fill_week_gaps(
 ) -> DataFrame:
     """Add one row per missing week inside each series; observed rows are untouched.
 
+    Single pass: rows are ordered per series by week, and each row emits
+    itself followed by the weeks missing between it and the next observed
+    week (``posexplode``; position 0 is the row itself).  Among rows of the
+    same week only the last one can see a later week, so every gap is emitted
+    once.  The output stays partitioned by the series keys, so windows on the
+    same keys that follow need no further exchange.
+
     New rows carry the keys, the week, ``year``/``week`` split from it and the
     ``defaults`` for every other column (null when no default is given).
     """
     keys = list(keys)
     defaults = defaults or {}
-    gaps = missing_weeks(df, keys)
+    w = Window.partitionBy(*keys).orderBy("_i")
+    ordered = df.withColumn("_i", week_index("yearweek")).withColumn("_next", F.lead("_i").over(w))
+    gaps = index_range(F.col("_i") + 1, F.col("_next") - 1)
+    fanned = ordered.select(
+        "*", F.posexplode(F.concat(F.array(F.col("_i")), gaps)).alias("_pos", "_w")
+    )
+    original = F.col("_pos") == 0
+    new_week = yearweek_of_index("_w")
     cols = []
     for field in df.schema.fields:
         name = field.name
-        if name in keys or name == "yearweek":
+        if name in keys:
             cols.append(F.col(name))
+        elif name == "yearweek":
+            cols.append(F.when(original, F.col(name)).otherwise(new_week).alias(name))
         elif name == "year":
-            cols.append(year_of("yearweek").alias("year"))
+            cols.append(F.when(original, F.col(name)).otherwise(year_of(new_week)).alias(name))
         elif name == "week":
-            cols.append(week_of("yearweek").alias("week"))
+            cols.append(F.when(original, F.col(name)).otherwise(week_of(new_week)).alias(name))
         else:
-            value = defaults.get(name, F.lit(None))
-            cols.append(value.cast(field.dataType).alias(name))
-    return df.unionByName(gaps.select(*cols))
+            value = defaults.get(name, F.lit(None)).cast(field.dataType)
+            cols.append(F.when(original, F.col(name)).otherwise(value).alias(name))
+    return fanned.select(*cols)
 
 
 def keep_active(

@@ -47,41 +47,66 @@ def _valid_sales(spark: SparkSession, root: str) -> DataFrame:
     return se.valid_weeks(tables.actual_sales(spark, root))
 
 
+# -- lazy stages (no writes) -------------------------------------------------
+
+
+def repaired_plans(spark: SparkSession, root: str) -> DataFrame:
+    return pr.repair_promotions(tables.promotions(spark, root))
+
+
+def joined_sales(spark: SparkSession, root: str) -> DataFrame:
+    return pr.attach_promotions(tables.actual_sales(spark, root), repaired_plans(spark, root))
+
+
+def filled_sales(spark: SparkSession, root: str) -> DataFrame:
+    return se.fill_week_gaps(joined_sales(spark, root), se.DEMAND_KEYS, gap_defaults())
+
+
+def seasonality_rows(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return fc.ratio_to_trend(fc.demand_moving_average(filled_sales(spark, root), compat=compat))
+
+
+def _origin_idx(spark: SparkSession, root: str):
+    return fc.origin_index(_valid_sales(spark, root))
+
+
+def _active(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    cutoff = yearweek_of_index(_origin_idx(spark, root) - ACTIVE_WEEKS)
+    return se.keep_active(rows, cutoff)
+
+
+# -- stage queries: each writes its own result table ---------------------------
+
+
 def promotion_price_repair(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed plans with repaired list prices; written as ``promotions_repaired``."""
-    repaired = pr.repair_promotions(tables.promotions(spark, root))
-    return write_table(repaired, spark, "promotions_repaired")
+    return write_table(repaired_plans(spark, root), spark, "promotions_repaired")
 
 
 def latest_plan_promotions(spark: SparkSession, root: str) -> DataFrame:
     """One repaired plan per account, item and target week: the latest plan week."""
-    return pr.latest_plans(promotion_price_repair(spark, root))
+    return pr.latest_plans(repaired_plans(spark, root))
 
 
 def sales_with_promotions(spark: SparkSession, root: str) -> DataFrame:
     """Valid-week sales with repaired promotion prices and the match flag."""
-    joined = pr.attach_promotions(
-        tables.actual_sales(spark, root), promotion_price_repair(spark, root)
-    )
-    return write_table(joined, spark, "sales_with_promotions")
+    return write_table(joined_sales(spark, root), spark, "sales_with_promotions")
 
 
 def gap_filled_sales(spark: SparkSession, root: str) -> DataFrame:
     """Joined sales plus a zero row for every missing week inside each series."""
-    filled = se.fill_week_gaps(sales_with_promotions(spark, root), se.DEMAND_KEYS, gap_defaults())
-    return write_table(filled, spark, "sales_gap_filled")
+    return write_table(filled_sales(spark, root), spark, "sales_gap_filled")
 
 
 def demand_moving_average(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Gap-filled rows with the centered five-row moving average of qty."""
-    return fc.demand_moving_average(gap_filled_sales(spark, root), compat=compat)
+    return fc.demand_moving_average(filled_sales(spark, root), compat=compat)
 
 
 def demand_seasonality_ratio(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Moving-average rows with ``seasonality = qty / moving_avg``; written as a table."""
-    ratio = fc.ratio_to_trend(demand_moving_average(spark, root, compat))
     name = "demand_seasonality_compat" if compat else "demand_seasonality"
-    return write_table(ratio, spark, name)
+    return write_table(seasonality_rows(spark, root, compat), spark, name)
 
 
 def sales_global_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -89,14 +114,9 @@ def sales_global_bounds(spark: SparkSession, root: str) -> DataFrame:
     return fc.global_bounds(_valid_sales(spark, root), tables.promotions(spark, root))
 
 
-def _origin_idx(spark: SparkSession, root: str):
-    return fc.origin_index(_valid_sales(spark, root))
-
-
 def active_series(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Seasonality rows of series whose last week reaches ``origin - 7`` weeks."""
-    cutoff = yearweek_of_index(_origin_idx(spark, root) - ACTIVE_WEEKS)
-    return se.keep_active(demand_seasonality_ratio(spark, root, compat), cutoff)
+    return _active(seasonality_rows(spark, root, compat), spark, root)
 
 
 def discontinued_series(spark: SparkSession, root: str) -> DataFrame:
@@ -119,11 +139,16 @@ def trailing_demand_level(spark: SparkSession, root: str) -> DataFrame:
 def _forecast_table(
     spark: SparkSession, root: str, compat_ma: bool, compat_forecast: bool, name: str
 ) -> DataFrame:
+    """Whole job: the seasonality table is materialized once (it feeds the
+    history rows, the level, the factors and the horizon), then history and
+    forecast rows are written together as table ``name``."""
     origin_idx = _origin_idx(spark, root)
-    active = active_series(spark, root, compat_ma)
-    horizon = se.horizon_rows(active, origin_idx + HORIZON)
-    rows = fc.forecast_rows(horizon, active, origin_idx, LOOKBACK, compat_forecast)
-    return write_table(fc.forecast_table(active, rows), spark, name, partition_by=["row_kind"])
+    rows = demand_seasonality_ratio(spark, root, compat_ma)
+    active = _active(rows, spark, root)
+    forecast = fc.forecast_rows(
+        active, origin_idx, origin_idx + HORIZON, LOOKBACK, compat_forecast
+    )
+    return write_table(fc.forecast_table(active, forecast), spark, name, partition_by=["row_kind"])
 
 
 def _forecast_part(table: DataFrame) -> DataFrame:
@@ -156,16 +181,16 @@ def demand_forecast_compat(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*fc.FORECAST_COLUMNS)
 
 
+def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean weekly qty with and without a matched promotion per region and group."""
+    return pr.promotion_lift(joined_sales(spark, root))
+
+
 def naive_level_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Error of the trailing-level forecast at eight rolling origins."""
     return fc.level_backtest(_valid_sales(spark, root))
 
 
-def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
-    """Mean weekly qty with and without a matched promotion per region and group."""
-    return pr.promotion_lift(sales_with_promotions(spark, root))
-
-
 def series_week_bounds(spark: SparkSession, root: str) -> DataFrame:
     """First and last week, rows and distinct weeks of every valid-week series."""
     return se.series_bounds(_valid_sales(spark, root))
