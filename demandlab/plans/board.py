@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import pages as pg
-from demandlab.session import enable_legacy_charsets, table_path
+from demandlab.session import enable_legacy_charsets, table_path, write_table
 from demandlab.sources import tables
 
 SEARCH_KEYWORD = "후기"  # "review": the keyword the forum search was run with
@@ -37,8 +37,16 @@ def write_posts_csv(posts: DataFrame, path: str) -> None:
 
 
 def board_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Every post of every page (pinned notices included), also exported as CSV."""
-    posts = all_posts(spark, root).select("page_id", "post_no", "title", "writer", "date")
+    """Every post of every page (pinned notices included), also exported as CSV.
+
+    Pages are parsed once: the posts are written as a table, and the CSV
+    export reads that table.
+    """
+    posts = write_table(
+        all_posts(spark, root).select("page_id", "post_no", "title", "writer", "date"),
+        spark,
+        "board_posts",
+    )
     write_posts_csv(posts, table_path(spark, "board_posts_csv"))
     return posts
 

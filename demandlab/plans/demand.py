@@ -20,7 +20,7 @@ this long plan the way the original job's intermediate files did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_of, yearweek_of_index
@@ -103,10 +103,23 @@ def demand_moving_average(spark: SparkSession, root: str, compat: bool = False)
     return fc.demand_moving_average(filled_sales(spark, root), compat=compat)
 
 
+def _seasonality_table(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Write the seasonality table with each series' last week alongside.
+
+    ``series_last_week`` comes from a window on the same keys as the moving
+    average, so it costs no extra exchange, and it turns the later
+    discontinued-series test into a plain filter on the written table.
+    """
+    name = "demand_seasonality_compat" if compat else "demand_seasonality"
+    rows = seasonality_rows(spark, root, compat).withColumn(
+        "series_last_week", F.max("yearweek").over(Window.partitionBy(*se.DEMAND_KEYS))
+    )
+    return write_table(rows, spark, name)
+
+
 def demand_seasonality_ratio(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Moving-average rows with ``seasonality = qty / moving_avg``; written as a table."""
-    name = "demand_seasonality_compat" if compat else "demand_seasonality"
-    return write_table(seasonality_rows(spark, root, compat), spark, name)
+    return _seasonality_table(spark, root, compat).drop("series_last_week")
 
 
 def sales_global_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +156,9 @@ def _forecast_table(
     history rows, the level, the factors and the horizon), then history and
     forecast rows are written together as table ``name``."""
     origin_idx = _origin_idx(spark, root)
-    rows = demand_seasonality_ratio(spark, root, compat_ma)
-    active = _active(rows, spark, root)
+    table = _seasonality_table(spark, root, compat_ma)
+    cutoff = yearweek_of_index(origin_idx - ACTIVE_WEEKS)
+    active = table.where(F.col("series_last_week") >= cutoff).drop("series_last_week")
     forecast = fc.forecast_rows(
         active, origin_idx, origin_idx + HORIZON, LOOKBACK, compat_forecast
     )
@@ -265,10 +279,18 @@ def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined sales rows with their reason; clean and quarantined tables are written."""
+    """Quarantined sales rows with their reason.
+
+    One pass writes both tables: ``sales_screened/verdict=clean`` holds the
+    clean rows and ``sales_screened/verdict=quarantined`` the quarantined rows
+    with their reason, so the grouping of identical rows runs once.
+    """
     clean, quarantined = split_quarantine(tables.actual_sales(spark, root))
-    write_table(clean, spark, "sales_clean")
-    return write_table(quarantined, spark, "sales_quarantined")
+    both = clean.withColumn("reason", F.lit(None).cast("string")).withColumn(
+        "verdict", F.lit("clean")
+    ).unionByName(quarantined.withColumn("verdict", F.lit("quarantined")))
+    screened = write_table(both, spark, "sales_screened", partition_by=["verdict"])
+    return screened.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
 def sales_preview(spark: SparkSession, root: str) -> DataFrame:
