@@ -70,3 +70,13 @@ def listing_query(market: Column, delisted: Column) -> Column:
         )
     )
     return F.array_join(parts, "&")
+
+
+def call_argument(s: Column, function: str, n: int) -> Column:
+    """The ``n``-th (0-based) quoted argument of a ``function(...)`` call inside ``s``.
+
+    For example the document id in ``openPdfDownload('123', '456')`` is argument 1.
+    """
+    args = F.regexp_extract(s, rf"{function}\(([^)]*)\)", 1)
+    parts = F.split(args, ",")
+    return F.when(F.size(parts) > n, F.regexp_replace(F.trim(parts[n]), "^['\"]|['\"]$", ""))

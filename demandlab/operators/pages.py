@@ -191,3 +191,11 @@ def header_table(cells: DataFrame, id_col: str, columns: dict[str, str], table_n
     named = body.join(header.where(F.col("_name").isin(*columns)), [id_col, "col_no"])
     wide = named.groupBy(id_col, "_row").pivot("_name", list(columns)).agg(F.first("text"))
     return wide.select(id_col, *[F.col(h).alias(c) for h, c in columns.items()])
+
+
+def attachment_links(pages: DataFrame, id_col: str, selector: str, nth: int = 0) -> DataFrame:
+    """The ``nth`` (0-based) link matched by ``selector`` on every page, as written."""
+    sel = selector if "@" in selector else f"{selector}@href"
+    links = select_elements(pages, id_col, [sel])
+    return links.where(F.col("position") == nth).select(id_col, F.col("value").alias("link"))
+

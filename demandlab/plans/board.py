@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import pages as pg
-from demandlab.session import enable_legacy_charsets, table_path, write_table
+from demandlab.session import table_path, write_table
+from demandlab.sources.files import write_csv
 from demandlab.sources import tables
 
 SEARCH_KEYWORD = "후기"  # "review": the keyword the forum search was run with
@@ -26,14 +27,7 @@ def write_posts_csv(posts: DataFrame, path: str) -> None:
 
     Characters MS949 cannot encode are written as ``?`` by the encoder.
     """
-    enable_legacy_charsets(posts.sparkSession)
-    (
-        posts.select("title", "writer", "date")
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "MS949")
-        .csv(path)
-    )
+    write_csv(posts.select("title", "writer", "date"), path, encoding="MS949")
 
 
 def board_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -30,10 +30,13 @@ def labeled_image_index(spark: SparkSession, root: str) -> DataFrame:
     return im.labeled_images(_files(spark, root))
 
 
-def skipped_images(spark: SparkSession, root: str) -> DataFrame:
-    """Digit files that could not be decoded (reported, not failed on)."""
-    files = _files(spark, root).where(F.col("path").startswith("digits/"))
-    return im.unreadable_files(files, labeled_image_index(spark, root))
+def unreadable_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Image files (digits and frames) that could not be decoded: the skip report."""
+    files = _files(spark, root)
+    readable = im.decode_images(files).select("file_id")
+    return im.unreadable_files(files, readable).withColumn(
+        "folder", F.regexp_extract(F.col("path"), "^([^/]+)/", 1)
+    )
 
 
 def digit_features(spark: SparkSession, root: str) -> DataFrame:

@@ -89,3 +89,17 @@ def promotions(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weekly_sales")
+
+
+def conform(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
+    """Select columns by case-insensitive name and give them the wanted names.
+
+    ``columns`` maps a source name (any case) to an output name, or lists
+    output names that are looked up ignoring case.  A missing column is an error.
+    """
+    wanted = columns if isinstance(columns, dict) else {c: c for c in columns}
+    by_lower = {c.lower(): c for c in df.columns}
+    missing = [c for c in wanted if c.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.select(*[df[by_lower[src.lower()]].alias(dst) for src, dst in wanted.items()])
