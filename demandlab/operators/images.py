@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.functions import png
+from demandlab.operators.parallel import spread
 
 FEATURE_SIZE = 28
 CROP_SIZE = 150
@@ -49,7 +50,7 @@ def decode_images(
     unchanged, which keeps a streaming input a single stream (no join back).
     """
     keep = tuple(keep)
-    src = files.select("file_id", "content", *keep)
+    src = spread(files.select("file_id", "content", *keep))
     schema = T.StructType(DECODED_SCHEMA.fields + [files.schema[c] for c in keep])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

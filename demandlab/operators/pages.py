@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.functions.html import PageIndex, board_rows, select_values, table_cells
+from demandlab.operators.parallel import spread
 
 
 def _cells_schema(id_name: str, id_type: T.DataType) -> T.StructType:
@@ -34,7 +35,7 @@ def _cells_schema(id_name: str, id_type: T.DataType) -> T.StructType:
 
 def html_cells(pages: DataFrame, id_col: str, html_col: str = "html") -> DataFrame:
     """One row per td/th: table, tbody (null outside any tbody), row, column and text."""
-    src = pages.select(id_col, html_col)
+    src = spread(pages.select(id_col, html_col))
     id_type = src.schema[id_col].dataType
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +60,7 @@ def select_elements(
     One row per page, selector and match; ``position`` is the 0-based order of
     the match among that selector's matches on the page.
     """
-    src = pages.select(id_col, html_col)
+    src = spread(pages.select(id_col, html_col))
     id_type = src.schema[id_col].dataType
     selectors = list(selectors)
     schema = T.StructType(
@@ -100,7 +101,7 @@ BOARD_SCHEMA = T.StructType(
 
 def board_posts(pages: DataFrame) -> DataFrame:
     """Title, writer, date, link and pinned flag of every post on every board page."""
-    src = pages.select("page_id", "html")
+    src = spread(pages.select("page_id", "html"))
 
     def posts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy per-row Python work over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the input has fewer partitions than cores.
+
+    Parsing pages, payloads and images costs far more CPU than reading them,
+    so a table stored as a few large row groups would otherwise be parsed by a
+    few tasks.  On large inputs, which already have many splits, this is a
+    no-op; only the selected columns are shuffled when it applies.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
