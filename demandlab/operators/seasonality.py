@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.functions.weeks import week_of
@@ -119,3 +119,21 @@ def input_audit(df: DataFrame, max_week: int = 52) -> DataFrame:
         F.count_if(~over).alias("kept_rows"),
         F.count_distinct(F.when(~over, F.col("product"))).alias("series"),
     )
+
+
+def peak_weeks(profile: DataFrame, keys: Sequence[str] = SERIES_KEYS, top: int = 3) -> DataFrame:
+    """The ``top`` weeks of year with the highest stable index per series.
+
+    Ties go to the earlier week.  The window is per series over the profile,
+    which has at most 52 rows per series, so no group grows with the data.
+    """
+    keys = list(keys)
+    order = Window.partitionBy(*keys).orderBy(
+        F.col("seasonality_stable").desc_nulls_last(), F.col("week").asc()
+    )
+    ranked = profile.where(F.col("seasonality_stable").isNotNull()).withColumn(
+        "peak_rank", F.row_number().over(order).cast("int")
+    )
+    return ranked.where(F.col("peak_rank") <= top).select(
+        *keys, "peak_rank", "week", "seasonality_stable"
+    )

@@ -30,6 +30,11 @@ def seasonal_profile_compat(spark: SparkSession, root: str) -> DataFrame:
     return ss.seasonal_profile(seasonality_indices(spark, root), compat=True)
 
 
+def seasonal_peak_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The three weeks of year with the highest stable index per region and product."""
+    return ss.peak_weeks(seasonal_profile(spark, root))
+
+
 def seasonality_input_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept and dropped by the seasonality job, per region."""
     return ss.input_audit(tables.weekly_sales(spark, root), MAX_WEEK)
@@ -88,3 +93,12 @@ SELECT regionid, count(*) AS rows,
        count(DISTINCT product) FILTER (WHERE yearweek % 100 <= 52) AS series
 FROM weekly_sales GROUP BY ALL
 """
+
+SEASONAL_PEAK_WEEKS_SQL = f"""
+SELECT regionid, product, CAST(peak_rank AS INTEGER) AS peak_rank, week, seasonality_stable
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY regionid, product
+                               ORDER BY seasonality_stable DESC, week ASC) AS peak_rank
+  FROM ({SEASONAL_PROFILE_SQL}) WHERE seasonality_stable IS NOT NULL
+) WHERE peak_rank <= 3
+"""
