@@ -135,9 +135,10 @@ def writer_activity(posts: DataFrame) -> DataFrame:
 
     A date written as a time of day means the (UTC) day the page was fetched.
     """
-    day = F.when(
-        F.col("date").rlike(r"^\d{1,2}:\d{2}$"), F.to_date(F.col("fetched_at"))
-    ).otherwise(F.try_to_date(F.col("date"), "yyyy.MM.dd"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("fetched_at")) / 86400).cast("int"))
+    day = F.when(F.col("date").rlike(r"^\d{1,2}:\d{2}$"), utc_day).otherwise(
+        F.try_to_date(F.col("date"), "yyyy.MM.dd")
+    )
     rows = posts.where(F.col("writer").isNotNull()).select(
         "board", F.trim(F.col("writer")).alias("writer"), day.alias("day")
     )

@@ -121,3 +121,23 @@ def test_metric_trend_example(spark):
 def test_report_viewer_params_law(spark, odd):
     rows = filings.report_viewer_params(spark, odd).collect()
     assert rows and all(r.url_rcp_no == r.rcp_no for r in rows)
+
+
+def test_writer_activity_uses_utc_fetch_day(spark):
+    import datetime as dt
+
+    posts = spark.createDataFrame(
+        [("b", "kim ", "14:32", dt.datetime(2019, 8, 5, 23, 30, tzinfo=dt.timezone.utc)),
+         ("b", "kim", "2019.08.01", dt.datetime(2019, 8, 6, 1, 0, tzinfo=dt.timezone.utc)),
+         ("b", None, "2019.08.02", dt.datetime(2019, 8, 6, 1, 0, tzinfo=dt.timezone.utc))],
+        "board string, writer string, date string, fetched_at timestamp",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        rows = pg.writer_activity(posts).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [(r.writer, r.posts, r.first_day, r.last_day) for r in rows] == [
+        ("kim", 2, dt.date(2019, 8, 1), dt.date(2019, 8, 5))
+    ]
