@@ -130,18 +130,19 @@ def pooling_statement(size: int = FEATURE_SIZE, pool: int = 4) -> str:
 
     Pooling 28 x 28 gray values to 7 x 7 block means keeps the digit's shape
     and removes pixel noise, so the classifier generalises from few images.
+    The block sums are one higher-order expression; the output columns then
+    only pick array elements, which keeps the generated code small.
     """
     n = size // pool
-    cols = []
-    for r in range(n):
-        for c in range(n):
-            cells = [
-                f"features[{(r * pool + dr) * size + c * pool + dc}]"
-                for dr in range(pool)
-                for dc in range(pool)
-            ]
-            cols.append(f"({' + '.join(cells)}) / {pool * pool} AS _p{r * n + c}")
-    return f"SELECT *, {', '.join(cols)} FROM __THIS__"
+    cell = (
+        f"((b div {n}) * {pool} + (k div {pool})) * {size} + (b % {n}) * {pool} + (k % {pool})"
+    )
+    pooled = (
+        f"transform(sequence(0, {n * n - 1}), b -> "
+        f"aggregate(sequence(0, {pool * pool - 1}), 0D, (acc, k) -> acc + features[{cell}]) / {pool * pool})"
+    )
+    picks = ", ".join(f"_pooled[{i}] AS _p{i}" for i in range(n * n))
+    return f"SELECT *, {picks} FROM (SELECT *, {pooled} AS _pooled FROM __THIS__)"
 
 
 def fit_classifier(
