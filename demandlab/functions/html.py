@@ -212,34 +212,48 @@ def table_cells(page: PageIndex) -> list[tuple]:
     return out
 
 
-def board_rows(page: PageIndex) -> list[tuple]:
-    """Posts of a board list page: (post_no, title, writer, date, href, notice).
+def board_lists(page: PageIndex) -> dict[str, list]:
+    """Parallel lists of a board list page, in page order.
 
-    Titles are ``.article`` elements, writers ``td.p-nick`` and dates
-    ``td.td_date``; the i-th title is paired with the i-th writer and date, and
-    a shorter list pads with null.  ``notice`` marks titles inside a pinned
-    ``tr.board-notice`` row.  A date loses one trailing ``.``.
+    Titles are ``.article`` elements (with their link and whether they sit in
+    a pinned ``tr.board-notice`` row), writers are ``td.p-nick`` and dates
+    ``td.td_date``; a date loses one trailing ``.``.  The lists are paired by
+    position afterwards, so a page whose last posts lack a writer or date
+    cell gives shorter lists.
     """
     titles = page.select(None, "article")
-    writers = select_values(page, "td.p-nick")
-    dates = select_values(page, "td.td_date")
+    dates = []
+    for d in select_values(page, "td.td_date"):
+        dates.append(d[:-1] if d is not None and d.endswith(".") else d)
+    return {
+        "titles": [clean_text(page.text(i)) for i in titles],
+        "hrefs": [page.elements[i].attrs.get("href") for i in titles],
+        "notices": [
+            any(
+                page.elements[a].tag == "tr" and "board-notice" in page.elements[a].classes()
+                for a in page.ancestors(i)
+            )
+            for i in titles
+        ],
+        "writers": select_values(page, "td.p-nick"),
+        "dates": dates,
+    }
+
+
+def board_rows(page: PageIndex) -> list[tuple]:
+    """Posts of one page as (post_no, title, writer, date, href, notice), paired by position."""
+    lists = board_lists(page)
     out = []
-    for n, i in enumerate(titles):
-        notice = any(
-            page.elements[a].tag == "tr" and "board-notice" in page.elements[a].classes()
-            for a in page.ancestors(i)
-        )
-        date = dates[n] if n < len(dates) else None
-        if date is not None and date.endswith("."):
-            date = date[:-1]
+    for n, title in enumerate(lists["titles"]):
+        writers, dates = lists["writers"], lists["dates"]
         out.append(
             (
                 n + 1,
-                clean_text(page.text(i)),
+                title,
                 writers[n] if n < len(writers) else None,
-                date,
-                page.elements[i].attrs.get("href"),
-                notice,
+                dates[n] if n < len(dates) else None,
+                lists["hrefs"][n],
+                lists["notices"][n],
             )
         )
     return out

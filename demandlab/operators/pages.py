@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandlab.functions.html import PageIndex, board_rows, select_values, table_cells
+from demandlab.functions.html import PageIndex, select_values, table_cells
+from demandlab.functions.html import board_lists as board_lists_of
 from demandlab.operators.parallel import spread
 
 
@@ -86,33 +87,61 @@ def select_elements(
     return src.mapInPandas(pick, schema)
 
 
-BOARD_SCHEMA = T.StructType(
+BOARD_LISTS_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
-        T.StructField("post_no", T.IntegerType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("writer", T.StringType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("href", T.StringType()),
-        T.StructField("notice", T.BooleanType()),
+        T.StructField("titles", T.ArrayType(T.StringType())),
+        T.StructField("hrefs", T.ArrayType(T.StringType())),
+        T.StructField("notices", T.ArrayType(T.BooleanType())),
+        T.StructField("writers", T.ArrayType(T.StringType())),
+        T.StructField("dates", T.ArrayType(T.StringType())),
     ]
 )
 
 
-def board_posts(pages: DataFrame) -> DataFrame:
-    """Title, writer, date, link and pinned flag of every post on every board page."""
+def board_lists(pages: DataFrame) -> DataFrame:
+    """Per page: the parallel lists of titles, links, pinned flags, writers and dates."""
     src = spread(pages.select("page_id", "html"))
 
-    def posts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for key, html in zip(batch["page_id"], batch["html"]):
-                for row in board_rows(PageIndex(html)):
-                    out.append((key, *row))
-            frame = pd.DataFrame(out, columns=[f.name for f in BOARD_SCHEMA.fields])
-            yield frame.astype({"post_no": "int32", "notice": "bool"})
+                found = board_lists_of(PageIndex(html))
+                out.append((key, found["titles"], found["hrefs"], found["notices"],
+                            found["writers"], found["dates"]))
+            yield pd.DataFrame(out, columns=[f.name for f in BOARD_LISTS_SCHEMA.fields])
+
+    return src.mapInPandas(lists, BOARD_LISTS_SCHEMA)
+
+
+def zip_fields(df: DataFrame, key: str, arrays: dict[str, str], driver: str) -> DataFrame:
+    """Pair parallel array columns by position: one row per element of ``driver``.
+
+    ``arrays`` maps an output name to an array column; shorter arrays pad with
+    null (``arrays_zip``), and ``post_no`` counts from 1.
+    """
+    zipped = F.arrays_zip(*[F.col(c).alias(name) for name, c in arrays.items()])
+    return (
+        df.select(key, F.size(F.col(arrays[driver])).alias("_n"), F.posexplode(zipped).alias("_pos", "_z"))
+        .where(F.col("_pos") < F.col("_n"))
+        .select(key, (F.col("_pos") + 1).cast("int").alias("post_no"),
+                *[F.col(f"_z.{name}").alias(name) for name in arrays])
+    )
+
+
+def board_posts(pages: DataFrame) -> DataFrame:
+    """Title, writer, date, link and pinned flag of every post on every board page.
 
-    return src.mapInPandas(posts, BOARD_SCHEMA)
+    Each page is parsed once into parallel lists; the lists are paired by
+    position in Spark, one row per title.
+    """
+    return zip_fields(
+        board_lists(pages),
+        "page_id",
+        {"title": "titles", "writer": "writers", "date": "dates", "href": "hrefs", "notice": "notices"},
+        driver="title",
+    )
 
 
 def latest_fetch(pages: DataFrame, key: str = "url") -> DataFrame:

@@ -100,3 +100,28 @@ def test_classifier_accuracy_and_reload(spark, sf001):
     rows = first.collect()
     assert all(0.1 <= r.probability <= 1 for r in rows)
     assert len(rows) == report.test_rows
+
+
+def test_image_folder_source(spark):
+    import os
+    import tempfile
+
+    from demandlab.sources.image_folders import read_labeled_image_folder
+
+    root = tempfile.mkdtemp(prefix="imgs-")
+    for cls, value in (("0", 0), ("7", 255)):
+        os.makedirs(os.path.join(root, cls))
+        with open(os.path.join(root, cls, "a.png"), "wb") as fh:
+            fh.write(make_png(np.full((28, 28), value)))
+    with open(os.path.join(root, "7", "broken.png"), "wb") as fh:
+        fh.write(make_png(np.zeros((28, 28)))[:50])
+    rows = sorted((r["class"], r.height, r.width, r.channels, r.data[0]) for r in read_labeled_image_folder(spark, root).collect())
+    assert rows == [("0", 28, 28, 1, 0), ("7", 28, 28, 1, 255)]
+
+
+def test_argmax_and_class_name(spark):
+    from demandlab.functions.arrays import argmax, class_name
+
+    df = spark.createDataFrame([([0.1, 0.45, 0.45],), ([0.9, 0.05, 0.05],)], "p array<double>")
+    got = [tuple(r) for r in df.select(argmax(F.col("p")), class_name(argmax(F.col("p")), ["a", "b", "c"])).collect()]
+    assert got == [(1, "b"), (0, "a")]
