@@ -10,6 +10,7 @@ from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
 from demandlab.plans.demand import gap_defaults
+from demandlab.sources import tables
 
 KEYS = ["regionseg1", "productseg2", "regionseg2", "regionseg3", "productseg3"]
 JOINED = (
@@ -167,10 +168,26 @@ def test_compat_moving_average_mixes_items(spark):
 
 def test_quarantine_law(spark, sf001):
     from demandlab.plans.demand import split_quarantine
-    from demandlab.sources import tables
 
     sales = tables.actual_sales(spark, sf001)
     clean, bad = split_quarantine(sales)
     assert clean.count() + bad.count() == sales.count()
     assert clean.unionByName(bad.drop("reason")).exceptAll(sales).count() == 0
     assert sales.exceptAll(clean.unionByName(bad.drop("reason"))).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from demandlab.operators import seasonality as ss
+
+    sales = tables.actual_sales(spark, odd)
+    plans = pr.repair_promotions(tables.promotions(spark, odd))
+    one = se.fill_week_gaps(pr.attach_promotions(sales.coalesce(1), plans), KEYS, gap_defaults())
+    many = se.fill_week_gaps(pr.attach_promotions(sales.repartition(13), plans), KEYS, gap_defaults())
+    a = fc.ratio_to_trend(fc.demand_moving_average(one))
+    b = fc.ratio_to_trend(fc.demand_moving_average(many))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    weekly = spark.read.parquet(f"{odd}/weekly_sales.parquet")
+    x = ss.seasonality_index(weekly.coalesce(1))
+    y = ss.seasonality_index(weekly.repartition(11))
+    assert x.exceptAll(y).count() == 0
+
