@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.weeks import add_weeks, index_range, week_index, week_of, year_of, yearweek_of_index
 from demandlab.operators.promotions import PRICE_COLUMNS, SALES_COLUMNS
-from demandlab.operators.rolling import centered, safe_ratio
+from demandlab.operators.rolling import COPY_INDEX, centered, safe_ratio
 from demandlab.operators.series import DEMAND_KEYS
 
 COMPAT_MA_KEYS = ("regionseg1", "regionseg3", "productseg2")
@@ -34,6 +34,8 @@ FORECAST_COLUMNS = [*JOINED_COLUMNS, "moving_avg", "seasonality", "fcst", "fcst_
 def demand_moving_average(df: DataFrame, size: int = 5, compat: bool = False) -> DataFrame:
     """Centered ``size``-row mean of qty; ties in week broken by qty, price and rebate."""
     tie = [F.col("qty").asc_nulls_first(), F.col("map_price").asc(), F.col("ir").asc()]
+    if COPY_INDEX in df.columns:
+        tie.append(F.col(COPY_INDEX).asc())
     if compat:
         w = centered(
             COMPAT_MA_KEYS,

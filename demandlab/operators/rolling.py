@@ -38,3 +38,50 @@ def clip_to_band(x: Column, lo: Column, hi: Column) -> Column:
 def safe_ratio(num: Column, den: Column, default: float = 1.0) -> Column:
     """``num / den``; ``default`` when ``den`` is 0; null when an operand is null."""
     return F.when(den == 0, F.lit(default)).otherwise(num / den)
+
+
+COPY_INDEX = "_copy_index"
+COPY_WEIGHT = "_copies"
+
+
+def compress_copies(df: DataFrame, halo: int) -> DataFrame:
+    """Collapse long runs of identical rows before centered row windows.
+
+    A chain of centered row windows whose half-widths add up to ``halo`` only
+    looks ``halo`` rows away, so in a run of ``k > 2 * halo + 1`` identical
+    rows every row further than ``halo`` from both ends gets the same values.
+    Identical rows are counted with a partial (map-side) aggregate; each run
+    keeps at most ``2 * halo + 1`` copies, numbered by ``_copy_index``, and the
+    middle copy carries the weight of all the interior rows it stands for
+    (``_copies``).  Windows must order ties by ``_copy_index`` so the middle
+    copy sits in the middle of its run.  :func:`expand_copies` restores every
+    row afterwards, so results are exact while a group of copies holding a
+    large share of the table no longer lands in one window task.
+    """
+    cap = 2 * halo + 1
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
+    kept = F.least(F.col("_k"), F.lit(cap))
+    fanned = counted.select("*", F.explode(F.sequence(F.lit(0), (kept - 1).cast("int"))).alias(COPY_INDEX))
+    weight = F.when(
+        (F.col("_k") > cap) & (F.col(COPY_INDEX) == halo), F.col("_k") - cap + 1
+    ).otherwise(F.lit(1))
+    return fanned.withColumn(COPY_WEIGHT, weight.cast("long")).drop("_k")
+
+
+def expand_copies(df: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+    """Repeat every row ``_copies`` times and drop the bookkeeping columns.
+
+    Heavy rows are first split into chunks of at most ``chunk`` copies and the
+    (few) chunk rows are spread round-robin, so one huge run is regenerated by
+    many tasks in parallel.
+    """
+    single = df.where(F.col(COPY_WEIGHT) == 1)
+    heavy = df.where(F.col(COPY_WEIGHT) > 1)
+    n_chunks = F.floor((F.col(COPY_WEIGHT) - 1) / chunk).cast("long")
+    chunks = heavy.select("*", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk"))
+    size = F.least(F.lit(chunk).cast("long"), F.col(COPY_WEIGHT) - F.col("_chunk") * chunk)
+    spread_chunks = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    regenerated = spread_chunks.select(
+        "*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n")
+    ).drop("_chunk", "_n")
+    return single.unionByName(regenerated).drop(COPY_WEIGHT, COPY_INDEX)

@@ -11,7 +11,10 @@ Pipeline per series (region, product):
 6. the stable index ``qty/smoothed`` and the unstable index ``refined/smoothed``.
 
 The three windows share keys and ordering, so the plan has a single exchange on
-the series keys and a single sort.
+the series keys and a single sort.  Runs of identical rows are compressed
+before the windows and restored after them (see
+:func:`demandlab.operators.rolling.compress_copies`), so a group of copies
+holding a large share of the table does not end up in one window task.
 """
 
 from __future__ import annotations
@@ -23,9 +26,13 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.weeks import week_of
 from demandlab.operators.rolling import (
+    COPY_INDEX,
+    COPY_WEIGHT,
     centered,
     clamp_negative,
     clip_to_band,
+    compress_copies,
+    expand_copies,
     half_width,
     safe_ratio,
 )
@@ -59,13 +66,12 @@ def seasonality_index(
     max_week: int = 52,
 ) -> DataFrame:
     """Add ma, stddev, bounds, refined, smoothed and both indices to every kept row."""
-    half_width(trend)
-    half_width(smooth)
+    halo = half_width(trend) + 2 * half_width(smooth)
     keys = list(keys)
-    order = [F.col("yearweek").asc(), F.col("qty").asc_nulls_first()]
+    order = [F.col("yearweek").asc(), F.col("qty").asc_nulls_first(), F.col(COPY_INDEX).asc()]
     w_trend = centered(keys, order, trend)
     w_smooth = centered(keys, order, smooth)
-    cleaned = clean_weekly(df.select(*keys, "yearweek", "qty"), max_week)
+    cleaned = compress_copies(clean_weekly(df.select(*keys, "yearweek", "qty"), max_week), halo)
     with_ma = cleaned.withColumn("ma", F.avg("qty").over(w_trend))
     with_sd = with_ma.withColumn("stddev", F.stddev_samp("ma").over(w_smooth))
     banded = (
@@ -76,7 +82,7 @@ def seasonality_index(
         )
     )
     smoothed = banded.withColumn("smoothed", F.avg("refined").over(w_smooth))
-    return smoothed.select(
+    indexed = smoothed.select(
         *keys,
         "yearweek",
         "qty",
@@ -88,7 +94,10 @@ def seasonality_index(
         "smoothed",
         safe_ratio(F.col("qty"), F.col("smoothed")).alias("seasonality_stable"),
         safe_ratio(F.col("refined"), F.col("smoothed")).alias("seasonality_unstable"),
+        COPY_INDEX,
+        COPY_WEIGHT,
     )
+    return expand_copies(indexed)
 
 
 def seasonal_profile(

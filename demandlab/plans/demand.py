@@ -12,6 +12,9 @@ Stages, each a lazy DataFrame over the previous one:
 6. rows after each series' own last week through ``origin + 4`` weeks get a
    forecast scaled by the series' seasonality (``demand_forecast``).
 
+Runs of identical sales rows are compressed before the windows and restored
+after them, so a group of copies cannot overload one window task.
+
 The origin is the last valid sales week, computed as a scalar subquery, so no
 week number is hard-coded and no data row passes through the driver.  Stage
 outputs are written as Parquet tables and read back, which cuts the lineage of
@@ -27,6 +30,7 @@ from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_of, yea
 from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
+from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, compress_copies, expand_copies
 from demandlab.session import write_table
 from demandlab.sources import tables
 
@@ -58,12 +62,27 @@ def joined_sales(spark: SparkSession, root: str) -> DataFrame:
     return pr.attach_promotions(tables.actual_sales(spark, root), repaired_plans(spark, root))
 
 
+MA_HALO = 2  # half-width of the five-row moving average
+
+
+def _filled_compressed(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-filled rows with long runs of identical rows compressed (see ``compress_copies``)."""
+    joined = compress_copies(joined_sales(spark, root), MA_HALO)
+    defaults = {**gap_defaults(), COPY_INDEX: F.lit(0), COPY_WEIGHT: F.lit(1)}
+    return se.fill_week_gaps(joined, se.DEMAND_KEYS, defaults)
+
+
+def _ratio_compressed(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    ma = fc.demand_moving_average(_filled_compressed(spark, root), compat=compat)
+    return fc.ratio_to_trend(ma)
+
+
 def filled_sales(spark: SparkSession, root: str) -> DataFrame:
-    return se.fill_week_gaps(joined_sales(spark, root), se.DEMAND_KEYS, gap_defaults())
+    return expand_copies(_filled_compressed(spark, root))
 
 
 def seasonality_rows(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
-    return fc.ratio_to_trend(fc.demand_moving_average(filled_sales(spark, root), compat=compat))
+    return expand_copies(_ratio_compressed(spark, root, compat))
 
 
 def _origin_idx(spark: SparkSession, root: str):
@@ -100,7 +119,7 @@ def gap_filled_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_moving_average(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Gap-filled rows with the centered five-row moving average of qty."""
-    return fc.demand_moving_average(filled_sales(spark, root), compat=compat)
+    return expand_copies(fc.demand_moving_average(_filled_compressed(spark, root), compat=compat))
 
 
 def _seasonality_table(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
@@ -111,10 +130,10 @@ def _seasonality_table(spark: SparkSession, root: str, compat: bool = False) ->
     discontinued-series test into a plain filter on the written table.
     """
     name = "demand_seasonality_compat" if compat else "demand_seasonality"
-    rows = seasonality_rows(spark, root, compat).withColumn(
+    rows = _ratio_compressed(spark, root, compat).withColumn(
         "series_last_week", F.max("yearweek").over(Window.partitionBy(*se.DEMAND_KEYS))
     )
-    return write_table(rows, spark, name)
+    return write_table(expand_copies(rows), spark, name)
 
 
 def demand_seasonality_ratio(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
