@@ -112,15 +112,17 @@ def latest_plans(plans: DataFrame) -> DataFrame:
     return picked.select(*PLAN_KEYS, *[F.col(f"_p.{c}").alias(c) for c in others])
 
 
-def attach_promotions(sales: DataFrame, plans: DataFrame) -> DataFrame:
+def attach_promotions(sales: DataFrame, plans: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Left-join plans to valid-week sales rows and flag the matches.
 
     One output row per matching plan (several plan weeks for one target week
     repeat the sales row); unmatched rows get zero prices and flag ``N``.
     The join is a plain equi-join: AQE turns it into a broadcast join only when
     the plan side is measured small at run time, otherwise it stays sort-merge
-    and its skew handling splits a hot key.
+    and its skew handling splits a hot key.  ``keep`` names extra sales
+    columns to carry through.
     """
+    keep = list(keep or [])
     s = valid_weeks_only(sales).select(
         "regionseg1",
         "productseg2",
@@ -131,6 +133,7 @@ def attach_promotions(sales: DataFrame, plans: DataFrame) -> DataFrame:
         year_of("yearweek").alias("year"),
         week_of("yearweek").alias("week"),
         "qty",
+        *keep,
     )
     p = plans.select(
         *[F.col(v).alias(k) for k, v in SALES_TO_PLAN.items()],
@@ -143,6 +146,7 @@ def attach_promotions(sales: DataFrame, plans: DataFrame) -> DataFrame:
         *SALES_COLUMNS,
         *[F.when(matched, F.col(c)).otherwise(F.lit(0.0)).alias(c) for c in PRICE_COLUMNS],
         F.when(matched, F.lit("Y")).otherwise(F.lit("N")).alias("promotion_check"),
+        *keep,
     )
 
 

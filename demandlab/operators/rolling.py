@@ -68,20 +68,14 @@ def compress_copies(df: DataFrame, halo: int) -> DataFrame:
     return fanned.withColumn(COPY_WEIGHT, weight.cast("long")).drop("_k")
 
 
-def expand_copies(df: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+def expand_copies(df: DataFrame) -> DataFrame:
     """Repeat every row ``_copies`` times and drop the bookkeeping columns.
 
-    Heavy rows are first split into chunks of at most ``chunk`` copies and the
-    (few) chunk rows are spread round-robin, so one huge run is regenerated by
-    many tasks in parallel.
+    One pass with a generator, so the windows that produced ``df`` run once.
+    A run's interior copies are regenerated by the task that holds its middle
+    copy; generating rows needs no sort or buffer, so a huge run costs that
+    task output time only.
     """
-    single = df.where(F.col(COPY_WEIGHT) == 1)
-    heavy = df.where(F.col(COPY_WEIGHT) > 1)
-    n_chunks = F.floor((F.col(COPY_WEIGHT) - 1) / chunk).cast("long")
-    chunks = heavy.select("*", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk"))
-    size = F.least(F.lit(chunk).cast("long"), F.col(COPY_WEIGHT) - F.col("_chunk") * chunk)
-    spread_chunks = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    regenerated = spread_chunks.select(
-        "*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n")
-    ).drop("_chunk", "_n")
-    return single.unionByName(regenerated).drop(COPY_WEIGHT, COPY_INDEX)
+    return df.select(
+        "*", F.explode(F.sequence(F.lit(1).cast("long"), F.col(COPY_WEIGHT))).alias("_n")
+    ).drop("_n", COPY_WEIGHT, COPY_INDEX)

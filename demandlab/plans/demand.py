@@ -66,8 +66,14 @@ MA_HALO = 2  # half-width of the five-row moving average
 
 
 def _filled_compressed(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-filled rows with long runs of identical rows compressed (see ``compress_copies``)."""
-    joined = compress_copies(joined_sales(spark, root), MA_HALO)
+    """Gap-filled rows with long runs of identical sales rows compressed.
+
+    Copies are counted on the raw sales rows, before the join, where rows are
+    narrowest; identical sales rows stay identical after the join, and each
+    compressed run keeps its copy numbering (see ``compress_copies``).
+    """
+    sales = compress_copies(se.valid_weeks(tables.actual_sales(spark, root)), MA_HALO)
+    joined = pr.attach_promotions(sales, repaired_plans(spark, root), keep=[COPY_INDEX, COPY_WEIGHT])
     defaults = {**gap_defaults(), COPY_INDEX: F.lit(0), COPY_WEIGHT: F.lit(1)}
     return se.fill_week_gaps(joined, se.DEMAND_KEYS, defaults)
 
