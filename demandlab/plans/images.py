@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import images as im
-from demandlab.session import table_path
+from demandlab.session import table_path, write_table
 from demandlab.sources import tables
 
 TEST_SHARE = 0.3
@@ -26,8 +26,21 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labeled_image_index(spark: SparkSession, root: str) -> DataFrame:
-    """Readable images under ``digits/<class>/``; unreadable files are skipped."""
-    return im.labeled_images(_files(spark, root))
+    """Readable images under ``digits/<class>/``; unreadable files are skipped.
+
+    The index is written as ``labeled_image_index`` together with a one-row
+    ``labeled_image_skips`` report (files, readable, skipped); decoding runs
+    once for both.
+    """
+    index = write_table(im.labeled_images(_files(spark, root)), spark, "labeled_image_index")
+    files = _files(spark, root).where(F.col("path").startswith("digits/"))
+    report = files.join(index.select("file_id", F.lit(True).alias("_ok")), "file_id", "left").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("_ok").isNotNull()).alias("readable"),
+        F.count_if(F.col("_ok").isNull()).alias("skipped"),
+    )
+    write_table(report, spark, "labeled_image_skips")
+    return index
 
 
 def unreadable_image_files(spark: SparkSession, root: str) -> DataFrame:

@@ -125,3 +125,13 @@ def test_argmax_and_class_name(spark):
     df = spark.createDataFrame([([0.1, 0.45, 0.45],), ([0.9, 0.05, 0.05],)], "p array<double>")
     got = [tuple(r) for r in df.select(argmax(F.col("p")), class_name(argmax(F.col("p")), ["a", "b", "c"])).collect()]
     assert got == [(1, "b"), (0, "a")]
+
+
+def test_index_reports_skipped_files(spark, odd):
+    from demandlab.session import table_path
+
+    index = plan.labeled_image_index(spark, odd)
+    report = spark.read.parquet(table_path(spark, "labeled_image_skips")).first()
+    digits = spark.read.parquet(f"{odd}/image_files.parquet").where("path LIKE 'digits/%'").count()
+    assert report.files == digits and report.readable == index.count()
+    assert report.skipped == digits - index.count() and report.skipped >= 1
