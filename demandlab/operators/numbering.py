@@ -4,9 +4,10 @@
 Here the rows are range-partitioned and sorted by Spark, each partition counts
 its own rows, and only that per-partition count table (one row per partition,
 so its size is bounded by the partition count, not the data) is combined and
-broadcast to give every partition its starting offset.  The sorted rows are
-checkpointed first, so the counts and the numbers come from the same files
-even if an executor is lost and a stage is recomputed.
+broadcast to give every partition its starting offset.  The sorted rows, with
+their partition and position columns, are written once to the shared
+checkpoint folder first, so the counts and the numbers come from the same
+stored values even if an executor is lost and a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -14,19 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlab.session import checkpoint_dir
+from demandlab.session import materialize
 
 
 def number_rows(df: DataFrame, order_col: str, out_col: str = "_rank") -> DataFrame:
     """Add ``out_col`` = 1-based position of each row in ascending ``order_col`` order."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     ordered = (
         df.orderBy(F.col(order_col).asc_nulls_first())
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    stable = ordered.checkpoint(eager=True)
+    stable = materialize(ordered, "numbered")
     counts = stable.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import images as im
-from demandlab.session import table_path, write_table
+from demandlab.session import materialize, table_path, write_table
 from demandlab.sources import tables
 
 TEST_SHARE = 0.3
@@ -84,7 +84,7 @@ def model_path(spark: SparkSession) -> str:
 
 def digit_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit on the training split, save the model, evaluate on the test split."""
-    data = _split_features(spark, root).checkpoint(eager=True)
+    data = materialize(_split_features(spark, root), "digit_training_data")
     model = im.fit_classifier(data.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path(spark))
     return im.training_report(PipelineModel.load(model_path(spark)), data)

@@ -86,3 +86,16 @@ def new_run_path(spark: SparkSession, name: str) -> str:
 def enable_legacy_charsets(spark: SparkSession) -> None:
     """Allow Java charsets such as MS949 in ``encode``/``decode`` and the CSV source."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once
+    (a reliable RDD checkpoint recomputes its input to write it).  Each call
+    uses a new folder, so concurrent or repeated runs never overwrite each other.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/demandlab-stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.operators import changes as ch
+from demandlab.session import materialize
 from demandlab.sources.tables import read_table, stream_location
 from demandlab.streaming.common import read_parquet_or_none, run_available, stream_home
 
@@ -52,7 +53,7 @@ def merge_batch(
         base = start_max + done_inserts
     else:
         base = start_max
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh, f"memo_batch_{batch_id}")
     nxt = ch.apply_changes(current, fresh, base=base)
     nxt.write.mode("overwrite").parquet(f"{home}/snapshots/v={batch_id}")
     fresh.select("change_id", "op").distinct().write.mode("overwrite").parquet(
