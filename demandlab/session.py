@@ -9,6 +9,7 @@ visible to every node of a cluster.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,21 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the cluster; makes it the RDD checkpoint dir too."""
+    """Shared checkpoint folder of the cluster; makes it the RDD checkpoint dir too.
+
+    When nothing is configured and the session runs in local mode (one
+    machine, so a local folder is shared by every task), a fresh folder is
+    created for the session.  On a cluster an unset folder is an error.
+    """
     path = _conf(spark, "spark.checkpoint.dir")
     sc = spark.sparkContext
     if not path:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="demandlab-checkpoints-"))
+            return sc.getCheckpointDir()
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
