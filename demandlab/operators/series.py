@@ -1,11 +1,13 @@
 """Operators on keyed weekly series: bounds, missing weeks, gap filling, pruning.
 
 A series is identified by its key columns (exact strings).  Gap detection never
-joins a calendar against the data: the distinct observed weeks of each series
-are ordered once and every pair of consecutive observed weeks emits the weeks
-strictly between them.  Distinct weeks are taken with a partial (map-side)
-aggregate first, so repeated rows or one very hot series cannot blow up the
-window that follows: a series never has more distinct weeks than the calendar.
+joins a calendar against the data: rows are ordered per series and each pair of
+consecutive observed weeks emits the weeks strictly between them.  The
+missing-weeks report first takes distinct (series, week) pairs with a partial
+(map-side) aggregate, so a series never has more rows there than the
+calendar has weeks; gap filling works on the rows themselves in one pass and
+keeps the series partitioning for the windows that follow (callers compress
+runs of copies first, see :func:`demandlab.operators.rolling.compress_copies`).
 """
 
 from __future__ import annotations
