@@ -67,6 +67,11 @@ def global_bounds(valid_sales: DataFrame, promo: DataFrame) -> DataFrame:
     )
 
 
+def origin_index_value() -> Column:
+    """Aggregate giving the week ordinal of the last sales week."""
+    return F.max(week_index("yearweek"))
+
+
 def origin_index(valid_sales: DataFrame) -> Column:
     """Week ordinal of the last sales week, as a scalar subquery column."""
     return valid_sales.select(F.max(week_index("yearweek"))).scalar()

@@ -92,7 +92,14 @@ def seasonality_rows(spark: SparkSession, root: str, compat: bool = False) -> Da
 
 
 def _origin_idx(spark: SparkSession, root: str):
-    return fc.origin_index(_valid_sales(spark, root))
+    """Week ordinal of the forecast origin as a literal.
+
+    Evaluated once with a one-column aggregate (only one number reaches the
+    driver), so every later reference is a constant that Catalyst folds,
+    instead of a subquery repeated in each expression that uses it.
+    """
+    value = _valid_sales(spark, root).select(fc.origin_index_value()).first()[0]
+    return F.lit(value).cast("int")
 
 
 def _active(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
