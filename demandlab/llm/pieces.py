@@ -21,6 +21,7 @@ import re
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Units kept per Python worker; when full, they make way for new ones unless used again.
@@ -181,7 +182,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col:
             yield batch.append_column(ids_col, pa.array(ids, pa.list_(pa.int32())))
 
     kept = docs.drop(ids_col)
-    return kept.mapInArrow(encode, kept.schema.add(ids_col, "array<int>"))
+    return kept.mapInArrow(encode, kept.schema.add(ids_col, T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

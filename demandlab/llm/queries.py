@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import pieces, sharding, simhash
+from demandlab.llm import pieces, quality, sharding, simhash, toxicity
+from demandlab.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -38,3 +39,30 @@ def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document encoded with the model in ``TOKENIZER_DIR``."""
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     return pieces.encoding_digests(_documents(spark, root), model)
+
+
+def _labels(spark: SparkSession, root: str, label: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+
+
+def _fold(folds: int):
+    """Fold of a document by its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; one fold in five is never learned from."""
+    held = _fold(5) == 0
+    described = materialize(quality.statistics(_documents(spark, root)), "text-statistics")
+    labelled = described.join(_labels(spark, root, "quality"), "doc_id").where(~held)
+    scored = quality.score(described, quality.fit(labelled))
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document with its nearest examples; one fold in four is never learned from."""
+    held = _fold(4) == 2
+    scored = toxicity.score_toxicity(_documents(spark, root), _labels(spark, root, "toxic").where(~held))
+    return scored.select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence"
+    )

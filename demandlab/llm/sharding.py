@@ -57,7 +57,7 @@ def shard_by_size(
     total = records.agg(F.sum("size")).first()[0] or 0
     ranges = shards * ranges_per_shard
     cuts = _splitters(records, total, ranges, samples)
-    ranged = records.withColumn("range", _bucket("k1", cuts))
+    ranged = records.withColumn("range", bucket("k1", cuts))
     # A range over its fair share (many copies of one text, say) is cut evenly by the second key.
     full = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
     pieces = full.select("range", F.ceil(F.col("bytes") * ranges / F.lit(max(total, 1))).alias("pieces"))
@@ -91,7 +91,7 @@ def shard_by_size(
     )
 
 
-def _bucket(key: str, cuts: list[int]):
+def bucket(key: str, cuts: list[int]):
     """Number of boundaries at or below the key, by a balanced tree of comparisons."""
 
     def tree(lo: int, hi: int):
