@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import pieces, quality, sharding, simhash, toxicity
+from demandlab.llm import contamination, pieces, quality, sharding, simhash, toxicity
 from demandlab.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -66,3 +66,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence"
     )
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and whether they are a twentieth or more."""
+    judged = contamination.contamination(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
