@@ -78,31 +78,30 @@ def rarest_terms(stored: DataFrame, wanted: DataFrame, terms: int = 2) -> DataFr
 def postings(stored: DataFrame, rare: DataFrame, window: int = 13) -> DataFrame:
     """Inverted index ``term, row, position, from, around`` of the chosen terms.
 
-    ``around`` holds the words that a phrase with the term can cover; the first is at ``from``.
+    ``around`` holds the words that a phrase with the term can cover, the first at ``from``;
+    terms that are no phrase's rarest go without.
     """
+    chosen = rare.groupBy("term").agg(F.min("rank").alias("best"))
     tokens = stored.select("row", "words", F.posexplode("words").alias("position", "word"))
-    held = tokens.withColumn("term", F.lower("word")).join(_small(rare.select("term").distinct()), "term")
+    held = tokens.withColumn("term", F.lower("word")).join(_small(chosen), "term")
     first = F.greatest(F.col("position") - (window - 1), F.lit(0))
-    return materialize(
-        held.select("term", "row", "position", first.alias("from"), F.slice("words", first + 1, 2 * window - 1).alias("around")),
-        "postings",
-    )
+    around = F.when(F.col("best") == 1, F.slice("words", first + 1, 2 * window - 1))
+    return materialize(held.select("term", "row", "position", first.alias("from"), around.alias("around")), "postings")
 
 
 def exact_matches(index: DataFrame, rare: DataFrame, wanted: DataFrame) -> DataFrame:
     """``row, phrase_id, start, length, items``: every place of every phrase."""
-    shifted = index.join(_small(rare), "term").select(
-        "row", "phrase_id", "rank", (F.col("position") - F.col("offset")).alias("start"), "from", "around"
-    )
+    shifted = index.select("term", "row", "position").join(_small(rare), "term")
+    shifted = shifted.select("row", "phrase_id", "rank", (F.col("position") - F.col("offset")).alias("start"))
     lists = rare.groupBy("phrase_id").agg(F.count("*").alias("lists"))
-    met = shifted.where(F.col("start") >= 0).groupBy("row", "phrase_id", "start").agg(
-        F.count_distinct("rank").alias("met"), F.min_by(F.struct("from", "around"), "rank").alias("seen")
-    )
-    told = _small(wanted.join(lists, "phrase_id"))
-    here = F.slice("seen.around", F.col("start") - F.col("seen.from") + 1, F.size("phrase"))
+    met = shifted.where(F.col("start") >= 0).groupBy("row", "phrase_id", "start").agg(F.count("*").alias("met"))
+    told = wanted.join(lists, "phrase_id").join(rare.where("rank = 1"), "phrase_id")
+    both = met.join(_small(told), "phrase_id").where(F.col("met") == F.col("lists"))
+    placed = both.withColumn("position", F.col("start") + F.col("offset"))
+    here = F.slice("around", F.col("start") - F.col("from") + 1, F.size("phrase"))
     return (
-        met.join(told, "phrase_id")
-        .where((F.col("met") == F.col("lists")) & (F.transform(here, fold) == F.col("phrase")))
+        placed.join(index.where(F.col("around").isNotNull()), ["row", "term", "position"])
+        .where(F.transform(here, fold) == F.col("phrase"))
         .select("row", "phrase_id", "start", F.size("phrase").alias("length"), "items")
     )
 
