@@ -149,3 +149,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
     return judged.select(
         "doc_id", "text_key", "n_words", hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(least_share) * F.col("n_words")))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents that are not contaminated, with all their columns."""
+    bad = contamination(docs, benchmark, **options).where("contaminated").select("doc_id", "text_key").distinct()
+    same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & (F.xxhash64(docs["text"]) == bad["text_key"])
+    return docs.join(bad, same, "left_anti")

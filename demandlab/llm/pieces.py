@@ -182,7 +182,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col:
             yield batch.append_column(ids_col, pa.array(ids, pa.list_(pa.int32())))
 
     kept = docs.drop(ids_col)
-    return kept.mapInArrow(encode, kept.schema.add(ids_col, T.ArrayType(T.IntegerType())))
+    return kept.mapInArrow(encode, kept.select("*").schema.add(ids_col, T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -196,7 +196,7 @@ def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "ids", text_col:
             yield batch.append_column(text_col, pa.array(texts, pa.string()))
 
     kept = encoded.drop(text_col)
-    return kept.mapInArrow(decode, kept.schema.add(text_col, "string"))
+    return kept.mapInArrow(decode, kept.select("*").schema.add(text_col, "string"))
 
 
 def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

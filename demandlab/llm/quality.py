@@ -150,3 +150,16 @@ def score(described: DataFrame, model: Discriminant, stats_col: str = "stats", o
     return described.mapInArrow(run, described.select(rest).schema.add(out_col, "double"))
 
 
+
+
+def keep_good(docs: DataFrame, model: Discriminant, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+    import numpy as np
+    import pyarrow as pa
+
+    def run(batches):
+        for batch in batches:
+            rows = np.array([text_statistics(x) for x in batch.column(text_col).to_pylist()], float)
+            yield batch.filter(pa.array(model.scores(rows.reshape(-1, len(STATISTICS))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import contamination, pieces, quality, sharding, simhash, toxicity
+from demandlab.llm import contamination, phrase_automata, pieces, quality, sharding, simhash, suffix_columns, toxicity
 from demandlab.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -19,7 +19,7 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(_documents(spark, root))
+    return simhash.near_duplicates(_documents(spark, root)).select("doc_id", "fingerprint", "component_id")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +79,16 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that earlier documents hold."""
+    cut = suffix_columns.without_repeats(_documents(spark, root))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 20-word passages that started earlier."""
+    cut = phrase_automata.without_repeats(_documents(spark, root))
+    words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

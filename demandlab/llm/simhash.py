@@ -53,16 +53,18 @@ def text_fingerprint(text: str | None, words_per_shingle: int = 3, seed: int = 4
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3) -> DataFrame:
-    """``doc_id, bits`` with the fingerprint as a signed long."""
+    """``doc_id, text_key, bits`` with a hash of the text and the fingerprint as a signed long."""
     import pyarrow as pa
 
     def run(batches):
         for batch in batches:
-            bits = [text_fingerprint(x, words_per_shingle) for x in batch.column(1).to_pylist()]
+            bits = [text_fingerprint(x, words_per_shingle) for x in batch.column(2).to_pylist()]
             signed = [x - (1 << 64) if x >> 63 else x for x in bits]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed, pa.int64())], ["doc_id", "bits"])
+            columns = [batch.column(0), batch.column(1), pa.array(signed, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "bits"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc_id long, bits long")
+    cut = docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), text_col)
+    return cut.mapInArrow(run, "doc_id long, text_key long, bits long")
 
 
 def tree_links(points, radius: int, leaf: int = 256):
@@ -196,15 +198,32 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every document.
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """``doc_id, text_key, fingerprint, component_id`` for every document.
 
     ``component_id`` is the smallest id reachable over links, the document's own included.
     """
     marks = materialize(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
-    nodes = materialize(marks.groupBy(F.col("bits").alias("node")).agg(F.min("doc_id").alias("label")), "distinct-fingerprints")
+    points = marks.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
+    label = F.struct("doc_id", "bits").alias("label")  # distinct even if ids repeat
+    nodes = materialize(points.select(F.col("bits").alias("node"), label), "distinct-fingerprints")
     links = linked_fingerprints(nodes.select(F.col("node").alias("bits")), max_bits)
     found = components(nodes, links)
     return marks.join(found, marks["bits"] == found["node"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
+        "doc_id",
+        "text_key",
+        F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.col("component.doc_id").alias("component_id"),
+        F.col("component.bits").alias("component_bits"),
     )
+
+
+def one_per_group(docs: DataFrame, **options) -> DataFrame:
+    """The documents without near duplicates: the one with the smallest id of each group stays."""
+    groups = near_duplicates(docs, **options).groupBy("component_id", "component_bits")
+    first = groups.agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    keyed = docs.withColumn("__key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(first["doc_id"]) & (keyed["__key"] == first["text_key"])
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "__key"]).drop("__key")
