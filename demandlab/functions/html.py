@@ -79,14 +79,16 @@ class PageIndex(HTMLParser):
         rule = IMPLIED_CLOSE.get(tag)
         if rule:
             closes, boundary = rule
-            while self.stack:
-                top = self.elements[self.stack[-1]].tag
-                if top in closes:
-                    self._pop()
-                elif top in boundary:
-                    break
-                else:
+            # Close the outermost such element up to the boundary, with all that is open inside it.
+            keep = len(self.stack)
+            for depth in range(len(self.stack) - 1, -1, -1):
+                top = self.elements[self.stack[depth]].tag
+                if top in boundary:
                     break
+                if top in closes:
+                    keep = depth
+            while len(self.stack) > keep:
+                self._pop()
         el = Element(tag, {k: (v if v is not None else "") for k, v in attrs},
                      self.stack[-1] if self.stack else -1, len(self.chunks))
         self.elements.append(el)

@@ -68,14 +68,24 @@ def compress_copies(df: DataFrame, halo: int) -> DataFrame:
     return fanned.withColumn(COPY_WEIGHT, weight.cast("long")).drop("_k")
 
 
+CHUNK = 1 << 16
+
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Repeat every row by the count in column ``times`` and drop that column.
+
+    Rows come in chunks of at most ``CHUNK``, so no array grows with a count.
+    """
+    chunks = F.floor((F.col(times) - 1) / CHUNK)
+    chunked = df.where(F.col(times) > 0).select("*", F.explode(F.sequence(F.lit(0).cast("long"), chunks)).alias("_chunk"))
+    size = F.least(F.lit(CHUNK).cast("long"), F.col(times) - F.col("_chunk") * CHUNK)
+    return chunked.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n")).drop("_n", "_chunk", times)
+
+
 def expand_copies(df: DataFrame) -> DataFrame:
     """Repeat every row ``_copies`` times and drop the bookkeeping columns.
 
-    One pass with a generator, so the windows that produced ``df`` run once.
-    A run's interior copies are regenerated by the task that holds its middle
-    copy; generating rows needs no sort or buffer, so a huge run costs that
-    task output time only.
+    The windows that produced ``df`` run once.  A run's interior copies are written by
+    the task that holds its middle copy, which takes it output time but no memory.
     """
-    return df.select(
-        "*", F.explode(F.sequence(F.lit(1).cast("long"), F.col(COPY_WEIGHT))).alias("_n")
-    ).drop("_n", COPY_WEIGHT, COPY_INDEX)
+    return repeat_rows(df, COPY_WEIGHT).drop(COPY_INDEX)

@@ -30,8 +30,8 @@ from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_of, yea
 from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
-from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, compress_copies, expand_copies
-from demandlab.session import write_table
+from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, compress_copies, expand_copies, repeat_rows
+from demandlab.session import materialize, write_table
 from demandlab.sources import tables
 
 def gap_defaults() -> dict:
@@ -292,9 +292,8 @@ def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``repeat``; an invalid group is quarantined in full with its first reason.
     """
     cols = sales.columns
-    groups = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).withColumn(
-        "_reason", quarantine_reason()
-    )
+    counted = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    groups = materialize(counted.withColumn("_reason", quarantine_reason()), "sales-groups")
     clean = groups.where(F.col("_reason").isNull()).select(*cols)
     bad = groups.where(F.col("_reason").isNotNull()).select(
         *cols, F.col("_reason").alias("reason"), F.col("_k").alias("_n")
@@ -302,27 +301,17 @@ def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeats = groups.where(F.col("_reason").isNull() & (F.col("_k") > 1)).select(
         *cols, F.lit("repeat").alias("reason"), (F.col("_k") - 1).alias("_n")
     )
-    quarantined = (
-        bad.unionByName(repeats)
-        .select("*", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
-        .select(*cols, "reason")
-    )
-    return clean, quarantined
+    return clean, repeat_rows(bad.unionByName(repeats), "_n").select(*cols, "reason")
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined sales rows with their reason.
 
-    One pass writes both tables: ``sales_screened/verdict=clean`` holds the
-    clean rows and ``sales_screened/verdict=quarantined`` the quarantined rows
-    with their reason, so the grouping of identical rows runs once.
+    The sales are grouped once; ``sales_clean`` and ``sales_quarantined`` are written from the groups.
     """
     clean, quarantined = split_quarantine(tables.actual_sales(spark, root))
-    both = clean.withColumn("reason", F.lit(None).cast("string")).withColumn(
-        "verdict", F.lit("clean")
-    ).unionByName(quarantined.withColumn("verdict", F.lit("quarantined")))
-    screened = write_table(both, spark, "sales_screened", partition_by=["verdict"])
-    return screened.where(F.col("verdict") == "quarantined").drop("verdict")
+    write_table(clean, spark, "sales_clean")
+    return write_table(quarantined, spark, "sales_quarantined")
 
 
 def sales_preview(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ its class names so that batch and streaming scoring jobs can load it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +95,12 @@ def load_model(spark: SparkSession, root: str) -> PipelineModel:
     """The saved digit model; trained first when none has been saved yet."""
     path = model_path(spark)
     try:
-        return PipelineModel.load(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         digit_classifier_training(spark, root)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def digit_predictions(spark: SparkSession, root: str) -> DataFrame:

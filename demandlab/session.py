@@ -73,19 +73,30 @@ def write_table(
     name: str,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as the Parquet result table ``name`` (replacing it) and read it back.
+    """Write ``df`` as a new version of the result table ``name`` and read that version.
 
-    Reading the written table back cuts the lineage, so later steps and callers
-    start from stable files instead of recomputing the plan.
+    Earlier versions stay readable, so a result that another job still uses is never
+    destroyed.  The version becomes current only after it is complete; a failed write
+    leaves the table as it was.  Reading the written files also cuts the lineage.
     """
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    version = uuid.uuid4().hex
+    path = f"{table_path(spark, name)}/versions/{version}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    published = spark.sql("SELECT current_timestamp() AS published").selectExpr("published", f"'{version}' AS version")
+    published.write.mode("append").parquet(f"{table_path(spark, name)}/published")
     return spark.read.parquet(path)
 
 
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The latest complete version of the result table ``name``."""
+    path = table_path(spark, name)
+    latest = spark.read.parquet(f"{path}/published").orderBy("published", ascending=False).first()
+    return spark.read.parquet(f"{path}/versions/{latest['version']}")
+
+
 def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh, never used location for a job that must not replace earlier output."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
