@@ -129,17 +129,17 @@ def likeness(a: str, b: str):
 
 
 def near_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5, rows: int = 8) -> DataFrame:
-    """Pairs ``a, b, likeness`` of distinct fingerprints at least ``least`` alike, with their smallest ids.
+    """Links ``a, b, likeness`` of texts at least ``least`` alike, named by the smallest id with their fingerprint.
 
-    ``rows`` slots form a band; fingerprints that agree on a whole band are compared in full.
+    ``rows`` slots form a band.  Every fingerprint is compared in full with the first of each
+    of its bands, so a crowded band costs one comparison per text, not one per pair.
     """
-    marks = fingerprint_columns(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), {"text": "mark"})
-    distinct = marks.groupBy("mark").agg(F.min("doc_id").alias("id"))
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    distinct = fingerprint_columns(named, {"text": "mark"}).groupBy("mark").agg(F.min("doc_id").alias("id"))
     width = 2 * rows
     bands = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("mark", 1 + i * width, width)) for i in range(SLOTS // rows)])
     banded = distinct.select("id", "mark", F.explode(bands).alias("band")).where(~F.col("band").endswith("--" * rows))
-    a, b = banded.toDF("a", "mark_a", "band"), banded.toDF("b", "mark_b", "band")
-    return (
-        a.join(b, "band").where(F.col("a") < F.col("b")).select("a", "b", "mark_a", "mark_b").distinct()
-        .withColumn("likeness", likeness("mark_a", "mark_b")).where(F.col("likeness") >= least).select("a", "b", "likeness")
-    )
+    firsts = banded.groupBy("band").agg(F.min(F.struct("id", "mark")).alias("first"))
+    pairs = banded.join(firsts, "band").selectExpr("first.id AS a", "id AS b", "first.mark AS mark_a", "mark AS mark_b")
+    near = pairs.where("a < b").distinct().withColumn("likeness", likeness("mark_a", "mark_b"))
+    return near.where(F.col("likeness") >= least).select("a", "b", "likeness")

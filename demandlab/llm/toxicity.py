@@ -146,6 +146,7 @@ def score_toxicity(
     import numpy as np
     import pyarrow as pa
 
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = materialize(
         labelled.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
