@@ -36,27 +36,33 @@ def _mixed(x):
     return x ^ (x >> np.uint64(29))
 
 
-def text_sketch(text: str | None) -> str:
-    """Fingerprint of a whole text: 64 slots of two hexadecimal digits, ``--`` if empty."""
+def text_sketches(texts: list[str]) -> list[str]:
+    """Fingerprints of whole texts: 64 slots of two hexadecimal digits each, ``--`` if empty.
+
+    The pieces of all texts walk together, one step of all of them at a time.
+    """
     import numpy as np
 
-    chars = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    coded = [x.encode("utf-32-le", "surrogatepass") for x in texts]
+    ends = np.cumsum([len(x) // 4 for x in coded])
+    chars = np.frombuffer(b"".join(coded), np.uint32).astype(np.uint64)
     n = len(chars)
     if not n:
-        return "--" * SLOTS
+        return ["--" * SLOTS] * len(texts)
+    begins = np.r_[0, ends[:-1]]
     a, b, c = _numbers(3, 1)
     local = chars * a
     local[1:] += chars[:-1] * b
     local[2:] += chars[:-2] * c
-    ends = np.flatnonzero(_mixed(local) % np.uint64(PIECE) == 0) + 1
-    starts = np.unique(np.r_[0, ends[ends < n]])
+    cuts = np.flatnonzero(_mixed(local) % np.uint64(PIECE) == 0)
+    cuts = cuts[cuts - begins[np.searchsorted(ends, cuts, side="right")] >= 2] + 1  # told by three characters of one text
+    starts = np.unique(np.r_[begins[begins < ends], cuts[cuts < n]])
     # Pieces without a cut for long are cut evenly.
     lengths = np.diff(np.r_[starts, n])
     parts = -(-lengths // LONGEST)
     starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    stops = np.r_[starts[1:], n]
-    order = np.argsort(starts - stops, kind="stable")  # longest first: ended walks leave at the end
-    at, stop = starts[order].copy(), stops[order]
+    stop = np.r_[starts[1:], n]
+    at = starts.copy()
     steps = max(max(x) for x in BANDS) + 1
     turns = _numbers(steps, 2)
     places = _numbers(steps, 3)
@@ -64,22 +70,32 @@ def text_sketch(text: str | None) -> str:
     hashes = np.zeros((len(BANDS), len(at)), np.uint64)
     written = np.zeros((len(BANDS), len(at)), bool)
     live = np.arange(len(at))
+    here, last = at, stop
     for step in range(steps):
-        char = chars[at[live]] + np.uint64(1)
+        char = chars[here] + np.uint64(1)
         if (band := band_of.get(step)) is not None:
             hashes[band, live] += _mixed(char * places[step])
             written[band, live] = True
-        at[live] += ((char * turns[step]) >> np.uint64(63)).astype(np.int64)
-        live = live[at[live] < stop[live]]
+        here = here + ((char * turns[step]) >> np.uint64(63)).astype(np.int64)
+        going = here < last
+        if not going.all():
+            live, here, last = live[going], here[going], last[going]
         if not len(live):
             break
     salt = _numbers(len(BANDS), 4)[:, None]
     found = _mixed(_mixed(hashes + salt))[written]
-    slots = np.full(SLOTS, np.iinfo(np.uint64).max)
-    np.minimum.at(slots, (found % np.uint64(SLOTS)).astype(np.int64), found // np.uint64(SLOTS))
-    empty = np.ones(SLOTS, bool)
-    empty[(found % np.uint64(SLOTS)).astype(np.int64)] = False
-    return "".join("--" if e else f"{int(x) & 255:02x}" for e, x in zip(empty, slots))
+    text = np.broadcast_to(np.searchsorted(ends, starts, side="right"), written.shape)[written]
+    none = np.iinfo(np.uint64).max
+    slots = np.full(len(texts) * SLOTS, none)
+    np.minimum.at(slots, text * SLOTS + (found % np.uint64(SLOTS)).astype(np.int64), found // np.uint64(SLOTS))
+    digits = np.array([f"{i:02x}".encode() for i in range(256)] + [b"--"])
+    said = digits[np.where(slots == none, np.uint64(256), slots & np.uint64(255)).astype(np.int64)].tobytes().decode()
+    return [said[i : i + 2 * SLOTS] for i in range(0, len(said), 2 * SLOTS)]
+
+
+def text_sketch(text: str | None) -> str:
+    """Fingerprint of one whole text."""
+    return text_sketches([text or ""])[0]
 
 
 def sketch_likeness(a: str, b: str) -> float:
@@ -94,23 +110,23 @@ def sketch_likeness(a: str, b: str) -> float:
 def fingerprint_columns(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace text columns by their fingerprints; ``columns`` maps text columns to new names.
 
-    A text that was fingerprinted just before, as the neighbour of another row, isn't done again.
+    A text that stands in several columns or rows of a few hundred is fingerprinted once.
     """
-    import functools
-
     import pyarrow as pa
 
     rest = [x for x in docs.columns if x not in columns and x not in columns.values()]
 
     def run(batches):
-        sketch = functools.lru_cache(maxsize=4)(text_sketch)
         for batch in batches:
-            texts = [batch.column(x).to_pylist() for x in columns]
-            rows = [[sketch(x or "") for x in row] for row in zip(*texts)]
-            out = batch.select(rest)
-            for i, name in enumerate(columns.values()):
-                out = out.append_column(name, pa.array([r[i] for r in rows], pa.string()))
-            yield out
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                texts = [[x or "" for x in part.column(name).to_pylist()] for name in columns]
+                distinct = list(dict.fromkeys(x for column in texts for x in column))
+                sketch = dict(zip(distinct, text_sketches(distinct)))
+                out = part.select(rest)
+                for name, column in zip(columns.values(), texts):
+                    out = out.append_column(name, pa.array([sketch[x] for x in column], pa.string()))
+                yield out
 
     schema = docs.select(rest).schema
     for name in columns.values():
