@@ -33,12 +33,19 @@ def next_id_base(table: DataFrame, key: str = "idx") -> Column:
     return table.select(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
 
 
-def numbered_inserts(table: DataFrame, changes: DataFrame, base: Column | None = None) -> DataFrame:
-    """Inserts with their new ids: ``base`` + rank among inserts by change_id."""
-    inserts = normalize_changes(changes).where(F.col("op") == "insert")
-    base = next_id_base(table) if base is None else base
+def inserted_texts(changes: DataFrame) -> DataFrame:
+    return normalize_changes(changes).where(F.col("op") == "insert").select("change_id", "text")
+
+
+def number_inserts(table: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Give each new text the largest id of the table + its rank by change_id."""
     ranked = number_rows(inserts.select("change_id", "text"), "change_id")
-    return ranked.select((base + F.col("_rank")).cast("long").alias("idx"), "change_id", "text")
+    return ranked.select((next_id_base(table) + F.col("_rank")).cast("long").alias("idx"), "change_id", "text")
+
+
+def numbered_inserts(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The batch's inserts with their new ids."""
+    return number_inserts(table, inserted_texts(changes))
 
 
 def insert_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -69,39 +76,77 @@ def delete_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
     return table.select("idx", "text").join(deletes, "idx", "left_anti")
 
 
-def apply_changes(
-    table: DataFrame, changes: DataFrame, base: Column | None = None
-) -> DataFrame:
-    """Apply inserts, updates and deletes one by one in change_id order.
+def changes_per_id(changes: DataFrame) -> DataFrame:
+    """The last update and the last delete of every id, one row per id.
 
-    Ids are never reused, so the sequential result has a closed form: an id
-    exists from its creation (start of the batch for old rows, its insert's
-    change_id for new rows) until its first later delete, and its text is that
-    of its last later update, or its initial text.  Changes are joined to the
-    ids they name and combined with a partial aggregate per id, so a hot id
-    is reduced before the shuffle.
+    This is all that updates and deletes can do to a row, as ids are never reused.  The
+    aggregate is partial before its shuffle, so an id named by very many changes stays small.
     """
-    norm = normalize_changes(changes)
-    new = numbered_inserts(table, norm, base)
-    entities = table.select(
-        "idx", F.lit(_BEFORE_ALL).cast("long").alias("_created"), "text"
-    ).unionByName(new.select("idx", F.col("change_id").cast("long").alias("_created"), "text"))
-    events = norm.where(F.col("op").isin("update", "delete") & F.col("idx").isNotNull()).select(
-        "idx", "change_id", "op", F.col("text").alias("_new")
+    named = normalize_changes(changes).where(F.col("op").isin("update", "delete") & F.col("idx").isNotNull())
+    updated = F.when(F.col("op") == "update", F.col("change_id"))
+    return named.groupBy("idx").agg(
+        F.max(updated).alias("updated_at"),
+        F.max_by("text", updated).alias("text"),
+        F.max(F.when(F.col("op") == "delete", F.col("change_id"))).alias("deleted_at"),
     )
-    relevant = events.join(entities.select("idx", "_created"), "idx").where(
-        F.col("change_id") > F.col("_created")
+
+
+def merge_per_id(parts: DataFrame) -> DataFrame:
+    """Combine rows of :func:`changes_per_id` from several batches; order and repeats don't matter."""
+    return parts.groupBy("idx").agg(
+        F.max("updated_at").alias("updated_at"),
+        F.max_by("text", "updated_at").alias("text"),
+        F.max("deleted_at").alias("deleted_at"),
     )
-    is_update = F.col("op") == "update"
-    per_id = relevant.groupBy("idx").agg(
-        F.bool_or(F.col("op") == "delete").alias("_deleted"),
-        F.max(F.when(is_update, F.col("change_id"))).alias("_upd"),
-        F.max_by("_new", F.when(is_update, F.col("change_id"))).alias("_upd_text"),
+
+
+def with_creation(table: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new rows with the change that created each; old rows precede all changes."""
+    old = table.select("idx", F.lit(_BEFORE_ALL).cast("long").alias("_created"), "text")
+    return old.unionByName(new.select("idx", F.col("change_id").cast("long").alias("_created"), "text"))
+
+
+def next_snapshot(table: DataFrame, new: DataFrame, per_id: DataFrame) -> DataFrame:
+    """The table after numbered inserts ``new`` and the last changes per id.
+
+    A row goes if a delete follows its creation; else it has the text of the last update after
+    its creation, or its first text.
+    """
+    last = per_id.select("idx", "updated_at", F.col("text").alias("_new"), "deleted_at")
+    joined = with_creation(table, new).join(last, "idx", "left")
+    kept = joined.where(~F.coalesce(F.col("deleted_at") > F.col("_created"), F.lit(False)))
+    text = F.when(F.col("updated_at") > F.col("_created"), F.col("_new")).otherwise(F.col("text"))
+    return kept.select("idx", text.alias("text"))
+
+
+def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply inserts, updates and deletes one by one in change_id order."""
+    return next_snapshot(table, numbered_inserts(table, changes), changes_per_id(changes))
+
+
+def change_receipts(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """What became of every change: ``applied``, ``no_target`` or ``unknown_op``.
+
+    An insert shows the id it received.  An update or delete found its row if the row was
+    created before it and no delete lies between.
+    """
+    every = changes.dropDuplicates().withColumn("op", F.lower(F.trim("op")))
+    new = numbered_inserts(table, changes)
+    inserts = new.select("change_id", F.lit("insert").alias("op"), "idx", F.lit("applied").alias("outcome"))
+    others = every.where(~F.coalesce(F.col("op") == "insert", F.lit(False)))
+    is_named = F.coalesce(F.col("op").isin("update", "delete"), F.lit(False)) & F.col("idx").isNotNull()
+    unnamed = others.where(~is_named).select(
+        "change_id", "op", "idx",
+        F.when(F.col("op").isin("update", "delete"), F.lit("no_target")).otherwise(F.lit("unknown_op")).alias("outcome"),
     )
-    out = entities.join(per_id, "idx", "left").where(~F.coalesce(F.col("_deleted"), F.lit(False)))
-    return out.select(
-        "idx",
-        F.when(F.col("_upd").isNotNull(), F.col("_upd_text")).otherwise(F.col("text")).alias("text"),
+    rows = with_creation(table, new).select("idx", "_created")
+    named = others.where(is_named).select("change_id", "op", "idx").join(rows, "idx", "left")
+    later = F.col("change_id") > F.col("_created")
+    gone = named.where(later & (F.col("op") == "delete")).groupBy("idx").agg(F.min("change_id").alias("_gone"))
+    found = later & (F.col("_gone").isNull() | (F.col("change_id") <= F.col("_gone")))
+    outcome = F.when(found, F.lit("applied")).otherwise(F.lit("no_target")).alias("outcome")
+    return inserts.unionByName(unnamed).unionByName(
+        named.join(gone, "idx", "left").select("change_id", "op", "idx", outcome)
     )
 
 

@@ -45,6 +45,11 @@ def memo_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def memo_change_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each change took effect, and the id each new memo received."""
+    return ch.change_receipts(*_inputs(spark, root))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names); used by the tests.
 _CHANGES_SQL = """
 SELECT DISTINCT change_id, lower(trim(op)) AS op, idx, text, changed_at FROM post_changes

@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from demandlab.session import output_dir
 
 
+#: Input read by one micro-batch, in bytes; many small files share a batch.
+BATCH_BYTES = 8 << 30
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Folder holding a job's checkpoint and output for one source path.
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from demandlab.operators import images as im
 from demandlab.sources.tables import stream_location
-from demandlab.streaming.common import run_available, stream_home
+from demandlab.streaming.common import BATCH_BYTES, run_available, stream_home
 
 FRAME_SCHEMA = T.StructType(
     [
@@ -32,10 +32,10 @@ def score_frames(frames: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def frame_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def frame_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (
         spark.readStream.schema(FRAME_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
         .where(F.col("path").startswith("frames/"))
     )

@@ -1,23 +1,19 @@
 """Memo changes arriving as a stream, merged into the memo table by id.
 
-Each micro-batch is merged into the latest snapshot and written as a new
-snapshot version named by the batch id, together with a log of the change ids
-it applied.  Changes already in the log are skipped, so copies split across
-batches apply once; a batch replayed after a failure overwrites its own
-version and log entry.  Change ids grow in arrival order, so merging batch by
-batch equals applying the whole table in change-id order.
+Each micro-batch adds what it does to each id (last update, last delete) and its new texts
+to two small tables.  Merging them gives the same rows in any order and any number of
+times, so changes may arrive late, in any file order, and a batch may be replayed after a
+failure.  New ids are numbered when the snapshot is read, in change-id order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.operators import changes as ch
-from demandlab.session import materialize
 from demandlab.sources.tables import read_table, stream_location
-from demandlab.streaming.common import read_parquet_or_none, run_available, stream_home
+from demandlab.streaming.common import BATCH_BYTES, read_parquet_or_none, run_available, stream_home
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -30,63 +26,37 @@ CHANGE_SCHEMA = T.StructType(
 )
 
 
-def _before(df: DataFrame | None, col: str, batch_id: int) -> DataFrame | None:
-    return None if df is None else df.where(F.col(col) < batch_id)
+def add_batch(home: str, batch: DataFrame) -> None:
+    """Add one batch of changes to the stored ones."""
+    ch.inserted_texts(batch).write.mode("append").parquet(f"{home}/inserted")
+    ch.changes_per_id(batch).write.mode("append").parquet(f"{home}/changed")
 
 
-def merge_batch(
-    spark: SparkSession, start: DataFrame, home: str, batch: DataFrame, batch_id: int
-) -> None:
-    """Apply one batch of changes to the latest snapshot and write version ``batch_id``."""
-    versions = _before(read_parquet_or_none(spark, f"{home}/snapshots"), "v", batch_id)
-    applied = _before(read_parquet_or_none(spark, f"{home}/applied"), "batch_id", batch_id)
-    if versions is not None and versions.limit(1).count() > 0:
-        latest = versions.select(F.max("v")).scalar()
-        current = versions.where(F.col("v") == latest).select("idx", "text")
-    else:
-        current = start.select("idx", "text")
-    start_max = ch.next_id_base(start)
-    fresh = ch.normalize_changes(batch)
-    if applied is not None:
-        fresh = fresh.join(applied.select("change_id"), "change_id", "left_anti")
-        done_inserts = applied.select(F.count_if(F.col("op") == "insert")).scalar()
-        base = start_max + done_inserts
-    else:
-        base = start_max
-    fresh = materialize(fresh, f"memo_batch_{batch_id}")
-    nxt = ch.apply_changes(current, fresh, base=base)
-    nxt.write.mode("overwrite").parquet(f"{home}/snapshots/v={batch_id}")
-    fresh.select("change_id", "op").distinct().write.mode("overwrite").parquet(
-        f"{home}/applied/batch_id={batch_id}"
-    )
+def snapshot(spark: SparkSession, start: DataFrame, home: str) -> DataFrame:
+    """The memo table after all changes stored so far."""
+    changed = read_parquet_or_none(spark, f"{home}/changed")
+    if changed is None:
+        return start.select("idx", "text")
+    inserts = spark.read.parquet(f"{home}/inserted").dropDuplicates(["change_id"])
+    return ch.next_snapshot(start, ch.number_inserts(start, inserts), ch.merge_per_id(changed))
 
 
 def run_change_stream(
-    spark: SparkSession, start: DataFrame, source: str, home: str, files_per_batch: int = 1
+    spark: SparkSession, start: DataFrame, source: str, home: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Merge every available change file into the snapshot; return the latest snapshot."""
-    stream = (
-        spark.readStream.schema(CHANGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    """Merge every available change file; return the latest snapshot."""
+    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
     query = (
-        stream.writeStream.foreachBatch(
-            lambda batch, batch_id: merge_batch(spark, start, home, batch, batch_id)
-        )
+        stream.writeStream.foreachBatch(lambda batch, _: add_batch(home, batch))
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    versions = read_parquet_or_none(spark, f"{home}/snapshots")
-    if versions is None:
-        return start.select("idx", "text")
-    latest = versions.select(F.max("v")).scalar()
-    return versions.where(F.col("v") == latest).select("idx", "text")
+    return snapshot(spark, start, home)
 
 
 def memo_change_stream(spark: SparkSession, root: str) -> DataFrame:
     source = stream_location(root, "post_changes")
-    home = stream_home(spark, "memo_changes", source)
+    home = stream_home(spark, "memo_changes_by_id", source)
     return run_change_stream(spark, read_table(spark, root, "posts"), source, home)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.sources.tables import ACTUAL_SALES, stream_location
-from demandlab.streaming.common import run_available, stream_home
+from demandlab.streaming.common import BATCH_BYTES, run_available, stream_home
 
 TOTAL_KEYS = ["regionseg1", "productseg2", "yearweek"]
 
@@ -27,7 +27,7 @@ def latest_totals(updates: DataFrame) -> DataFrame:
 
 
 def run_weekly_totals(
-    spark: SparkSession, source: str, home: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, home: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream ``source`` files into running totals and return the current totals.
 
@@ -37,7 +37,7 @@ def run_weekly_totals(
     """
     stream = (
         spark.readStream.schema(ACTUAL_SALES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
     )
     out = f"{home}/updates"

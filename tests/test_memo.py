@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from demandlab.operators import changes as ch
+from demandlab.plans import memo as plan
 from demandlab.sources import tables
-from demandlab.streaming.memo import run_change_stream
+from demandlab.streaming.memo import add_batch, run_change_stream
 
 SNAP = "idx bigint, text string"
 CHANGES = "change_id bigint, op string, idx bigint, text string, changed_at timestamp"
@@ -73,22 +76,41 @@ def test_whole_tables_match_simulation(spark, sf001, odd):
         assert sorted(r[0] for r in inserted) == list(range(top + 1, top + 1 + len(inserted)))
 
 
-def test_stream_equals_batch_with_restart(spark, odd):
+def test_stream_in_any_file_order_with_restarts(spark, odd):
     posts = tables.read_table(spark, odd, "posts")
-    changes = tables.read_table(spark, odd, "post_changes").orderBy("change_id")
-    expected = simulate(_rows(posts), _rows(changes.select("change_id", "op", "idx", "text", "changed_at")))
+    changes = tables.read_table(spark, odd, "post_changes").select("change_id", "op", "idx", "text", "changed_at")
+    expected = simulate(_rows(posts), _rows(changes))
     scratch = tempfile.mkdtemp(prefix="memo-stream-")
-    src = os.path.join(scratch, "source")
-    ids = [r[0] for r in changes.select("change_id").distinct().orderBy("change_id").collect()]
-    cut1, cut2 = ids[len(ids) // 3], ids[2 * len(ids) // 3]
-    parts = [changes.where(f"change_id < {cut1}"), changes.where(f"change_id >= {cut1} AND change_id < {cut2}"),
-             changes.where(f"change_id >= {cut2}")]
-    home = os.path.join(scratch, "home")
-    parts[0].coalesce(1).write.parquet(os.path.join(src, "p0"))
-    run_change_stream(spark, posts, os.path.join(src, "*"), home).collect()
-    for i, part in enumerate(parts[1:], start=1):
+    src, home = os.path.join(scratch, "source"), os.path.join(scratch, "home")
+    for i in (2, 0, 1):
+        part = changes.where(F.pmod(F.xxhash64("change_id"), F.lit(3)) == i)
         part.coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
-    again = run_change_stream(spark, posts, os.path.join(src, "*"), home)
-    assert sorted(_rows(again), key=lambda r: r[0]) == expected
+        got = run_change_stream(spark, posts, os.path.join(src, "*"), home, batch_bytes=1)
+    assert sorted(_rows(got), key=lambda r: r[0]) == expected
+    add_batch(home, changes.where("change_id % 2 = 0"))  # a batch replayed after a failure
     rerun = run_change_stream(spark, posts, os.path.join(src, "*"), home)
     assert sorted(_rows(rerun), key=lambda r: r[0]) == expected
+
+
+def test_receipts_of_small_batch(spark):
+    posts = spark.createDataFrame([(1, "a")], SNAP)
+    changes = spark.createDataFrame(
+        [(1, "delete", 1, None, None), (2, "update", 1, "x", None), (3, " Insert", None, "b", None),
+         (4, "update", 2, "b", None), (4, "update", 2, "b", None), (5, "delete", 2, None, None),
+         (6, "delete", 2, None, None), (7, "merge", 2, None, None), (8, "update", None, "q", None)],
+        CHANGES,
+    )
+    assert sorted(_rows(ch.change_receipts(posts, changes))) == [
+        (1, "delete", 1, "applied"), (2, "update", 1, "no_target"), (3, "insert", 2, "applied"),
+        (4, "update", 2, "applied"), (5, "delete", 2, "applied"), (6, "delete", 2, "no_target"),
+        (7, "merge", 2, "unknown_op"), (8, "update", None, "no_target"),
+    ]
+
+
+def test_receipts_account_for_every_row(spark, sf001, odd):
+    for root in (sf001, odd):
+        got = plan.memo_change_receipts(spark, root)
+        assert got.count() == tables.read_table(spark, root, "post_changes").select("change_id").distinct().count()
+        done = {r[0]: r[1] for r in got.where("outcome = 'applied'").groupBy("op").count().collect()}
+        rows = tables.read_table(spark, root, "posts").count() + done["insert"] - done["delete"]
+        assert rows == plan.memo_apply_changes(spark, root).count()
