@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.weeks import add_weeks, index_range, week_index, week_of, year_of, yearweek_of_index
 from demandlab.operators.promotions import PRICE_COLUMNS, SALES_COLUMNS
-from demandlab.operators.rolling import COPY_INDEX, centered, safe_ratio
+from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, centered, safe_ratio
 from demandlab.operators.series import DEMAND_KEYS
 
 COMPAT_MA_KEYS = ("regionseg1", "regionseg3", "productseg2")
@@ -72,11 +72,6 @@ def origin_index_value() -> Column:
     return F.max(week_index("yearweek"))
 
 
-def origin_index(valid_sales: DataFrame) -> Column:
-    """Week ordinal of the last sales week, as a scalar subquery column."""
-    return valid_sales.select(F.max(week_index("yearweek"))).scalar()
-
-
 def in_lookback(origin_idx: Column, lookback: int = 4, compat: bool = False) -> Column:
     """Rows inside the lookback ending at the origin (given as a week ordinal)."""
     yw = F.col("yearweek")
@@ -196,50 +191,154 @@ def forecast_table(active: DataFrame, forecast: DataFrame) -> DataFrame:
     return history.unionByName(future)
 
 
-def level_backtest(
+def level_and_actuals(
     valid_sales: DataFrame,
+    first_origin: Column,
     origins: int = 8,
-    first_offset: int = 11,
     lookback: int = 4,
     horizon: int = 4,
     keys: Sequence[str] = DEMAND_KEYS,
 ) -> DataFrame:
-    """Backtest the trailing-level forecast over rolling origins.
+    """Trailing level and the following weeks' quantities per series and rolling origin.
 
-    Origins are the ``origins`` ISO weeks from ``last - first_offset`` onwards.
-    Weekly totals per series are combined map-side first; each weekly total is
-    then fanned out only to the (at most ``origins``) origins it is relevant to,
-    so the work is linear in the data.
+    Origins are the ``origins`` weeks from week ordinal ``first_origin``.  One partial aggregate
+    per series sums the few weeks that any origin needs; the origins are then read off those
+    sums.  Columns: keys, ``o`` (week ordinal), ``level`` and ``actuals``, an array by horizon week.
     """
-    keys = list(keys)
-    weekly = (
-        valid_sales.groupBy(*keys, "yearweek")
-        .agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("q"))
-        .withColumn("i", week_index("yearweek"))
-    )
-    last_i = valid_sales.select(F.max(week_index("yearweek"))).scalar()
-    base = last_i - first_offset
-    weekly = weekly.withColumn("first_i", F.min("i").over(Window.partitionBy(*keys)))
-    k = F.explode(F.sequence(F.lit(0), F.lit(origins - 1))).alias("k")
-    fanned = weekly.select("*", k).withColumn("o", base + F.col("k"))
-    eligible = F.col("first_i") <= F.col("o")
-    d = F.col("i") - F.col("o")
-    relevant = eligible & ((d.between(-(lookback - 1), horizon)) | (F.col("i") == F.col("first_i")))
-    fanned = fanned.where(relevant)
-    in_level = d.between(-(lookback - 1), 0)
-    agg = [F.coalesce(F.sum(F.when(in_level, F.col("q"))), F.lit(0.0)).alias("level_sum")]
-    for h in range(1, horizon + 1):
-        agg.append(F.coalesce(F.sum(F.when(d == h, F.col("q"))), F.lit(0.0)).alias(f"a{h}"))
-    per_series = fanned.groupBy(*keys, "k", "o").agg(*agg)
-    level = F.col("level_sum") / lookback
-    err = sum((F.abs(level - F.col(f"a{h}")) for h in range(1, horizon + 1)), F.lit(0.0))
-    actual = sum((F.col(f"a{h}") for h in range(1, horizon + 1)), F.lit(0.0))
+    offset = F.col("_i") - first_origin
+    weeks = range(1 - lookback, origins + horizon)
+    totals = [F.coalesce(F.sum(F.when(offset == w, F.col("qty"))), F.lit(0.0)).alias(f"_w{w}") for w in weeks]
+    per_series = (
+        valid_sales.withColumn("_i", week_index("yearweek")).groupBy(*keys).agg(F.min(offset).alias("_first"), *totals)
+    )
+    at_origin = [
+        F.struct(
+            F.lit(k).alias("k"),
+            (sum(F.col(f"_w{k - b}") for b in reversed(range(lookback))) / lookback).alias("level"),
+            F.array(*[F.col(f"_w{k + h}") for h in range(1, horizon + 1)]).alias("actuals"),
+        )
+        for k in range(origins)
+    ]
+    known = per_series.select(*keys, "_first", F.explode(F.array(*at_origin)).alias("_o")).where(
+        F.col("_first") <= F.col("_o.k")
+    )
+    return known.select(*keys, (first_origin + F.col("_o.k")).cast("int").alias("o"), "_o.level", "_o.actuals")
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
+def level_backtest(levels: DataFrame, horizon: int = 4) -> DataFrame:
+    """Mean absolute error of the trailing level at every origin of :func:`level_and_actuals`."""
+    errors = _total(F.transform("actuals", lambda a: F.abs(F.col("level") - a)))
+    per_origin = levels.groupBy("o").agg(
+        F.count(F.lit(1)).alias("series"),
+        (F.sum(errors) / (F.count(F.lit(1)) * horizon)).alias("mae"),
+        F.sum(_total(F.col("actuals"))).alias("actual_total"),
+    )
+    return per_origin.select(yearweek_of_index("o").alias("origin"), "series", "mae", "actual_total")
+
+
+def level_errors_by(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Errors of the trailing level per group of series, over all origins and horizon weeks."""
+    pairs = levels.select(*keys, "level", F.explode("actuals").alias("actual"))
+    error = F.col("level") - F.col("actual")
     return (
-        per_series.groupBy("o")
+        pairs.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("series"),
-            (F.sum(err) / (F.count(F.lit(1)) * horizon)).alias("mae"),
-            F.sum(actual).alias("actual_total"),
+            F.count(F.lit(1)).alias("pairs"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+            F.sum("actual").alias("actual_total"),
+            F.sum(F.abs(error)).alias("_errors"),
         )
-        .select(yearweek_of_index("o").alias("origin"), "series", "mae", "actual_total")
+        .withColumn("relative_error", F.when(F.col("actual_total") > 0, F.col("_errors") / F.col("actual_total")))
+        .drop("_errors")
+    )
+
+
+def average_as_known(filled: DataFrame, known: str, keys: Sequence[str] = DEMAND_KEYS) -> DataFrame:
+    """Add ``_window``: the five quantities around each row with the week that made each known.
+
+    ``filled`` are gap-filled rows; column ``known`` holds the week ordinal from which on a row
+    exists (for a filled week, the next observed week).  It never falls along a series, so the
+    average as of an origin is the mean over the part of the window known by then.
+    """
+    tie = [F.col("qty").asc_nulls_first(), F.col("map_price").asc(), F.col("ir").asc(), F.col(COPY_INDEX).asc()]
+    around = centered(keys, [F.col("yearweek"), *tie], 5)
+    return filled.withColumn("_window", F.collect_list(F.struct(F.col(known).alias("known"), "qty")).over(around))
+
+
+def seasonal_forecast_as_of(
+    filled: DataFrame,
+    known: str,
+    first_origin: Column,
+    origins: int = 8,
+    lookback: int = 4,
+    horizon: int = 4,
+    active_weeks: int = 7,
+    keys: Sequence[str] = DEMAND_KEYS,
+) -> DataFrame:
+    """The level and the seasonal forecasts each series would have had at rolling origins.
+
+    A row is only copied to origins that use it: those shortly after its week, and those whose
+    coming weeks have its week number.  Columns: keys, ``o``, ``fcst`` and ``seasonal``, an array
+    by horizon week.
+    """
+    rows = average_as_known(filled, known, keys).withColumn("_i", week_index("yearweek"))
+
+    def coming(o: Column, h: int) -> Column:
+        return week_of(yearweek_of_index(o + h))
+
+    calendar = F.array(
+        *[
+            F.struct(
+                (first_origin + k).cast("int").alias("o"),
+                F.array(*[coming(first_origin + k, h) for h in range(1, horizon + 1)]).alias("weeks"),
+            )
+            for k in range(origins)
+        ]
+    )
+    number = week_of("yearweek")
+    used = F.filter(
+        calendar,
+        lambda c: (F.col(known) <= c["o"])
+        & ((F.col("_i") >= c["o"] - active_weeks) | F.array_contains(c["weeks"], number)),
+    )
+    at = rows.select(*keys, "_i", "qty", "_window", COPY_WEIGHT, number.alias("_week"), F.explode(used).alias("_c"))
+    then = F.transform(
+        F.filter("_window", lambda x: (x["known"] <= F.col("_c.o")) & x["qty"].isNotNull()), lambda x: x["qty"]
+    )
+    at = at.withColumn("_avg", F.when(F.size(then) > 0, _total(then) / F.size(then)))
+    at = at.withColumn("_season", safe_ratio(F.col("qty"), F.col("_avg")))
+    recent = F.col("_i") > F.col("_c.o") - lookback
+    weight = F.col(COPY_WEIGHT)
+    factors = []
+    for h in range(horizon):
+        mine = F.col("_season").isNotNull() & (F.col("_week") == F.col("_c.weeks")[h])
+        total = F.sum(F.when(mine, F.col("_season") * weight)) / F.sum(F.when(mine, weight))
+        factors.append(F.coalesce(total, F.lit(1.0)))
+    per_series = at.groupBy(*keys, F.col("_c.o").alias("o")).agg(
+        (F.coalesce(F.sum(F.when(recent, F.col("qty") * weight)), F.lit(0.0)) / lookback).alias("fcst"),
+        (F.coalesce(F.sum(F.when(recent, F.col("_season") * weight)), F.lit(0.0)) / lookback).alias("_base"),
+        F.max("_i").alias("_last"),
+        F.array(*factors).alias("_factors"),
+    )
+    scaled = F.transform(
+        "_factors", lambda f: F.when(F.col("_base") == 0, F.lit(0.0)).otherwise(F.col("fcst") * f / F.col("_base"))
+    )
+    active = per_series.where(F.col("_last") >= F.col("o") - active_weeks)
+    return active.select(*keys, "o", "fcst", scaled.alias("seasonal"))
+
+
+def seasonal_backtest(forecasts: DataFrame, levels: DataFrame, keys: Sequence[str] = DEMAND_KEYS) -> DataFrame:
+    """Errors per origin of the plain level and of the seasonal forecast, over the same pairs."""
+    joined = forecasts.join(levels.select(*keys, "o", "actuals"), [*keys, "o"])
+    pairs = joined.select("o", "fcst", F.explode(F.arrays_zip("seasonal", "actuals")).alias("p"))
+    return pairs.groupBy("o").agg(
+        F.count(F.lit(1)).alias("_pairs"),
+        F.avg(F.abs(F.col("fcst") - F.col("p.actuals"))).alias("level_mae"),
+        F.avg(F.abs(F.col("p.seasonal") - F.col("p.actuals"))).alias("seasonal_mae"),
+        F.sum("p.actuals").alias("actual_total"),
     )

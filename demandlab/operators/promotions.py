@@ -154,11 +154,11 @@ def valid_weeks_only(df: DataFrame) -> DataFrame:
     return df.where(is_valid_yearweek("yearweek"))
 
 
-def promotion_lift(joined: DataFrame) -> DataFrame:
+def promotion_lift(joined: DataFrame, keys: tuple[str, ...] = ("regionseg1", "productseg2")) -> DataFrame:
     """Mean weekly quantity with and without a matched promotion, and their ratio."""
     promo = F.col("promotion_check") == "Y"
     plain = F.col("promotion_check") == "N"
-    out = joined.groupBy("regionseg1", "productseg2").agg(
+    out = joined.groupBy(*keys).agg(
         F.count_if(promo).alias("promo_rows"),
         F.count_if(plain).alias("plain_rows"),
         F.avg(F.when(promo, F.col("qty"))).alias("promo_avg_qty"),

@@ -72,7 +72,8 @@ def fill_week_gaps(
     same keys that follow need no further exchange.
 
     New rows carry the keys, the week, ``year``/``week`` split from it and the
-    ``defaults`` for every other column (null when no default is given).
+    ``defaults`` for every other column (null when no default is given).  A default may use
+    ``_next``, the ordinal of the observed week that ends the gap.
     """
     keys = list(keys)
     defaults = defaults or {}

@@ -15,8 +15,8 @@ Stages, each a lazy DataFrame over the previous one:
 Runs of identical sales rows are compressed before the windows and restored
 after them, so a group of copies cannot overload one window task.
 
-The origin is the last valid sales week, computed as a scalar subquery, so no
-week number is hard-coded and no data row passes through the driver.  Stage
+The origin is the last valid sales week, aggregated to one number and used as a
+constant, so no week number is hard-coded and no data row passes through the driver.  Stage
 outputs are written as Parquet tables and read back, which cuts the lineage of
 this long plan the way the original job's intermediate files did.
 """
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_of, yearweek_of_index
+from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_index, week_of, yearweek_of_index
 from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
@@ -45,6 +45,9 @@ def gap_defaults() -> dict:
 ACTIVE_WEEKS = 7
 HORIZON = 4
 LOOKBACK = 4
+# Backtests use eight origins, the first eleven weeks before the last sales week.
+ORIGINS = 8
+FIRST_ORIGIN = 11
 
 
 def _valid_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -65,17 +68,23 @@ def joined_sales(spark: SparkSession, root: str) -> DataFrame:
 MA_HALO = 2  # half-width of the five-row moving average
 
 
-def _filled_compressed(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-filled rows with long runs of identical sales rows compressed.
+def _joined_compressed(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with promotions, long runs of identical sales rows compressed.
 
     Copies are counted on the raw sales rows, before the join, where rows are
     narrowest; identical sales rows stay identical after the join, and each
     compressed run keeps its copy numbering (see ``compress_copies``).
     """
     sales = compress_copies(se.valid_weeks(tables.actual_sales(spark, root)), MA_HALO)
-    joined = pr.attach_promotions(sales, repaired_plans(spark, root), keep=[COPY_INDEX, COPY_WEIGHT])
-    defaults = {**gap_defaults(), COPY_INDEX: F.lit(0), COPY_WEIGHT: F.lit(1)}
-    return se.fill_week_gaps(joined, se.DEMAND_KEYS, defaults)
+    return pr.attach_promotions(sales, repaired_plans(spark, root), keep=[COPY_INDEX, COPY_WEIGHT])
+
+
+def _compressed_defaults() -> dict:
+    return {**gap_defaults(), COPY_INDEX: F.lit(0), COPY_WEIGHT: F.lit(1)}
+
+
+def _filled_compressed(spark: SparkSession, root: str) -> DataFrame:
+    return se.fill_week_gaps(_joined_compressed(spark, root), se.DEMAND_KEYS, _compressed_defaults())
 
 
 def _ratio_compressed(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
@@ -232,9 +241,67 @@ def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
     return pr.promotion_lift(joined_sales(spark, root))
 
 
+def promotion_weekly_lift(spark: SparkSession, root: str) -> DataFrame:
+    """The same comparison per product group and week of year, apart from seasonality."""
+    return pr.promotion_lift(joined_sales(spark, root), ("productseg2", "week"))
+
+
+def _backtest_levels(spark: SparkSession, root: str) -> DataFrame:
+    first = _origin_idx(spark, root) - FIRST_ORIGIN
+    return fc.level_and_actuals(_valid_sales(spark, root), first, ORIGINS, LOOKBACK, HORIZON)
+
+
 def naive_level_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Error of the trailing-level forecast at eight rolling origins."""
-    return fc.level_backtest(_valid_sales(spark, root))
+    return fc.level_backtest(_backtest_levels(spark, root))
+
+
+def forecast_error_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Size and direction of the trailing level's errors per region and product group."""
+    return fc.level_errors_by(_backtest_levels(spark, root), ("regionseg1", "productseg2"))
+
+
+def seasonal_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Does seasonality improve the forecast?  Both errors at eight rolling origins.
+
+    Each forecast uses only sales up to its origin.  Sales are joined, gap-filled and ordered
+    once for all origins.
+    """
+    first = _origin_idx(spark, root) - FIRST_ORIGIN
+    joined = _joined_compressed(spark, root).withColumn("_known", week_index("yearweek"))
+    filled = se.fill_week_gaps(joined, se.DEMAND_KEYS, {**_compressed_defaults(), "_known": F.col("_next")})
+    forecasts = fc.seasonal_forecast_as_of(filled, "_known", first, ORIGINS, LOOKBACK, HORIZON, ACTIVE_WEEKS)
+    errors = fc.seasonal_backtest(forecasts, _backtest_levels(spark, root))
+    origins = spark.range(ORIGINS).select((first + F.col("id")).cast("int").alias("o")).where(F.col("o").isNotNull())
+    return origins.join(errors, "o", "left").select(
+        yearweek_of_index("o").alias("origin"),
+        F.coalesce(F.col("_pairs") / HORIZON, F.lit(0)).cast("long").alias("series"),
+        "level_mae",
+        "seasonal_mae",
+        F.coalesce("actual_total", F.lit(0.0)).alias("actual_total"),
+    )
+
+
+PLAN_QUERY = """
+WITH plan AS (
+  SELECT regionseg1, productseg2, yearweek, count(*) AS series,
+         sum(fcst) AS level_qty, sum(fcst_timeseries) AS forecast_qty
+  FROM {forecast}
+  WHERE yearweek > (SELECT max(yearweek) FROM {sales})
+  GROUP BY regionseg1, productseg2, yearweek
+), last_year AS (
+  SELECT regionseg1, productseg2, yearweek + 100 AS yearweek, sum(qty) AS last_year_qty
+  FROM {sales}
+  GROUP BY regionseg1, productseg2, yearweek
+)
+SELECT regionseg1, productseg2, yearweek, series, level_qty, forecast_qty, last_year_qty
+FROM plan LEFT JOIN last_year USING (regionseg1, productseg2, yearweek)
+"""
+
+
+def demand_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast per region, product group and coming week beside the same week a year ago."""
+    return spark.sql(PLAN_QUERY, forecast=demand_forecast_rows(spark, root), sales=_valid_sales(spark, root))
 
 
 def series_week_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -689,3 +756,29 @@ SELECT CAST(isoyear(DATE '1970-01-05' + CAST(o * 7 AS INTEGER)) * 100
        sum(a1 + a2 + a3 + a4) AS actual_total
 FROM lv GROUP BY o
 """
+
+PROMOTION_WEEKLY_LIFT_SQL = f"""
+SELECT productseg2, week, promo_rows, plain_rows, promo_avg_qty, plain_avg_qty,
+       CASE WHEN plain_avg_qty <> 0 THEN promo_avg_qty / plain_avg_qty END AS lift
+FROM (
+  SELECT productseg2, week,
+         count(*) FILTER (WHERE promotion_check = 'Y') AS promo_rows,
+         count(*) FILTER (WHERE promotion_check = 'N') AS plain_rows,
+         avg(qty) FILTER (WHERE promotion_check = 'Y') AS promo_avg_qty,
+         avg(qty) FILTER (WHERE promotion_check = 'N') AS plain_avg_qty
+  FROM ({SALES_WITH_PROMOTIONS_SQL}) GROUP BY ALL
+)
+"""
+
+DEMAND_PLAN_SQL = f"""
+WITH v AS (
+  SELECT * FROM actual_sales WHERE yearweek % 100 BETWEEN 1 AND week(make_date(yearweek // 100, 12, 28))
+)
+SELECT f.regionseg1, f.productseg2, f.yearweek, count(*) AS series, sum(f.fcst) AS level_qty,
+       sum(f.fcst_timeseries) AS forecast_qty,
+       (SELECT sum(v.qty) FROM v WHERE v.regionseg1 = f.regionseg1 AND v.productseg2 = f.productseg2
+                                   AND v.yearweek = f.yearweek - 100) AS last_year_qty
+FROM ({DEMAND_FORECAST_ROWS_SQL}) f
+WHERE f.yearweek > (SELECT max(yearweek) FROM v)
+GROUP BY f.regionseg1, f.productseg2, f.yearweek
+"""
