@@ -124,39 +124,64 @@ def split_column(key: Column, test: float = 0.3, seed: int = 2) -> Column:
     return F.when(bucket < test, F.lit("test")).otherwise(F.lit("train"))
 
 
-def pooling_statement(size: int = FEATURE_SIZE, pool: int = 4) -> str:
-    """SQL that averages ``pool`` x ``pool`` blocks of the row-major ``features`` array.
+GRID_ROWS, GRID_COLUMNS = 9, 6
 
-    Pooling 28 x 28 gray values to 7 x 7 block means keeps the digit's shape
-    and removes pixel noise, so the classifier generalises from few images.
-    The block sums are one higher-order expression; the output columns then
-    only pick array elements, which keeps the generated code small.
+
+def framing_statement(size: int = FEATURE_SIZE, rows: int = GRID_ROWS, columns: int = GRID_COLUMNS) -> str:
+    """SQL that finds the bright figure in the row-major ``features`` and samples it on a grid.
+
+    The background is a plane through the means of the image's four edges, which evens out
+    sloping light.  The figure's box holds the rows and columns with two or more pixels over half
+    of its peak.  Each grid cell is the mean of four samples, so neither place nor size of the figure
+    matters; its width by height is one more value.
     """
-    n = size // pool
-    cell = (
-        f"((b div {n}) * {pool} + (k div {pool})) * {size} + (b % {n}) * {pool} + (k % {pool})"
+    last = size - 1
+
+    def edge(index: str) -> str:
+        return f"aggregate(sequence(0, {2 * size - 1}), 0D, (a, k) -> a + features[{index}]) / {2 * size}"
+
+    edges = (
+        f"{edge(f'k div 2 * {size} + k % 2')} AS _pl, {edge(f'k div 2 * {size} + {size - 2} + k % 2')} AS _pr, "
+        f"{edge('k')} AS _pt, {edge(f'k + {size * (size - 2)}')} AS _pb"
+    )
+    ink = (
+        f"transform(features, (v, i) -> v - (_pl + _pr + _pt + _pb) / 4 - (_pr - _pl) * (i % {size} - {last / 2}) / {size - 2}"
+        f" - (_pb - _pt) * (i div {size} - {last / 2}) / {size - 2}) AS _pink"
+    )
+    peak = "greatest(array_max(_pink), 0.001D) AS _ppeak"
+
+    def lines(index: str) -> str:
+        lit = f"aggregate(sequence(0, {last}), 0, (a, k) -> a + IF(_pink[{index}] > _ppeak / 2, 1, 0))"
+        return f"filter(sequence(0, {last}), n -> {lit} > 1)"
+
+    spans = f"{lines(f'n * {size} + k')} AS _py, {lines(f'k * {size} + n')} AS _px"
+    box = (
+        f"coalesce(array_min(_py), 0) AS _py0, coalesce(array_max(_py), {last}) + 1 AS _py1, "
+        f"coalesce(array_min(_px), 0) AS _px0, coalesce(array_max(_px), {last}) + 1 AS _px1"
     )
-    pooled = (
-        f"transform(sequence(0, {n * n - 1}), b -> "
-        f"aggregate(sequence(0, {pool * pool - 1}), 0D, (acc, k) -> acc + features[{cell}]) / {pool * pool})"
+    y = f"int(_py0 + (b div {columns} + 0.25D + 0.5D * (k div 2)) * (_py1 - _py0) / {rows})"
+    x = f"int(_px0 + (b % {columns} + 0.25D + 0.5D * (k % 2)) * (_px1 - _px0) / {columns})"
+    cells = (
+        f"transform(sequence(0, {rows * columns - 1}), b -> "
+        f"aggregate(sequence(0, 3), 0D, (a, k) -> a + _pink[{y} * {size} + {x}]) / 4 / _ppeak) AS _pcells"
     )
-    picks = ", ".join(f"_pooled[{i}] AS _p{i}" for i in range(n * n))
-    return f"SELECT *, {picks} FROM (SELECT *, {pooled} AS _pooled FROM __THIS__)"
+    table = "__THIS__"
+    for step in (edges, ink, peak, spans, box, cells):
+        table = f"(SELECT *, {step} FROM {table})"
+    picks = ", ".join(f"_pcells[{i}] AS _p{i}" for i in range(rows * columns))
+    return f"SELECT *, {picks}, double(_px1 - _px0) / (_py1 - _py0) AS _p{rows * columns} FROM {table}"
 
 
-def fit_classifier(
-    train: DataFrame, max_iter: int = 100, reg: float = 1e-3, pool: int = 4
-) -> PipelineModel:
+def fit_classifier(train: DataFrame, max_iter: int = 100, reg: float = 1e-3) -> PipelineModel:
     """Softmax (multinomial logistic) regression with cross-entropy loss.
 
-    The returned scoring model holds its preprocessing (block pooling of the
-    784 gray values, then a feature vector), the classifier, and the class
-    names (label index -> class, in code-point order).
+    The returned scoring model holds its preprocessing (finding and sampling the figure in the
+    784 gray values, then a feature vector), the classifier, and the class names (label index ->
+    class, in code-point order).
     """
-    n = (FEATURE_SIZE // pool) ** 2
     prep = [
-        SQLTransformer(statement=pooling_statement(FEATURE_SIZE, pool)),
-        VectorAssembler(inputCols=[f"_p{i}" for i in range(n)], outputCol="vec"),
+        SQLTransformer(statement=framing_statement()),
+        VectorAssembler(inputCols=[f"_p{i}" for i in range(GRID_ROWS * GRID_COLUMNS + 1)], outputCol="vec"),
     ]
     indexer = StringIndexer(
         inputCol="class", outputCol="label", stringOrderType="alphabetAsc"

@@ -7,12 +7,12 @@ once; nothing is looked up one company at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlab.functions.text import listing_query, pad_code, query_param, trim_unicode
+from demandlab.functions.text import call_argument, listing_query, pad_code, query_param, trim_unicode
 from demandlab.operators import pages as pg
-from demandlab.session import write_table
+from demandlab.session import materialize, write_table
 from demandlab.sources import tables
 
 FILING_FIELDS = ["crp_cls", "crp_nm", "crp_cd", "rpt_nm", "rcp_no", "flr_nm", "rcp_dt", "rmk"]
@@ -117,8 +117,10 @@ def report_line_items(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_history(spark: SparkSession, root: str) -> DataFrame:
     """(company, label, receipt year, amount) from annual reports; written as a table."""
-    reports = annual_report_index(spark, root)
-    items = report_line_items(spark, root)
+    reports = materialize(annual_report_index(spark, root), "annual-reports")
+    # Only annual reports are parsed; parsing costs far more than the join.
+    bodies = tables.read_table(spark, root, "reports").join(reports.select("rcp_no"), "rcp_no", "left_semi")
+    items = pg.line_items(pg.html_cells(bodies, "rcp_no"), LINE_ITEM_LABELS)
     history = reports.join(items, "rcp_no").select(
         "code",
         "name",
@@ -140,6 +142,56 @@ def metric_yearly_mean(spark: SparkSession, root: str) -> DataFrame:
     return yearly_mean(metric_history(spark, root))
 
 
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.when(whole != 0, part / whole)
+
+
+def financial_ratios(means: DataFrame) -> DataFrame:
+    """Revenue, its growth on the calendar year before, margins and debt ratio per company and year."""
+
+    def amount(label: str) -> Column:
+        return F.max(F.when(F.col("label") == label, F.col("mean_amount")))
+
+    yearly = means.groupBy("code", "year").agg(
+        amount("매출액").alias("revenue"),
+        amount("영업이익").alias("_operating"),
+        amount("당기순이익").alias("_net"),
+        amount("부채총계").alias("_debt"),
+        amount("자본총계").alias("_equity"),
+    )
+    by_year = Window.partitionBy("code").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("revenue").over(by_year))
+    return yearly.withColumn("_before", before).select(
+        "code",
+        "year",
+        "revenue",
+        (_ratio(F.col("revenue"), F.col("_before")) - 1).alias("revenue_growth"),
+        _ratio(F.col("_operating"), F.col("revenue")).alias("operating_margin"),
+        _ratio(F.col("_net"), F.col("revenue")).alias("net_margin"),
+        _ratio(F.col("_debt"), F.col("_equity")).alias("debt_ratio"),
+    )
+
+
+def company_financial_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return financial_ratios(metric_yearly_mean(spark, root))
+
+
+def document_links(pages: DataFrame, viewer: str) -> DataFrame:
+    """Address of each report's body, from the download link that starts its page's tools.
+
+    ``pages`` has ``rcp_no`` and ``html``; ``viewer`` is the address of the report viewer.  The
+    document number is null when the first link is no download or its arguments aren't digits.
+    """
+    click = pg.attachment_links(pages, "rcp_no", "a.tool@onclick")
+    number = F.when(
+        call_argument(F.col("link"), "openPdfDownload", 0).rlike(r"^[0-9]+\z"),
+        call_argument(F.col("link"), "openPdfDownload", 1),
+    )
+    found = click.select("rcp_no", F.when(number.rlike(r"^[0-9]+\z"), number).alias("dcm_no"))
+    address = F.concat(F.lit(f"{viewer}?rcpNo="), "rcp_no", F.lit("&dcmNo="), "dcm_no", F.lit("&eleId=11"))
+    return pages.select("rcp_no").join(found, "rcp_no", "left").withColumn("document_url", address)
+
+
 def linear_trend(history: DataFrame) -> DataFrame:
     """Least-squares line of amount on year per company and label (two years or more)."""
     pts = history.where(F.col("amount").isNotNull()).select(

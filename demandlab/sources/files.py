@@ -6,11 +6,14 @@ rely on (no type inference, explicit encodings, flattened nested records).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.session import enable_legacy_charsets
+from demandlab.sources.tables import conform
 
 _SPARK_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 
@@ -50,6 +53,27 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bo
     )
 
 
+def import_csv(spark: SparkSession, paths: list[str], schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
+    """Typed rows of CSV exports whose headers may differ in case and column order.
+
+    Columns are found by name in each path; one that is missing stops the import with its name.
+    Text is kept as written, line breaks in quotes included.  An empty field is empty text, or
+    null in a column of another type.
+    """
+
+    def typed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.StringType):
+            return F.coalesce(F.col(field.name), F.lit("")).alias(field.name)
+        return F.nullif(F.col(field.name), F.lit("")).cast(field.dataType).alias(field.name)
+
+    reader = spark.read.options(
+        header=True, inferSchema=False, multiLine=True, escape='"', encoding=_charset(spark, encoding),
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
+    )
+    parts = [conform(reader.csv(path), schema.names).select(*map(typed, schema.fields)) for path in paths]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
     """Nested struct fields become ``parent<sep>child`` columns; arrays stay arrays."""
 

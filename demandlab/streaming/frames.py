@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.operators import images as im
-from demandlab.sources.tables import stream_location
+from demandlab.plans.images import load_model
+from demandlab.sources.tables import read_table, stream_location
 from demandlab.streaming.common import BATCH_BYTES, run_available, stream_home
 
 FRAME_SCHEMA = T.StructType(
@@ -78,17 +79,30 @@ def run_capture(
     return spark.read.parquet(f"{home}/captured")
 
 
-def frame_scoring_stream(spark: SparkSession, root: str) -> DataFrame:
-    from demandlab.plans.images import load_model
+def label_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Frames scored and scored correctly per class given by hand."""
+    known = labels.where(F.col("class").isNotNull()).select("file_id", "class")
+    right = F.count_if(F.col("predicted") == F.col("class"))
+    return (
+        scored.join(known, "file_id")
+        .groupBy("class")
+        .agg(F.count(F.lit(1)).alias("frames"), right.alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("frames"))
+    )
+
 
+def frame_scoring_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score all frames that arrived; a newly trained model starts a new table."""
     model = load_model(spark, root)
     source = stream_location(root, "image_files")
-    return run_scoring(spark, source, model, stream_home(spark, "frame_scoring", source))
+    return run_scoring(spark, source, model, stream_home(spark, f"frame_scoring/{model.uid}", source))
 
 
 def frame_capture_stream(spark: SparkSession, root: str) -> DataFrame:
-    from demandlab.plans.images import load_model
-
     model = load_model(spark, root)
     source = stream_location(root, "image_files")
-    return run_capture(spark, source, model, stream_home(spark, "frame_capture", source))
+    return run_capture(spark, source, model, stream_home(spark, f"frame_capture/{model.uid}", source))
+
+
+def frame_label_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return label_accuracy(frame_scoring_stream(spark, root), read_table(spark, root, "frame_labels"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demandlab.functions import png
 from demandlab.operators import images as im
 from demandlab.plans import images as plan
+from demandlab.streaming.frames import label_accuracy
 
 
 def make_png(pixels: np.ndarray, filt: int = 0) -> bytes:
@@ -128,10 +129,34 @@ def test_argmax_and_class_name(spark):
 
 
 def test_index_reports_skipped_files(spark, odd):
-    from demandlab.session import table_path
+    from demandlab.session import current_table
 
     index = plan.labeled_image_index(spark, odd)
-    report = spark.read.parquet(table_path(spark, "labeled_image_skips")).first()
+    report = current_table(spark, "labeled_image_skips").first()
     digits = spark.read.parquet(f"{odd}/image_files.parquet").where("path LIKE 'digits/%'").count()
     assert report.files == digits and report.readable == index.count()
     assert report.skipped == digits - index.count() and report.skipped >= 1
+
+
+def test_classifier_reads_digits_in_uneven_light(spark, sf001):
+    """Test digits, dimmed and laid over a bright slope, are still told apart."""
+    plan.digit_classifier_training(spark, sf001)
+    model = plan.load_model(spark, sf001)
+    digits = plan._split_features(spark, sf001).where("split = 'test'")
+    lit = digits.withColumn(
+        "features", F.expr("transform(features, (v, i) -> greatest(0.2D + 0.01D * (i % 28) + 0.005D * (i div 28), 0.9D * v))")
+    )
+    right = im.score(model, lit).agg(F.avg((F.col("predicted") == F.col("class")).cast("int"))).first()[0]
+    assert right >= 0.85
+
+
+def test_blank_image_gets_a_class(spark, sf001):
+    blank = spark.createDataFrame([(1, [0.0] * 784), (2, [1.0] * 784)], "file_id long, features array<double>")
+    rows = im.score(plan.load_model(spark, sf001), blank).collect()
+    assert all(r["predicted"] is not None and 0 < r["probability"] <= 1 for r in rows)
+
+
+def test_accuracy_counts_labelled_and_scored_frames(spark):
+    scored = spark.createDataFrame([(1, "7"), (2, "1"), (3, "7"), (4, "2")], "file_id long, predicted string")
+    labels = spark.createDataFrame([(1, "7"), (2, "7"), (3, None), (5, "3")], "file_id long, class string")
+    assert [tuple(r) for r in label_accuracy(scored, labels).collect()] == [("7", 2, 1, 0.5)]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandlab.functions.text import call_argument, pad_code, parse_amount, query_param
 from demandlab.operators.pages import attachment_links
@@ -70,3 +72,14 @@ def test_links_and_counts(spark):
     assert attachment_links(pages, "page_id", "a.file", 2).first().link == "/c"
     counts = row_counts(spark.range(10), F.col("id") > 6).first()
     assert (counts.rows, counts.kept) == (10, 3)
+
+
+def test_import_finds_columns_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,Size,place\r\n" a ""b"", c\nd",007,\r\n"",,x\r\n', newline="")
+    (tmp_path / "b.csv").write_text("PLACE,NAME,SIZE,OTHER\n 서울 ,A,2,z\n")
+    schema = T.StructType().add("name", "string").add("size", T.IntegerType()).add("place", "string")
+    paths = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    got = sorted(tuple(r) for r in files.import_csv(spark, paths, schema).collect())
+    assert got == [("", None, "x"), (' a "b", c\nd', 7, ""), ("A", 2, " 서울 ")]
+    with pytest.raises(ValueError, match="weight"):
+        files.import_csv(spark, paths, schema.add("weight", "double"))
