@@ -1,8 +1,7 @@
-"""Decode 8-bit PNG images into NumPy arrays (per-file helper for Spark tasks).
+"""Decode PNG images into NumPy arrays (per-file helper for Spark tasks).
 
-Supports non-interlaced 8-bit gray, gray+alpha, RGB and RGBA images, which is
-what cameras and scanners land here.  Anything else, and any truncated or
-corrupt file, decodes to ``None`` so the caller can drop it without failing.
+All colour kinds, depths and both row orders become 8-bit samples; a palette becomes RGB.
+A truncated or corrupt file decodes to ``None``, so the caller can drop it without failing.
 """
 
 from __future__ import annotations
@@ -13,48 +12,64 @@ import zlib
 import numpy as np
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
+_PALETTE = 3
+# Samples per pixel and allowed bit depths of each colour kind.
+_KINDS = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
+# Passes of an interlaced image: first column, first row, column step, row step.
+_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+
+
+def _predicted_row(kind: int, line: bytes, above: bytes, bpp: int) -> bytearray:
+    """Undo the average (3) or Paeth (4) filter, whose values build on the pixel before."""
+    row = bytearray(bpp) + bytearray(line)
+    above = bytes(bpp) + above
+    for x in range(bpp, len(row)):
+        left, up = row[x - bpp], above[x]
+        if kind == 3:
+            guess = (left + up) >> 1
+        else:
+            corner = above[x - bpp]
+            guess = min((left, up, corner), key=lambda v: abs(left + up - corner - v))
+        row[x] = (row[x] + guess) & 255
+    return row[bpp:]
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
     rows = raw.reshape(height, stride + 1)
     out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
+    above = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        ftype = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).ravel() & 0xFF
-        elif ftype in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                if ftype == 3:
-                    pred = (a + b) >> 1
-                else:
-                    c = prev[x - bpp] if x >= bpp else 0
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (line[x] + pred) & 0xFF
+        kind, line = rows[y, 0], rows[y, 1:]
+        if kind == 0:
+            out[y] = line
+        elif kind == 1:
+            out[y] = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).ravel()
+        elif kind == 2:
+            out[y] = line + above
+        elif kind in (3, 4):
+            out[y] = np.frombuffer(_predicted_row(kind, line.tobytes(), above.tobytes(), bpp), dtype=np.uint8)
         else:
             raise ValueError("bad filter")
-        out[y] = cur
-        prev = cur
+        above = out[y]
     return out
 
 
+def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
+    """Packed rows as one byte per sample; 16-bit samples keep their high byte."""
+    if depth == 16:
+        rows = rows[:, ::2]
+    elif depth < 8:
+        bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)
+        rows = np.packbits(bits, axis=2)[:, : width * channels, 0] >> (8 - depth)
+    return rows.reshape(len(rows), width, channels)
+
+
 def decode_png(data: bytes | None) -> np.ndarray | None:
     """``(height, width, channels)`` uint8 array, or None when unreadable."""
     try:
         if not data or data[:8] != _SIGNATURE:
             return None
-        pos, idat, header = 8, [], None
+        pos, idat, header, palette = 8, [], None, None
         while pos + 8 <= len(data):
             length, ctype = struct.unpack(">I4s", data[pos : pos + 8])
             chunk = data[pos + 8 : pos + 8 + length]
@@ -62,22 +77,31 @@ def decode_png(data: bytes | None) -> np.ndarray | None:
                 return None
             if ctype == b"IHDR":
                 header = struct.unpack(">IIBBBBB", chunk)
+            elif ctype == b"PLTE":
+                palette = np.frombuffer(chunk, dtype=np.uint8).reshape(-1, 3)
             elif ctype == b"IDAT":
                 idat.append(chunk)
             elif ctype == b"IEND":
                 break
             pos += 12 + length
-        if header is None or not idat:
-            return None
-        width, height, depth, color, _, _, interlace = header
-        if depth != 8 or interlace != 0 or color not in _CHANNELS:
+        width, height, depth, color, _, _, interlaced = header
+        channels, depths = _KINDS[color]
+        if depth not in depths or not width or not height:
             return None
-        ch = _CHANNELS[color]
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-        stride = width * ch
-        if raw.size != height * (stride + 1):
+        img = np.zeros((height, width, channels), dtype=np.uint8)
+        for x0, y0, dx, dy in _PASSES if interlaced else [(0, 0, 1, 1)]:
+            h, w = img[y0::dy, x0::dx].shape[:2]
+            if h and w:
+                stride = (w * channels * depth + 7) // 8
+                part, raw = np.split(raw, [h * (stride + 1)])
+                rows = _unfilter(part, h, stride, max(1, channels * depth // 8))
+                img[y0::dy, x0::dx] = _samples(rows, w, channels, depth)
+        if raw.size:
             return None
-        return _unfilter(raw, height, stride, ch).reshape(height, width, ch)
+        if color == _PALETTE:
+            return palette[img[:, :, 0]]
+        return img * (255 // (2**depth - 1)) if depth < 8 else img
     except Exception:
         return None
 

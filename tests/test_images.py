@@ -160,3 +160,39 @@ def test_accuracy_counts_labelled_and_scored_frames(spark):
     scored = spark.createDataFrame([(1, "7"), (2, "1"), (3, "7"), (4, "2")], "file_id long, predicted string")
     labels = spark.createDataFrame([(1, "7"), (2, "7"), (3, None), (5, "3")], "file_id long, class string")
     assert [tuple(r) for r in label_accuracy(scored, labels).collect()] == [("7", 2, 1, 0.5)]
+
+
+def packed_png(samples: np.ndarray, color: int, depth: int, interlaced: bool = False, palette: bytes = b"") -> bytes:
+    """Encode (h, w, channels) samples of any kind and depth, unfiltered."""
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    raw = b""
+    for x0, y0, dx, dy in passes if interlaced else [(0, 0, 1, 1)]:
+        for row in samples[y0::dy, x0::dx]:
+            bits = "".join(format(int(v), f"0{depth}b") for v in row.ravel())
+            if bits:
+                bits += "0" * (-len(bits) % 8)
+                raw += b"\0" + int(bits, 2).to_bytes(len(bits) // 8, "big")
+
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    h, w = samples.shape[:2]
+    header = struct.pack(">IIBBBBB", w, h, depth, color, 0, 0, int(interlaced))
+    colors = chunk(b"PLTE", palette) if palette else b""
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + colors + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("color,depth,channels", [(0, 1, 1), (0, 2, 1), (0, 4, 1), (0, 16, 1), (2, 8, 3), (2, 16, 3), (4, 8, 2), (6, 16, 4)])
+def test_every_depth_and_row_order_decodes(color, depth, channels, interlaced):
+    for shape in ((11, 13), (1, 1), (3, 2)):
+        samples = np.random.default_rng(5).integers(0, 2**depth, (*shape, channels))
+        want = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
+        assert np.array_equal(png.decode_png(packed_png(samples, color, depth, interlaced)), want)
+
+
+def test_palette_becomes_rgb():
+    samples = np.array([[[0], [1], [2]]])
+    image = png.decode_png(packed_png(samples, 3, 2, palette=bytes([9, 8, 7, 1, 2, 3, 255, 0, 255])))
+    assert image.tolist() == [[[9, 8, 7], [1, 2, 3], [255, 0, 255]]]
+    assert png.decode_png(packed_png(samples, 3, 2, palette=bytes(3))) is None
