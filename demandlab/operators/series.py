@@ -131,14 +131,15 @@ def dropped_series(
 
 
 def horizon_rows(
-    df: DataFrame, until_idx: Column, keys: Sequence[str] = DEMAND_KEYS
+    df: DataFrame, until_idx: Column, cutoff: Column, keys: Sequence[str] = DEMAND_KEYS
 ) -> DataFrame:
     """One row per series and week after its own last week through ``until_idx``.
 
-    ``until_idx`` is a week ordinal (see :func:`demandlab.functions.weeks.week_index`).
+    ``until_idx`` is a week ordinal (see :func:`demandlab.functions.weeks.week_index`).  Series
+    whose last week is before ``cutoff`` get no rows.
     """
     keys = list(keys)
-    last = df.groupBy(*keys).agg(F.max("yearweek").alias("_last"))
+    last = df.groupBy(*keys).agg(F.max("yearweek").alias("_last")).where(F.col("_last") >= cutoff)
     span = index_range(week_index("_last") + 1, until_idx)
     return (
         last.select(*keys, F.explode(span).alias("_w"))

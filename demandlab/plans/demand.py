@@ -96,10 +96,6 @@ def filled_sales(spark: SparkSession, root: str) -> DataFrame:
     return expand_copies(_filled_compressed(spark, root))
 
 
-def seasonality_rows(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
-    return expand_copies(_ratio_compressed(spark, root, compat))
-
-
 def _origin_idx(spark: SparkSession, root: str):
     """Week ordinal of the forecast origin as a literal.
 
@@ -170,7 +166,7 @@ def sales_global_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def active_series(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Seasonality rows of series whose last week reaches ``origin - 7`` weeks."""
-    return _active(seasonality_rows(spark, root, compat), spark, root)
+    return expand_copies(_active(_ratio_compressed(spark, root, compat), spark, root))
 
 
 def discontinued_series(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +177,8 @@ def discontinued_series(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_horizon_rows(spark: SparkSession, root: str) -> DataFrame:
     """Future weeks per active series, after its own last week through origin + 4."""
-    until = _origin_idx(spark, root) + HORIZON
-    return se.horizon_rows(active_series(spark, root), until)
+    origin = _origin_idx(spark, root)
+    return se.horizon_rows(_valid_sales(spark, root), origin + HORIZON, yearweek_of_index(origin - ACTIVE_WEEKS))
 
 
 def trailing_demand_level(spark: SparkSession, root: str) -> DataFrame:
