@@ -36,21 +36,23 @@ def telling_terms(
 ) -> list[str]:
     """Terms that go with label 1 by the log-likelihood ratio and their share of label 1, best first.
 
-    Examples that begin alike count once, so one text with many copies can't make terms telling.
+    Equal texts count once per label, so one text with many copies can't make terms telling.
     """
+    import hashlib
+
     import pyarrow as pa
 
     def distinct(batches):
         for batch in batches:
-            words = [stems(x) for x in batch.column(1).to_pylist()]
-            terms = pa.array([sorted(set(x)) for x in words], pa.list_(pa.string()))
-            opening = pa.array([" ".join(x[:6]) for x in words], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), opening, terms], ["label", "opening", "terms"])
+            texts = batch.column(1).to_pylist()
+            terms = pa.array([sorted(set(stems(x))) for x in texts], pa.list_(pa.string()))
+            digest = pa.array([hashlib.sha256((x or "").encode()).digest() for x in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), digest, terms], ["label", "digest", "terms"])
 
     seen = materialize(
         examples.select(F.col("label").cast("int"), "text")
-        .mapInArrow(distinct, "label int, opening string, terms array<string>")
-        .dropDuplicates(["label", "opening"]),
+        .mapInArrow(distinct, "label int, digest binary, terms array<string>")
+        .dropDuplicates(["label", "digest"]),
         "example-terms",
     )
     n, toxic = seen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()

@@ -231,6 +231,17 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     assert held.where((F.col("score") >= 0.3).cast("int") == F.col("toxic")).count() >= 0.95 * held.count()
 
 
+def test_toxic_terms_count_below_a_shared_header(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8)))
+    header = "Daily digest of the open forum"
+    # Made up: every text starts with one header, and "zorks" stands for an insult.
+    data = [(i, " ".join([header, *(word() for _ in range(20)), "zorks" if i % 4 == 0 else "plain"]), int(i % 4 == 0)) for i in range(200)]
+    df = spark.createDataFrame(data, "doc_id long, text string, label int")
+    scored = toxicity.score_toxicity(df, df.where("doc_id < 160").select("doc_id", "label")).where("doc_id >= 160").collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in scored)
+
+
 def test_block_max_search_is_exact():
     import numpy as np
 
