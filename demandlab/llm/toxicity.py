@@ -1,13 +1,16 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-A word counts by its first letters, at several lengths, so inflected forms meet.  Terms that go with the
-toxic label are kept; their document frequencies come from all documents.  The labelled
-examples are stored in an inverted index of blocks that knows the greatest weight of each
-term in each block.  A document visits blocks by falling upper bound and stops when no
-further block can hold a nearer example, so the neighbours are exact.
+A word counts by its first letters, at several lengths, so inflected forms meet.  Every term
+of the labelled examples is indexed, clean ones included.  Its weight grows with its rarity
+among all documents and with how clearly it goes with one of the labels.  Terms of no example
+are left out; they would lower all cosines of a document alike.
+
+Terms of few examples have lists of postings, which are summed in full.  For terms of many
+examples the index knows the greatest weight in each block of examples.  A document skips the
+blocks that can't hold one of its nearest examples by these bounds, so the neighbours are exact.
 
 The votes of the neighbours count by their cosine and are drawn towards the label's share
-among examples without any kept term, which is also the score of such documents.  The
+among the examples, which is also the score of documents without any known term.  The
 neighbours' ids are returned as evidence.
 
 Null and empty texts have no terms.  Without toxic examples every score is zero.
@@ -31,110 +34,152 @@ def stems(text: str | None) -> list[str]:
     return [w[:4] for w in words] + [w[:6] for w in words if len(w) > 4] + [w[:8] for w in words if len(w) > 6]
 
 
-def telling_terms(
-    examples: DataFrame, least_ratio: float = 18.0, least_share: float = 0.75, most_terms: int = 5_000
-) -> list[str]:
-    """Terms that go with label 1 by the log-likelihood ratio and their share of label 1, best first.
+def label_terms(examples: DataFrame):
+    """All terms of the examples, common ones first, and a factor for each that grows with its log-likelihood ratio.
 
     Equal texts count once per label, so one text with many copies can't make terms telling.
     """
-    import hashlib
-
+    import numpy as np
     import pyarrow as pa
 
     def distinct(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            terms = pa.array([sorted(set(stems(x))) for x in texts], pa.list_(pa.string()))
-            digest = pa.array([hashlib.sha256((x or "").encode()).digest() for x in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), digest, terms], ["label", "digest", "terms"])
-
-    seen = materialize(
-        examples.select(F.col("label").cast("int"), "text")
-        .mapInArrow(distinct, "label int, digest binary, terms array<string>")
-        .dropDuplicates(["label", "digest"]),
-        "example-terms",
-    )
-    n, toxic = seen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not toxic or toxic == n:
-        return []
-    share = toxic / n
-    a, k = F.col("with_label"), F.col("docs")
-    part = lambda x, expected: F.when(x > 0, x * F.log(x / expected)).otherwise(0.0)
-    ratio = 2 * (part(a, k * share) + part(k - a, k * (1 - share)))
+            terms = pa.array([sorted(set(stems(x))) for x in batch.column(1).to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), terms], ["label", "terms"])
+
+    marked = examples.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    firsts = materialize(marked.groupBy("label", "digest").agg(F.min("doc_id").alias("doc_id")), "distinct-examples")
+    n, toxic = firsts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    seen = marked.join(firsts, ["label", "digest", "doc_id"]).select("label", "text").mapInArrow(distinct, "label int, terms array<string>")
     counts = seen.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("label").alias("with_label"), F.count("*").alias("docs")
     )
-    found = counts.where((a > k * share) & (a >= k * least_share) & (ratio >= least_ratio)).orderBy(ratio.desc(), "term").limit(most_terms)
-    return [x.term for x in found.collect()]
+    found = counts.toArrow().sort_by([("docs", "descending"), ("term", "ascending")])
+    a, k = (found[x].to_numpy().astype(float) for x in ("with_label", "docs"))
+    share = toxic / max(n, 1)
+    part = lambda x, expected: x * np.log(np.where(x > 0, x, 1) / np.where(x > 0, expected, 1))
+    ratio = 2 * (part(a, k * share) + part(k - a, k * (1 - share)))
+    return found["term"].to_pylist(), 1 + np.maximum(ratio, 0)
 
 
 def vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
     """``doc_id, terms, counts`` with places in ``terms`` and how often each occurs in the whole text."""
-    from collections import Counter
+    from itertools import repeat
 
+    import numpy as np
     import pyarrow as pa
 
     place = {t: i for i, t in enumerate(terms)}
 
     def run(batches):
         for batch in batches:
-            found = [sorted(Counter(filter(None.__ne__, map(place.get, stems(x)))).items()) for x in batch.column(1).to_pylist()]
-            kind = pa.list_(pa.int32())
-            arrays = [pa.array([[x[i] for x in row] for row in found], kind) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "terms", "counts"])
+            found = []
+            for text in batch.column(1).to_pylist():
+                at = np.fromiter(map(place.get, stems(text), repeat(-1)), np.int32)
+                found.append(np.unique(at[at >= 0], return_counts=True))
+            ends = np.cumsum([0, *[len(x) for x, _ in found]]).astype(np.int32)
+            arrays = [pa.ListArray.from_arrays(ends, np.concatenate(x).astype(np.int32)) for x in zip(*found)]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "terms", "counts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, terms array<int>, counts array<int>")
 
 
+def _runs(starts, sizes):
+    """Places of runs of the given sizes, one after the other."""
+    import numpy as np
+
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class BlockMaxIndex:
-    """Unit vectors of labelled examples in blocks, with each term's greatest weight per block."""
+    """Unit vectors of labelled examples: postings of rare terms, and blocks of common ones with their greatest weights."""
 
-    def __init__(self, ids, labels, rows, idf, block: int = 64):
+    def __init__(self, ids, labels, rows, idf, block: int = 512, common: float = 1 / 16):
         import numpy as np
 
         self.idf = idf
-        weighted = [self.weigh(t, c) for t, c in rows]
-        # Examples that share their heaviest term lie together, which makes the bounds tight.
-        order = sorted(range(len(rows)), key=lambda i: (int(rows[i][0][np.argmax(weighted[i])]), ids[i]))
-        self.ids = np.array([ids[i] for i in order], np.int64)
-        self.labels = np.array([labels[i] for i in order], float)
-        self.block = block
-        blocks = -(-len(order) // block)
-        self.most = np.zeros((len(idf), blocks))
-        postings: dict[tuple[int, int], list] = {}
-        for at, i in enumerate(order):
-            for term, weight in zip(rows[i][0], weighted[i]):
-                postings.setdefault((int(term), at // block), []).append((at % block, weight))
-                self.most[term, at // block] = max(self.most[term, at // block], weight)
-        self.postings = {k: (np.array([x[0] for x in v]), np.array([x[1] for x in v])) for k, v in postings.items()}
+        sizes = np.array([len(t) for t, _ in rows], np.int64)
+        terms = np.concatenate([np.empty(0, np.int32), *[np.asarray(t, np.int32) for t, _ in rows]])
+        weights = np.concatenate([np.empty(0, np.float32), *[self.weigh(t, c).astype(np.float32) for t, c in rows]])
+        owner = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+        held = np.bincount(terms, minlength=len(idf))
+        often = held > common * len(rows)
+        self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
+        shared = often[terms]
+        self.common = np.zeros((len(rows), int(often.sum())), np.float32)
+        self.common[owner[shared], self.column[terms[shared]]] = weights[shared]
+        # Examples that share their heaviest common term lie together, which makes the bounds tight.
+        heaviest = self.common.argmax(1) if often.any() else np.zeros(len(rows))
+        order = np.lexsort((np.asarray(ids, np.int64), heaviest))
+        self.common = self.common[order]
+        self.ids = np.asarray(ids, np.int64)[order]
+        self.labels = np.asarray(labels, float)[order]
+        self.edges = np.arange(0, len(rows), block)
+        self.most = np.maximum.reduceat(self.common, self.edges) if len(rows) else self.common
+        place = np.empty(len(rows), np.int32)
+        place[order] = np.arange(len(rows))
+        by_term = np.flatnonzero(~shared)[np.argsort(terms[~shared], kind="stable")]
+        self.owners, self.posted = place[owner[by_term]], weights[by_term]
+        self.lengths = np.where(often, 0, held)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def __getstate__(self):
+        import numpy as np
+
+        at = np.flatnonzero(self.common).astype(np.uint32 if self.common.size < 1 << 32 else np.uint64)
+        return self.__dict__ | {"common": (self.common.shape, at, self.common.ravel()[at])}
+
+    def __setstate__(self, state):
+        import numpy as np
+
+        shape, at, weights = state["common"]
+        self.__dict__.update(state, common=np.zeros(shape, np.float32))
+        self.common.ravel()[at] = weights
 
     def weigh(self, terms, counts):
         import numpy as np
 
-        weights = (1 + np.log(np.asarray(counts, float))) * self.idf[np.asarray(terms)]
+        weights = (1 + np.log(np.asarray(counts, float))) * self.idf[np.asarray(terms, int)]
         return weights / np.sqrt((weights**2).sum())
 
     def nearest(self, terms, counts, k: int):
         """Exact cosines and places of the ``k`` nearest examples, nearest first; ties by place."""
+        return self.nearest_of_all([(terms, counts)], k)[0]
+
+    def nearest_of_all(self, rows, k: int) -> list[tuple]:
+        """``nearest`` for several documents at once."""
         import numpy as np
 
-        weights = self.weigh(terms, counts)
-        bound = weights @ self.most[np.asarray(terms)]
-        best = np.empty(0)
-        place = np.empty(0, int)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < best[-1] - 1e-12:
-                break
-            cosines = np.zeros(self.block)
-            for term, weight in zip(terms, weights):
-                if (found := self.postings.get((int(term), int(b)))) is not None:
-                    cosines[found[0]] += weight * found[1]
-            hit = np.flatnonzero(cosines)
-            best, place = np.r_[best, cosines[hit]], np.r_[place, hit + b * self.block]
+        count = len(self.ids)
+        k = min(k, count)
+        if not k:
+            return [(np.empty(0), np.empty(0, int))] * len(rows)
+        cosines = np.empty((len(rows), count), np.float32)
+        common = np.zeros((len(rows), self.common.shape[1]), np.float32)
+        for i, (terms, counts) in enumerate(rows):
+            terms = np.asarray(terms, int)
+            weights = self.weigh(terms, counts)
+            lengths = self.lengths[terms]
+            at = _runs(self.begins[terms], lengths)
+            cosines[i] = np.bincount(self.owners[at], self.posted[at] * np.repeat(weights, lengths), count)
+            often = self.column[terms] >= 0
+            common[i, self.column[terms[often]]] = weights[often]
+        # Common terms only add, so the k-th best without them is a lower bound of the k-th best.
+        least = np.partition(cosines, count - k, axis=1)[:, count - k]
+        bound = np.maximum.reduceat(cosines, self.edges, axis=1) + common @ self.most.T
+        for b, start in enumerate(self.edges):
+            block = slice(start, self.edges[b + 1] if b + 1 < len(self.edges) else count)
+            open_ = np.flatnonzero(bound[:, b] >= least - 1e-5)
+            cosines[open_, block] += common[open_] @ self.common[block].T
+        least = np.partition(cosines, count - k, axis=1)[:, count - k]
+        out = []
+        for own, low in zip(cosines, least):
+            place = np.flatnonzero((own >= low - 1e-6) & (own > 0))
+            best = np.round(own[place].astype(float), 6)
             keep = np.lexsort((place, -best))[:k]
-            best, place = best[keep], place[keep]
-        return best, place
+            out.append((best[keep], place[keep]))
+        return out
 
 
 def score_toxicity(
@@ -147,6 +192,7 @@ def score_toxicity(
     """
     import numpy as np
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = materialize(
@@ -157,29 +203,29 @@ def score_toxicity(
     )
     share = examples / max(labels.count(), 1)
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
-    terms = telling_terms(docs.join(chosen, "doc_id").select("label", "text"))
+    terms, factor = label_terms(docs.join(chosen, "doc_id").select("doc_id", "label", "text"))
     vecs = materialize(vectors(docs, terms), "term-vectors")
     total = vecs.count()
     frequency = np.zeros(len(terms))
-    for term, n in vecs.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[term] = n
-    idf = np.log((1 + total) / (1 + frequency)) + 1
-    rows = vecs.join(chosen, "doc_id").where(F.size("terms") > 0).orderBy("doc_id").collect()
-    bare = vecs.join(chosen, "doc_id").where(F.size("terms") == 0).agg(F.avg("label")).first()[0] or 0.0
-    index = BlockMaxIndex([r.doc_id for r in rows], [r.label for r in rows], [(r.terms, r.counts) for r in rows], idf)
+    counted = vecs.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    frequency[counted["term"].to_numpy()] = counted["count"].to_numpy()
+    idf = (np.log((1 + total) / (1 + frequency)) + 1) * factor
+    found = vecs.join(chosen, "doc_id").select("doc_id", "label", "terms", "counts").toArrow().combine_chunks()
+    base = float(np.mean(found["label"].to_numpy())) if len(found) else 0.0
+    found = found.filter(pc.greater(pc.list_value_length(found["terms"]), 0)).sort_by("doc_id")
+    rows = [(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(found["terms"], found["counts"])]
+    index = BlockMaxIndex(found["doc_id"].to_numpy(), found["label"].to_numpy(), rows, idf)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches):
         near = shared.value
-        for batch in batches:
+        for batch in (whole.slice(i, 256) for whole in batches for i in range(0, whole.num_rows, 256)):
+            rows = [(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(batch.column(1), batch.column(2))]
+            found = iter(near.nearest_of_all([x for x in rows if len(x[0])], neighbours))
             scores, evidence = [], []
-            for terms, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                if not terms:
-                    scores.append(bare)
-                    evidence.append([])
-                    continue
-                cosine, place = near.nearest(terms, counts, neighbours)
-                scores.append(float((cosine @ near.labels[place] + prior_votes * bare) / (cosine.sum() + prior_votes)))
+            for terms, _ in rows:
+                cosine, place = next(found) if len(terms) else (np.empty(0), np.empty(0, int))
+                scores.append(float((cosine @ near.labels[place] + prior_votes * base) / (cosine.sum() + prior_votes)))
                 evidence.append(near.ids[place].tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],

@@ -242,6 +242,16 @@ def test_toxic_terms_count_below_a_shared_header(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in scored)
 
 
+def test_clean_examples_are_neighbours_too(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, 8)))
+    # Made up: "zorks" stands for an insult.
+    data = [(i, " ".join([*(word() for _ in range(20)), *["zorks"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(100)]
+    df = spark.createDataFrame([*data, (100, data[7][1] + " again", None)], "doc_id long, text string, label int")
+    found = toxicity.score_toxicity(df, df.where("label IS NOT NULL").select("doc_id", "label")).where("doc_id = 100").first()
+    assert found.evidence[0] == 7
+
+
 def test_block_max_search_is_exact():
     import numpy as np
 
