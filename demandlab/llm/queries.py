@@ -7,10 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import contamination, phrase_automata, pieces, quality, sharding, simhash, suffix_columns, toxicity
+from demandlab.llm import (
+    alignment,
+    contamination,
+    mixture,
+    phrase_automata,
+    pieces,
+    quality,
+    search,
+    sharding,
+    simhash,
+    suffix_columns,
+    toxicity,
+)
 from demandlab.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_SPEC = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +105,23 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = phrase_automata.without_repeats(_documents(spark, root))
     words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def item_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.ranked_search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """A training mix of one and a half times the corpus, its sources weighed 3, 1 and 2 in turn."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixture.mix_sources(docs).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer in ``TOKENIZER_DIR`` match in every document."""
+    read = lambda name: pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    aligned = alignment.align_tokens(_documents(spark, root), read(BYTE_SPEC), read(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
