@@ -152,6 +152,27 @@ class PageIndex(HTMLParser):
         return out
 
 
+def parse_path(path: str) -> list[tuple[str, int | None]]:
+    """``table/tr[3]/td`` -> steps of tag and 1-based position, or None for all."""
+    steps = []
+    for step in path.split("/"):
+        tag, _, position = step.partition("[")
+        steps.append((tag.strip().lower(), int(position.rstrip("] ")) if position else None))
+    return steps
+
+
+def follow_path(page: PageIndex, start_id: str, path: str) -> list[int]:
+    """Elements reached from every element with this id, step by step to children of a tag, in page order."""
+    here = {i for i, el in enumerate(page.elements) if el.attrs.get("id") == start_id}
+    for tag, position in parse_path(path):
+        reached: set[int] = set()
+        for i in here:
+            same = [c for c in page.elements[i].children if page.elements[c].tag == tag]
+            reached.update(same if position is None else same[position - 1 : position])
+        here = reached
+    return sorted(here)
+
+
 def parse_selector(selector: str) -> tuple[str | None, str | None, str | None]:
     """``tag.class`` or ``tag.class@attr`` -> (tag, class, attribute or None for text)."""
     attr = None

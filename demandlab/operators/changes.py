@@ -10,7 +10,7 @@ lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.operators.numbering import number_rows
@@ -156,3 +156,38 @@ def touched_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("changes")
     )
     return table.select("idx", "text").join(counts, "idx", "inner")
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What differs between two snapshots ``idx, text``: rows added, removed or edited, with both texts.
+
+    Texts are compared as stored; null equals null and differs from an empty text.
+    """
+    before = old.select("idx", F.struct("text").alias("_old"))
+    after = new.select("idx", F.struct("text").alias("_new"))
+    kind = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("edited")
+    both = before.join(after, "idx", "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return both.select("idx", kind.alias("change"), F.col("_old.text").alias("old_text"), F.col("_new.text").alias("new_text"))
+
+
+def apply_snapshot_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new snapshot from the old one and ``snapshot_changes`` between them."""
+    kept = old.select("idx", "text").join(changes.select("idx"), "idx", "left_anti")
+    return kept.unionByName(changes.where(F.col("change") != "removed").select("idx", F.col("new_text").alias("text")))
+
+
+def revisions(saves: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """One row per sitting: saves of a memo that follow each other within ``pause``, with the last text.
+
+    Saves are ordered by time, then id; rows equal in all columns count once.
+    """
+    sitting = F.session_window("saved_at", pause)
+    last = F.struct("saved_at", "save_id")
+    found = saves.dropDuplicates().groupBy("idx", sitting).agg(
+        F.min("saved_at").alias("started_at"),
+        F.max("saved_at").alias("ended_at"),
+        F.count("*").alias("saves"),
+        F.max_by("text", last).alias("text"),
+    )
+    number = F.row_number().over(Window.partitionBy("idx").orderBy("started_at"))
+    return found.select("idx", number.alias("revision_no"), "started_at", "ended_at", "saves", "text")

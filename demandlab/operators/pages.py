@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandlab.functions.html import PageIndex, select_values, table_cells
+from demandlab.functions.html import PageIndex, clean_text, follow_path, select_values, table_cells
 from demandlab.functions.html import board_lists as board_lists_of
 
 
@@ -52,6 +52,28 @@ def html_cells(pages: DataFrame, id_col: str, html_col: str = "html") -> DataFra
     return src.mapInPandas(cells, _cells_schema(id_col, id_type))
 
 
+def path_elements(pages: DataFrame, id_col: str, start_id: str, paths: dict[str, str], html_col: str = "html") -> DataFrame:
+    """Elements reached by named child paths from the element with id ``start_id``, with text and link.
+
+    A path such as ``table/tr[3]/td`` goes to children only; ``[n]`` keeps the n-th child of that
+    tag.  ``position`` is the 0-based order of the element among those of its path on the page.
+    """
+    src = pages.select(id_col, html_col)
+    schema = T.StructType([src.schema[id_col]]).add("path", "string").add("position", "integer").add("text", "string").add("href", "string")
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key, html in zip(batch[id_col], batch[html_col]):
+                page = PageIndex(html)
+                for name, path in paths.items():
+                    for at, i in enumerate(follow_path(page, start_id, path)):
+                        out.append((key, name, at, clean_text(page.text(i)), page.elements[i].attrs.get("href")))
+            yield pd.DataFrame(out, columns=schema.names)
+
+    return src.mapInPandas(pick, schema)
+
+
 def select_elements(
     pages: DataFrame, id_col: str, selectors: Sequence[str], html_col: str = "html"
 ) -> DataFrame:

@@ -12,6 +12,13 @@ from demandlab.sources import tables
 
 SEARCH_KEYWORD = "후기"  # "review": the keyword the forum search was run with
 SELECTORS = ["a.article", "a.article@href", "td.p-nick", "td.td_date", "div.ad"]
+#: Links of a board page by their place under the element with this id.
+LIST_ID = "main-area"
+LIST_PATHS = {
+    "posts": "table/tbody/tr/td/div/a",
+    "third_row": "table[1]/tbody[1]/tr[3]/td[1]/div[1]/a[1]",
+    "other_links": "table/tbody/tr/td/a",
+}
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +62,11 @@ def board_selected_elements(spark: SparkSession, root: str) -> DataFrame:
     return pg.select_elements(_pages(spark, root), "page_id", SELECTORS)
 
 
+def board_path_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Text and link of the elements that stand at given places of each page's list."""
+    return pg.path_elements(_pages(spark, root), "page_id", LIST_ID, LIST_PATHS)
+
+
 def _latest_posts(spark: SparkSession, root: str) -> DataFrame:
     pages = pg.latest_fetch(_pages(spark, root))
     posts = pg.board_posts(pages).where(~F.col("notice"))

@@ -45,6 +45,16 @@ def memo_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def memo_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Memos that the batch of changes added, removed or edited, by comparing both snapshots."""
+    return ch.snapshot_changes(tables.read_table(spark, root, "posts"), memo_apply_changes(spark, root))
+
+
+def memo_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Version history of every memo: one revision per sitting at the editor."""
+    return ch.revisions(tables.read_table(spark, root, "memo_saves"))
+
+
 def memo_change_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each change took effect, and the id each new memo received."""
     return ch.change_receipts(*_inputs(spark, root))
@@ -81,3 +91,17 @@ SELECT p.idx, p.text, c.changes
 FROM posts p JOIN (SELECT idx, count(*) AS changes FROM post_changes
                    WHERE idx IS NOT NULL GROUP BY idx) c USING (idx)
 """
+
+MEMO_REVISIONS_SQL = """
+WITH saves AS (
+  SELECT DISTINCT * FROM memo_saves
+), marked AS (
+  SELECT *, CASE WHEN saved_at <= lag(saved_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM saves WINDOW w AS (PARTITION BY idx ORDER BY saved_at, save_id)
+), numbered AS (
+  SELECT *, CAST(sum(starts) OVER (PARTITION BY idx ORDER BY saved_at, save_id) AS INTEGER) AS revision_no FROM marked
+)
+SELECT idx, revision_no, min(saved_at) AS started_at, max(saved_at) AS ended_at, count(*) AS saves,
+       list(text ORDER BY saved_at DESC, save_id DESC)[1] AS text
+FROM numbered GROUP BY idx, revision_no
+"""

@@ -9,10 +9,13 @@ visible to every node of a cluster.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OUTPUT_DIR_CONF = "demandlab.output.dir"
 
@@ -85,16 +88,18 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    published = spark.sql("SELECT current_timestamp() AS published").selectExpr("published", f"'{version}' AS version")
+    result = spark.read.schema(df.schema).parquet(path)  # a partitioned table without rows has no file to tell its columns
+    published = spark.range(1).select(F.current_timestamp().alias("published"), F.lit(version).alias("version"), F.lit(df.schema.json()).alias("columns"))
     published.write.mode("append").parquet(f"{table_path(spark, name)}/published")
-    return spark.read.parquet(path)
+    return result.select(*df.columns)
 
 
 def current_table(spark: SparkSession, name: str) -> DataFrame:
     """The latest complete version of the result table ``name``."""
     path = table_path(spark, name)
     latest = spark.read.parquet(f"{path}/published").orderBy("published", ascending=False).first()
-    return spark.read.parquet(f"{path}/versions/{latest['version']}")
+    columns = T.StructType.fromJson(json.loads(latest["columns"]))
+    return spark.read.schema(columns).parquet(f"{path}/versions/{latest['version']}").select(*columns.names)
 
 
 def new_run_path(spark: SparkSession, name: str) -> str:
@@ -118,4 +123,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/demandlab-stages/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

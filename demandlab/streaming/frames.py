@@ -91,6 +91,32 @@ def label_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def run_label_matches(spark: SparkSession, frames: str, labels: str, model: PipelineModel, home: str) -> DataFrame:
+    """Join scored frames with the classes people give them, whichever arrives first.
+
+    Both sides are kept until the other arrives; the state of a frame is its score, not its image.
+    """
+    scored = score_frames(frame_stream(spark, frames), model).select("file_id", "captured_at", "predicted", "probability")
+    given = spark.readStream.schema("file_id long, class string").parquet(labels).where(F.col("class").isNotNull())
+    matched = scored.join(given, "file_id").withColumn("correct", F.col("predicted") == F.col("class"))
+    query = (
+        matched.writeStream.format("parquet")
+        .option("path", f"{home}/matched")
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return spark.read.schema(matched.schema).parquet(f"{home}/matched")
+
+
+def frame_label_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored frame with the class given by hand, to collect errors for the next training."""
+    model = load_model(spark, root)
+    frames, labels = (stream_location(root, x) for x in ("image_files", "frame_labels"))
+    return run_label_matches(spark, frames, labels, model, stream_home(spark, f"frame_matches/{model.uid}", frames))
+
+
 def frame_scoring_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score all frames that arrived; a newly trained model starts a new table."""
     model = load_model(spark, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -10,6 +11,7 @@ import duckdb
 TABLES = [
     "actual_sales", "promotions", "weekly_sales", "data_catalog", "payloads", "companies",
     "filing_responses", "reports", "board_pages", "image_files", "posts", "post_changes",
+    "memo_saves",
 ]
 
 
@@ -21,7 +23,8 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
-    return list(rel.columns), rel.fetchall()
+    plain = lambda v: v.replace(tzinfo=None) if isinstance(v, datetime.datetime) else v  # both sides are in UTC
+    return list(rel.columns), [tuple(map(plain, row)) for row in rel.fetchall()]
 
 
 def _key(v):
