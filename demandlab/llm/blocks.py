@@ -55,7 +55,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).alias("text"),
-        F.struct(F.lit(True).alias("present"), *[F.col(x) for x in keep]).alias("rest"),
+        F.struct(*[F.col(x) for x in keep]).alias("rest") if keep else F.struct(F.lit(True).alias("present")).alias("rest"),
     )
     schema = T.StructType().add("block", "string").add("ids", T.ArrayType(T.LongType())).add("sizes", T.ArrayType(T.LongType()))
     schema = schema.add("data", "binary").add("rest", T.ArrayType(cut.schema["rest"].dataType))
@@ -88,6 +88,20 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return materialize(cut.mapInArrow(pack, schema), "document-blocks")
 
 
+def text_slices(batch, column: str, size: int = BLOCK_BYTES, rows: int = 256):
+    """A record batch in slices of at most ``rows`` rows that end once their texts hold ``size`` bytes."""
+    import numpy as np
+    import pyarrow.compute as pc
+
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    start = 0
+    while start < batch.num_rows:
+        filled = np.cumsum(lengths[start : start + rows])
+        count = min(int(np.searchsorted(filled, size)) + 1, len(filled))
+        yield batch.slice(start, count)
+        start += count
+
+
 def shard_count(blocks: DataFrame) -> int:
     """Shards for a corpus: two for every shuffle partition, and more as blocks become many."""
     return max(2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // 16)

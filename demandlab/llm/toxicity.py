@@ -13,7 +13,12 @@ The votes of the neighbours count by their cosine and are drawn towards the labe
 among the examples, which is also the score of documents without any known term.  The
 neighbours' ids are returned as evidence.
 
-Null and empty texts have no terms.  Without toxic examples every score is zero.
+The examples are a sample of the labelled documents, bounded by the bytes of their texts, so
+index and terms take the same memory whatever the size of the corpus.
+
+Null and empty texts have no terms.  Repeated rows are scored one by one; of several labels of
+an id the greatest counts.  Rows without an id get a score but are no examples.  Without toxic
+examples every score is zero, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlab.llm.blocks import text_slices
 from demandlab.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -48,9 +54,9 @@ def label_terms(examples: DataFrame):
             yield pa.RecordBatch.from_arrays([batch.column(0), terms], ["label", "terms"])
 
     marked = examples.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
-    firsts = materialize(marked.groupBy("label", "digest").agg(F.min("doc_id").alias("doc_id")), "distinct-examples")
+    firsts = materialize(marked.groupBy("label", "digest").agg(F.min("text").alias("text")), "distinct-examples")
     n, toxic = firsts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    seen = marked.join(firsts, ["label", "digest", "doc_id"]).select("label", "text").mapInArrow(distinct, "label int, terms array<string>")
+    seen = firsts.select("label", "text").mapInArrow(distinct, "label int, terms array<string>")
     counts = seen.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("label").alias("with_label"), F.count("*").alias("docs")
     )
@@ -59,32 +65,50 @@ def label_terms(examples: DataFrame):
     share = toxic / max(n, 1)
     part = lambda x, expected: x * np.log(np.where(x > 0, x, 1) / np.where(x > 0, expected, 1))
     ratio = 2 * (part(a, k * share) + part(k - a, k * (1 - share)))
-    return found["term"].to_pylist(), 1 + np.maximum(ratio, 0)
+    return found["term"].combine_chunks(), 1 + np.maximum(ratio, 0)
 
 
-def vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``doc_id, terms, counts`` with places in ``terms`` and how often each occurs in the whole text."""
+def vectors(docs: DataFrame, terms) -> DataFrame:
+    """``doc_id, terms, counts`` with places in ``terms`` (an Arrow array) and how often each occurs in the whole text."""
     from itertools import repeat
 
     import numpy as np
     import pyarrow as pa
 
-    place = {t: i for i, t in enumerate(terms)}
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches):
-        for batch in batches:
+        place = {t: i for i, t in enumerate(shared.value.to_pylist())}
+        for part in (part for batch in batches for part in text_slices(batch, "text")):
             found = []
-            for text in batch.column(1).to_pylist():
+            for text in part.column(1).to_pylist():
                 at = np.fromiter(map(place.get, stems(text), repeat(-1)), np.int32)
                 found.append(np.unique(at[at >= 0], return_counts=True))
             ends = np.cumsum([0, *[len(x) for x, _ in found]]).astype(np.int32)
             arrays = [pa.ListArray.from_arrays(ends, np.concatenate(x).astype(np.int32)) for x in zip(*found)]
-            if found:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([part.column(0), *arrays], ["doc_id", "terms", "counts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, terms array<int>, counts array<int>")
 
 
+def document_frequencies(vecs: DataFrame, terms: int):
+    """Number of documents that hold each term; a task adds up its own before they are sent."""
+    import numpy as np
+    import pyarrow as pa
+
+    def count(batches):
+        held = np.zeros(terms, np.int64)
+        for batch in batches:
+            held += np.bincount(batch.column(0).flatten().to_numpy(), minlength=terms)
+        term = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(held[term])], ["term", "docs"])
+
+    found = vecs.select("terms").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    docs = np.zeros(terms)
+    docs[found["term"].to_numpy()] = found["docs"].to_numpy()
+    return docs
+
+
 def _runs(starts, sizes):
     """Places of runs of the given sizes, one after the other."""
     import numpy as np
@@ -182,39 +206,39 @@ class BlockMaxIndex:
         return out
 
 
+def choose_examples(docs: DataFrame, labelled: DataFrame, example_bytes: int) -> DataFrame:
+    """``doc_id, label`` of labelled documents with about ``example_bytes`` of text, chosen by a hash of their ids."""
+    labels = labelled.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    labels = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("label").cast("int").alias("label"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 100  # so that empty texts are bounded too
+    known = materialize(docs.select("doc_id", size.alias("size")).join(labels, "doc_id"), "labelled-sizes")
+    total = known.agg(F.sum("size")).first()[0] or 1
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    return known.where(place < F.lit(int(example_bytes / total * (1 << 20)))).select("doc_id", "label").distinct()
+
+
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, neighbours: int = 15, examples: int = 20_000, prior_votes: float = 0.5
+    docs: DataFrame, labelled: DataFrame, neighbours: int = 15, example_bytes: int = 12 << 20, prior_votes: float = 0.5
 ) -> DataFrame:
     """``doc_id, score, evidence`` for all documents from the labelled ones (doc_id, label 0 or 1).
 
-    At most about ``examples`` labelled documents are kept, chosen by a hash of their id;
-    the index and its broadcast are bounded by that number.
+    The index is made of labelled documents with about ``example_bytes`` of text.
     """
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    labels = materialize(
-        labelled.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max("label").cast("int").alias("label")),
-        "labels",
-    )
-    share = examples / max(labels.count(), 1)
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
+    chosen = F.broadcast(materialize(choose_examples(docs, labelled, example_bytes), "examples"))  # bounded by example_bytes
     terms, factor = label_terms(docs.join(chosen, "doc_id").select("doc_id", "label", "text"))
     vecs = materialize(vectors(docs, terms), "term-vectors")
-    total = vecs.count()
-    frequency = np.zeros(len(terms))
-    counted = vecs.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequency[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    idf = (np.log((1 + total) / (1 + frequency)) + 1) * factor
+    idf = (np.log((1 + vecs.count()) / (1 + document_frequencies(vecs, len(terms)))) + 1) * factor
     found = vecs.join(chosen, "doc_id").select("doc_id", "label", "terms", "counts").toArrow().combine_chunks()
     base = float(np.mean(found["label"].to_numpy())) if len(found) else 0.0
     found = found.filter(pc.greater(pc.list_value_length(found["terms"]), 0)).sort_by("doc_id")
     rows = [(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(found["terms"], found["counts"])]
     index = BlockMaxIndex(found["doc_id"].to_numpy(), found["label"].to_numpy(), rows, idf)
+    del found, rows, terms
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches):
