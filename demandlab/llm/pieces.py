@@ -23,9 +23,13 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from demandlab.llm.blocks import text_slices
+
 SPACE = "▁"
 #: Units kept per Python worker; when full, they make way for new ones unless used again.
-KEPT_UNITS = 250_000
+KEPT_UNITS = 100_000
+#: Tested pairs of tokens kept per Python worker.
+KEPT_PAIRS = 500_000
 
 
 class Fits(dict):
@@ -37,6 +41,8 @@ class Fits(dict):
     def __missing__(self, pair: int) -> bool:
         left, right = pair >> 20, pair & 0xFFFFF
         a, b = self.codec.pieces.get(left, ""), self.codec.pieces[right]
+        if len(self) >= KEPT_PAIRS:
+            self.clear()
         fit = self[pair] = not a or self.codec.merged(a + b) == [a, b]
         return fit
 
@@ -177,9 +183,9 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col:
 
     def encode(batches):
         codec = encoder(model)
-        for batch in batches:
-            ids = [codec.encode(x or "") for x in batch.column(text_col).to_pylist()]
-            yield batch.append_column(ids_col, pa.array(ids, pa.list_(pa.int32())))
+        for part in (part for batch in batches for part in text_slices(batch, text_col)):
+            ids = [codec.encode(x or "") for x in part.column(text_col).to_pylist()]
+            yield part.append_column(ids_col, pa.array(ids, pa.list_(pa.int32())))
 
     kept = docs.drop(ids_col)
     return kept.mapInArrow(encode, kept.select("*").schema.add(ids_col, T.ArrayType(T.IntegerType())))
@@ -207,19 +213,17 @@ def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
     def digest(batches):
         codec = encoder(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                rows = []
-                for text in part.column(1).to_pylist():
-                    ids = codec.encode(text or "")
-                    back = codec.decode(ids)
-                    rows.append((len(ids), hashlib.sha256(codec.written(ids).encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest()))
-                n, a, b = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n, pa.int64()), pa.array(a), pa.array(b)],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-                )
+        for part in (part for batch in batches for part in text_slices(batch, text_col)):
+            rows = []
+            for text in part.column(1).to_pylist():
+                ids = codec.encode(text or "")
+                back = codec.decode(ids)
+                rows.append((len(ids), hashlib.sha256(codec.written(ids).encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest()))
+            n, a, b = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(n, pa.int64()), pa.array(a), pa.array(b)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
 
     return docs.select(id_col, text_col).mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

@@ -6,7 +6,9 @@ adds up; covariances shrink towards their diagonal.  The Cholesky factors are ca
 the model, and a score compares the two Mahalanobis log densities and the label shares.
 
 Rows without a label are not learned from.  Null texts count as empty; they get the score
-of an empty text.  With only one label present every score is that label's share.
+of an empty text.  Repeated rows are scored, and learned from, one by one.  With only one label
+present every score is that label's share, without any label one half.  An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandlab.llm.blocks import text_slices
+
 STATISTICS = [
     "log words", "log word length", "log line length", "upper case", "digits", "non-ASCII", "exclamation marks",
     "bars", "sentence marks", "other marks", "distinct words", "commonest word", "distinct lines", "long words",
@@ -69,9 +73,9 @@ def statistics(docs: DataFrame, text_col: str = "text", out_col: str = "stats")
     rest = [x for x in kept.columns if x != text_col]
 
     def run(batches):
-        for batch in batches:
-            stats = [text_statistics(x) for x in batch.column(text_col).to_pylist()]
-            yield batch.select(rest).append_column(out_col, pa.array(stats, pa.list_(pa.float64())))
+        for part in (part for batch in batches for part in text_slices(batch, text_col)):
+            stats = [text_statistics(x) for x in part.column(text_col).to_pylist()]
+            yield part.select(rest).append_column(out_col, pa.array(stats, pa.list_(pa.float64())))
 
     return kept.mapInArrow(run, kept.select(rest).schema.add(out_col, T.ArrayType(T.DoubleType())))
 
@@ -89,7 +93,7 @@ class Discriminant:
         import numpy as np
 
         if min(self.shares) == 0:
-            return np.full(len(rows), float(self.shares[1]))
+            return np.full(len(rows), float(self.shares[1]) if sum(self.shares) else 0.5)
         logs = []
         for mean, factor, share in zip(self.means, self.factors, self.shares):
             away = np.linalg.solve(factor, (rows - mean).T)
@@ -150,16 +154,14 @@ def score(described: DataFrame, model: Discriminant, stats_col: str = "stats", o
     return described.mapInArrow(run, described.select(rest).schema.add(out_col, "double"))
 
 
-
-
 def keep_good(docs: DataFrame, model: Discriminant, least: float = 0.3, text_col: str = "text") -> DataFrame:
     """The documents that score at least ``least``, with all their columns."""
     import numpy as np
     import pyarrow as pa
 
     def run(batches):
-        for batch in batches:
-            rows = np.array([text_statistics(x) for x in batch.column(text_col).to_pylist()], float)
-            yield batch.filter(pa.array(model.scores(rows.reshape(-1, len(STATISTICS))) >= least))
+        for part in (part for batch in batches for part in text_slices(batch, text_col)):
+            rows = np.array([text_statistics(x) for x in part.column(text_col).to_pylist()], float)
+            yield part.filter(pa.array(model.scores(rows.reshape(-1, len(STATISTICS))) >= least))
 
     return docs.mapInArrow(run, docs.schema)
