@@ -64,7 +64,8 @@ def decode_images(
                 if crop:
                     x0, y0, x1, y1 = png.crop_box(w, h, CROP_SIZE)
                     part = img[max(y0, 0) : y1, max(x0, 0) : x1]
-                    crop_bytes = part[:, :, :3].tobytes() if c >= 3 else part[:, :, 0].tobytes()
+                    color = part[:, :, :3] if c >= 3 else part[:, :, [0, 0, 0]]  # gray is a color with equal channels
+                    crop_bytes = color.tobytes()
                     if with_features:
                         feats = png.features(part, size)
                 elif with_features:
