@@ -1,6 +1,6 @@
 """Document fingerprints that survive edits.
 
-A text is cut where its own characters say so, into pieces of about 64 characters.  Every
+A text is cut where its own characters say so, into pieces of about 24 characters.  Every
 piece takes the same random walk: at each step it writes its current character and moves
 on or stays, as a random function of the step and the character tells.  Pieces at a small
 edit distance soon walk in step again, so edit distance becomes Hamming distance of what
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 64
-PIECE = 64
-#: Steps of the walk sampled for each band.
-BANDS = [(0, 2, 5, 9, 14), (20, 26, 33, 41), (50, 60, 71, 83), (96, 110, 125, 140)]
-LONGEST = 192
+PIECE = 24
+#: Steps of the walk sampled for each band; a walk still under way after them writes every further step.
+BANDS = [(0, 2, 5, 9, 14), (20, 26, 33, 41), (50, 60, 71, 83), (96, 104, 112, 120)]
+LONGEST = 48
 
 
 def _numbers(count: int, seed: int):
@@ -63,9 +63,10 @@ def text_sketches(texts: list[str]) -> list[str]:
     starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     stop = np.r_[starts[1:], n]
     at = starts.copy()
-    steps = max(max(x) for x in BANDS) + 1
+    steps = 20 * LONGEST
     turns = _numbers(steps, 2)
     places = _numbers(steps, 3)
+    sampled = max(max(x) for x in BANDS)
     band_of = {s: i for i, x in enumerate(BANDS) for s in x}
     hashes = np.zeros((len(BANDS), len(at)), np.uint64)
     written = np.zeros((len(BANDS), len(at)), bool)
@@ -73,7 +74,7 @@ def text_sketches(texts: list[str]) -> list[str]:
     here, last = at, stop
     for step in range(steps):
         char = chars[here] + np.uint64(1)
-        if (band := band_of.get(step)) is not None:
+        if (band := band_of.get(step, len(BANDS) - 1 if step > sampled else None)) is not None:
             hashes[band, live] += _mixed(char * places[step])
             written[band, live] = True
         here = here + ((char * turns[step]) >> np.uint64(63)).astype(np.int64)
@@ -144,7 +145,7 @@ def likeness(a: str, b: str):
     return F.when(F.size(used) == 0, 1.0).otherwise(F.greatest(F.lit(0.0), (share - 1 / 256) / (1 - 1 / 256)))
 
 
-def near_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5, rows: int = 8) -> DataFrame:
+def near_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5, rows: int = 3) -> DataFrame:
     """Links ``a, b, likeness`` of texts at least ``least`` alike, named by the smallest id with their fingerprint.
 
     ``rows`` slots form a band.  Every fingerprint is compared in full with the first of each
