@@ -31,13 +31,15 @@ from demandlab.llm import blocks as B
 from demandlab.llm.pieces import SPACE
 from demandlab.session import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 19
 #: Bytes of a text whose tokens form one fragment.
 RANGE_BYTES = 1 << 16
 FAN_IN = 16
 #: How byte-level BPE splits a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ID_BITS = 20
+#: The two ids in a key.
+PAIR = (1 << 2 * ID_BITS) - 1
 
 
 def _byte_letters() -> dict[str, int]:
@@ -61,8 +63,8 @@ class TokenPair:
         ranks = {bytes(map(letters.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in added}
         merged = ["".join(x.split(" ") if isinstance(x, str) else x) for x in spec["model"]["merges"]]
         order = [spec["model"]["vocab"][x] for x in merged]
-        if order != sorted(order):
-            raise ValueError("the ids of the byte-level vocabulary don't follow its merges")
+        if order != sorted(order) or not all(bytes([x]) in ranks for x in range(256)):
+            raise ValueError("the byte-level vocabulary lacks bytes, or its ids don't follow its merges")
         self.bytes_a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.pieces_b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.a = [b""] * (max(ranks.values()) + 1)
@@ -80,15 +82,18 @@ class TokenPair:
         self.cut = None if inside else re.compile(r"(?<=\S) (?=\S)")
 
     def encode(self, text: str) -> tuple | None:
-        """Ids and byte ends of both sides, or None if one of them can't give the text back."""
+        """Ids and byte ends of both sides, or None if the pieces can't give the text back; single bytes always can.
+
+        The model keeps every character but the one that it writes for a space.
+        """
         import numpy as np
 
-        whole = (" " + text).encode()
-        a, b = self.bytes_a.encode_ordinary(" " + text), self.pieces_b.encode(text)
-        if b"".join(map(self.a.__getitem__, a)) != whole or b"".join(map(self.b.__getitem__, b)) != whole:
+        if SPACE in text:
             return None
-        a, b = np.array(a, np.int32), np.array(b, np.int32)
-        return a, np.cumsum(self.lengths_a[a]), b, np.cumsum(self.lengths_b[b])
+        a = np.array(self.bytes_a.encode_ordinary(" " + text), np.int32)
+        b = np.array(self.pieces_b.encode(text), np.int32)
+        a_ends, b_ends = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        return (a, a_ends, b, b_ends) if a_ends[-1] == b_ends[-1] else None
 
 
 @functools.lru_cache(maxsize=2)
@@ -114,23 +119,27 @@ def fragment(a, a_ends, b, b_ends) -> Fragment:
     """Fragment of the tokens that end in one byte range."""
     import numpy as np
 
-    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    return Fragment(True, a, b, np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1)
+    if not len(a) or not len(b):
+        return Fragment(True, a, b, np.empty(0, np.int64), np.empty(0, np.int64))
+    first, last = min(a_ends[0], b_ends[0]), max(a_ends[-1], b_ends[-1])
+    ends = np.zeros(last - first + 1, np.int8)
+    ends[a_ends - first] = 1
+    ends[b_ends - first] += 1
+    return Fragment(True, a, b, np.flatnonzero(ends[a_ends - first] == 2) + 1, np.flatnonzero(ends[b_ends - first] == 2) + 1)
 
 
 def joined(parts: list[Fragment]) -> Fragment:
     """Join neighbouring fragments; open ends that meet become one group or stay open together."""
     import numpy as np
 
-    before_a = np.cumsum([0, *[len(x.a) for x in parts]])
-    before_b = np.cumsum([0, *[len(x.b) for x in parts]])
-    return Fragment(
-        all(x.sound for x in parts),
-        np.concatenate([x.a for x in parts]),
-        np.concatenate([x.b for x in parts]),
-        np.concatenate([x.a_cuts + n for x, n in zip(parts, before_a)]),
-        np.concatenate([x.b_cuts + n for x, n in zip(parts, before_b)]),
-    )
+    sound, a, b, a_cuts, b_cuts = zip(*parts)
+    counts = [len(x) for x in a_cuts]
+
+    def moved(cuts, tokens):
+        before = np.cumsum([0, *map(len, tokens[:-1])])
+        return np.concatenate(cuts) + np.repeat(before, counts)
+
+    return Fragment(all(sound), np.concatenate(a), np.concatenate(b), moved(a_cuts, a), moved(b_cuts, b))
 
 
 def unsound() -> Fragment:
@@ -149,6 +158,9 @@ def range_fragments(pair: TokenPair, text: str, start: int, size: int):
         yield start, unsound()
         return
     a, a_ends, b, b_ends = tokens
+    if start % size + a_ends[-1] <= size:
+        yield start, fragment(*tokens)
+        return
     edges = np.unique(np.r_[0, np.arange(size - start % size, a_ends[-1], size), a_ends[-1]])
     a_at, b_at = np.searchsorted(a_ends, edges, side="right"), np.searchsorted(b_ends, edges, side="right")
     for i, edge in enumerate(edges[:-1]):
@@ -163,14 +175,15 @@ def _packed_blocks(fragments):
 
     def block(ids, parts):
         kept = [x if x.sound else unsound() for x in parts]
-        groups_a = [np.diff(x.a_cuts, prepend=0) for x in kept]
-        groups_b = [np.diff(x.b_cuts, prepend=0) for x in kept]
-        data = B.packed(
-            np.array([len(x) for x in groups_a], np.int64),
-            *(np.concatenate(x).astype(np.int32) for x in (groups_a, groups_b, [x.a for x in kept], [x.b for x in kept])),
-        )
-        columns = [pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(pa.int64())), pa.array([data], pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["block", "ids", "data"])
+        groups = np.array([len(x.a_cuts) for x in kept], np.int64)
+        whole = joined(kept)  # a whole text ends with a cut, so no group holds tokens of two
+        sizes = (np.diff(x, prepend=0) for x in (whole.a_cuts, whole.b_cuts))
+        narrow = (x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in (*sizes, whole.a, whole.b))
+        aligned = Block(groups, *narrow)
+        held = np.concatenate([linked_pairs(x)[0] & PAIR for x in block_parts(aligned)])
+        lists = [pa.array([x], pa.list_(pa.int64())) for x in (ids, *np.unique(held, return_counts=True))]
+        columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([B.packed(*aligned)], pa.binary()), *lists]
+        return pa.RecordBatch.from_arrays(columns, ["block", "data", "ids", "pairs", "docs"])
 
     ids, parts, tokens = [], [], 0
     for id_, part in fragments:
@@ -185,16 +198,20 @@ def _packed_blocks(fragments):
 
 
 def aligned_blocks(docs: DataFrame, byte_spec: bytes, piece_model: bytes, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Blocks ``block, ids, data`` of the aligned documents ``doc_id, text``; read them with ``read_block``."""
+    """Blocks of the aligned documents ``doc_id, text``: ``block, data, ids, pairs, docs``.
+
+    ``data`` is read by ``read_block``.  ``pairs`` are the pairs of linked ids (side a shifted over
+    side b) and ``docs`` the number of the block's documents that hold each.
+    """
     import pyarrow as pa
 
     def short(batches):
         pair = token_pair(byte_spec, piece_model)
 
         def parts():
-            for batch in batches:
-                for id_, text in zip(*(x.to_pylist() for x in batch.columns)):
-                    yield id_, joined([x for _, x in range_fragments(pair, text, 0, 1 << 62)]) if text else unsound()
+            for part in (part for batch in batches for part in B.text_slices(batch, "text")):
+                for id_, text in zip(*(x.to_pylist() for x in part.columns)):
+                    yield id_, next(range_fragments(pair, text, 0, 1 << 62))[1] if text else unsound()
 
         yield from _packed_blocks(parts())
 
@@ -230,7 +247,7 @@ def aligned_blocks(docs: DataFrame, byte_spec: bytes, piece_model: bytes, range_
         )
 
     size = F.octet_length(F.coalesce("text", F.lit("")))
-    block = "block string, ids array<long>, data binary"
+    block = "block long, data binary, ids array<long>, pairs array<long>, docs array<long>"
     parts = docs.where(size > range_bytes).mapInArrow(cut, "doc_id long, of string, start long, text string")
     parts = materialize(parts.repartition("of", "start"), "long-text-parts")
     fragments = "doc_id long, of string, start long, data binary"
@@ -258,6 +275,19 @@ def read_block(data: bytes) -> Block:
     return Block(*B.unpacked(data, 5))
 
 
+def block_parts(block: Block, tokens: int = 1 << 17):
+    """The block in runs of whole documents with about this many tokens, to bound the memory of work on it."""
+    import numpy as np
+
+    groups = np.r_[0, np.cumsum(block.groups)]
+    a, b = (np.r_[0, np.cumsum(x, dtype=np.int64)] for x in (block.a_sizes, block.b_sizes))
+    run = a[groups[1:]] // tokens
+    edges = np.r_[0, np.flatnonzero(np.diff(run)) + 1, len(run)]
+    for first, last in zip(edges, edges[1:]):
+        g, h = groups[first], groups[last]
+        yield Block(block.groups[first:last], block.a_sizes[g:h], block.b_sizes[g:h], block.a[a[g] : a[h]], block.b[b[g] : b[h]])
+
+
 def linked_pairs(block: Block):
     """Sorted keys (document in the block, id on side a, id on side b) and the links of each."""
     import numpy as np
@@ -286,25 +316,17 @@ def linked_pairs(block: Block):
     return keys, counts
 
 
-def pair_counts(blocks: DataFrame) -> DataFrame:
-    """``block, pair, docs``: pairs of linked ids (a shifted over b) and the block's documents that hold them."""
-    import numpy as np
-    import pyarrow as pa
-
-    def count(row):
-        keys, _ = linked_pairs(read_block(row["data"]))
-        pair, docs = np.unique(keys & ((1 << 2 * ID_BITS) - 1), return_counts=True)
-        columns = [pa.array([row["block"]] * len(pair), pa.string()), pa.array(pair), pa.array(docs)]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "pair", "docs"])
-
-    return materialize(B.each_block(blocks, count, "block string, pair long, docs long"), "linked-pairs")
+@functools.lru_cache(maxsize=1)
+def _signed_numbers(count: int) -> list[str]:
+    """Decimal numbers below ``count`` behind a comma, then behind a semicolon, then behind a bar."""
+    return [sign + str(i) for sign in ",;|" for i in range(count)]
 
 
 def written_groups(block: Block) -> list[str]:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3`` with decimal ids."""
     import numpy as np
 
-    a_ends, b_ends = np.cumsum(block.a_sizes, dtype=np.int64), np.cumsum(block.b_sizes, dtype=np.int64)
+    a_ends, b_ends = (np.cumsum(x, dtype=np.int64) for x in (block.a_sizes, block.b_sizes))
     a_starts, b_starts = a_ends - block.a_sizes, b_ends - block.b_sizes
     signs = np.empty(len(block.a) + len(block.b), np.int64)
     codes = np.empty_like(signs)
@@ -312,8 +334,8 @@ def written_groups(block: Block) -> list[str]:
     at_b = np.arange(len(block.b)) + np.repeat(a_ends, block.b_sizes)
     codes[at_a], codes[at_b], signs[:] = block.a, block.b, 0
     signs[a_starts + b_starts], signs[a_ends + b_starts] = 1, 2
-    most = int(codes.max(initial=0)) + 1
-    table = [sign + str(i) for sign in ",;|" for i in range(most)]
+    most = 1 << int(codes.max(initial=1)).bit_length()
+    table = _signed_numbers(most)
     codes += signs * most
     ends = np.r_[0, a_ends + b_ends][np.cumsum(block.groups)]
     starts = np.r_[0, ends[:-1]]
@@ -339,39 +361,32 @@ def align_tokens(
 
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     blocks = aligned_blocks(named, byte_spec, piece_model, range_bytes)
-    pairs = pair_counts(blocks)
+    held = F.explode(F.arrays_zip("pairs", "docs")).alias("held")
+    pairs = blocks.select(F.col("block").alias("of"), held).select("of", F.col("held.pairs").alias("pair"), "held.docs")
     best = F.max("total").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))  # a row per id of side b at most
     known = pairs.groupBy("pair").agg(F.sum("docs").alias("total")).withColumn("best", F.col("total") == best)
-    told = pairs.select("block", "pair").join(materialize(known, "pair-totals"), "pair")
+    told = pairs.select("of", "pair").join(materialize(known, "pair-totals"), "pair")
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def finish(left, right):
         row = left.to_pylist()[0]
-        block = read_block(row["data"])
         right = right.sort_by("pair")
         pair, total, top = (right[x].to_numpy().astype(np.int64) for x in ("pair", "total", "best"))
-        keys, links = linked_pairs(block)
-        at = np.searchsorted(pair, keys & ((1 << 2 * ID_BITS) - 1))
-        owner = np.repeat(np.arange(len(block.groups)), block.groups)
-        count = len(block.groups)
-
-        def summed(where, values):
-            sums = np.zeros(count, np.int64)
-            np.add.at(sums, where, values)
-            return pa.array(sums)
-
-        of = keys >> 2 * ID_BITS
-        columns = [
-            pa.array(row["ids"], pa.int64()),
-            summed(owner, block.a_sizes),
-            summed(owner, block.b_sizes),
-            pa.array(block.groups),
-            summed(of, links),
-            summed(of, links * top[at]),
-            summed(of, links * total[at]),
-            pa.array(written_groups(block), pa.string()),
-        ]
+        counts, groups = [], []
+        for part in block_parts(read_block(row["data"])):
+            keys, links = linked_pairs(part)
+            at = np.searchsorted(pair, keys & PAIR)
+            owner = np.repeat(np.arange(len(part.groups)), part.groups)
+            sums = np.zeros((len(names), len(part.groups)), np.int64)
+            np.add.at(sums[0], owner, part.a_sizes)
+            np.add.at(sums[1], owner, part.b_sizes)
+            sums[2] = part.groups
+            for into, values in zip(sums[3:], (links, links * top[at], links * total[at])):
+                np.add.at(into, keys >> 2 * ID_BITS, values)
+            counts.append(sums)
+            groups += written_groups(part)
+        columns = [pa.array(row["ids"], pa.int64()), *map(pa.array, np.concatenate(counts, axis=1)), pa.array(groups, pa.string())]
         return pa.Table.from_arrays(columns, ["doc_id", *names, "groups"])
 
     schema = "doc_id long, " + ", ".join(f"{x} long" for x in names) + ", groups string"
-    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(finish, schema)
+    return blocks.select("block", "data", "ids").groupBy("block").cogroup(told.groupBy("of")).applyInArrow(finish, schema)
