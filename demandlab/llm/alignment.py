@@ -182,7 +182,7 @@ def _packed_blocks(fragments):
         aligned = Block(groups, *narrow)
         held = np.concatenate([linked_pairs(x)[0] & PAIR for x in block_parts(aligned)])
         lists = [pa.array([x], pa.list_(pa.int64())) for x in (ids, *np.unique(held, return_counts=True))]
-        columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([B.packed(*aligned)], pa.binary()), *lists]
+        columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([B.packed(*aligned, level=6)], pa.binary()), *lists]
         return pa.RecordBatch.from_arrays(columns, ["block", "data", "ids", "pairs", "docs"])
 
     ids, parts, tokens = [], [], 0

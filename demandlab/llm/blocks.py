@@ -21,8 +21,8 @@ from demandlab.session import materialize
 BLOCK_BYTES = 1 << 20
 
 
-def packed(*arrays) -> bytes:
-    """Compress arrays into one message."""
+def packed(*arrays, level: int = 1) -> bytes:
+    """Compress arrays into one message; a higher level takes longer and less space."""
     import io
 
     import numpy as np
@@ -31,7 +31,7 @@ def packed(*arrays) -> bytes:
     out = io.BytesIO()
     for x in arrays:
         np.save(out, x, allow_pickle=False)
-    return zstandard.ZstdCompressor(level=1).compress(out.getvalue())
+    return zstandard.ZstdCompressor(level=level).compress(out.getvalue())
 
 
 def unpacked(message: bytes, count: int) -> list:
