@@ -20,7 +20,8 @@ SLOTS = 64
 PIECE = 24
 #: Steps of the walk sampled for each band; a walk still under way after them writes every further step.
 BANDS = [(0, 2, 5, 9, 14), (20, 26, 33, 41), (50, 60, 71, 83), (96, 104, 112, 120)]
-LONGEST = 48
+#: A prime, so that the pieces of a text that repeats itself start at different places of what it repeats.
+LONGEST = 47
 
 
 def _numbers(count: int, seed: int):
