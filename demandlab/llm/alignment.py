@@ -31,7 +31,7 @@ from demandlab.llm import blocks as B
 from demandlab.llm.pieces import SPACE
 from demandlab.session import materialize
 
-BLOCK_BYTES = 3 << 19
+BLOCK_BYTES = 1 << 20
 #: Bytes of a text whose tokens form one fragment.
 RANGE_BYTES = 1 << 16
 FAN_IN = 16
@@ -214,6 +214,7 @@ def aligned_blocks(docs: DataFrame, byte_spec: bytes, piece_model: bytes, range_
                     yield id_, next(range_fragments(pair, text, 0, 1 << 62))[1] if text else unsound()
 
         yield from _packed_blocks(parts())
+        pa.default_memory_pool().release_unused()
 
     def cut(batches):
         pair = token_pair(byte_spec, piece_model)
@@ -369,6 +370,8 @@ def align_tokens(
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def finish(left, right):
+        token_pair.cache_clear()  # workers that encoded texts are used again, but need no tokenizer here
+        pa.default_memory_pool().release_unused()
         row = left.to_pylist()[0]
         right = right.sort_by("pair")
         pair, total, top = (right[x].to_numpy().astype(np.int64) for x in ("pair", "total", "best"))
@@ -384,8 +387,8 @@ def align_tokens(
             for into, values in zip(sums[3:], (links, links * top[at], links * total[at])):
                 np.add.at(into, keys >> 2 * ID_BITS, values)
             counts.append(sums)
-            groups += written_groups(part)
-        columns = [pa.array(row["ids"], pa.int64()), *map(pa.array, np.concatenate(counts, axis=1)), pa.array(groups, pa.string())]
+            groups.append(pa.array(written_groups(part), pa.string()))
+        columns = [pa.array(row["ids"], pa.int64()), *map(pa.array, np.concatenate(counts, axis=1)), pa.chunked_array(groups, pa.string())]
         return pa.Table.from_arrays(columns, ["doc_id", *names, "groups"])
 
     schema = "doc_id long, " + ", ".join(f"{x} long" for x in names) + ", groups string"

@@ -55,7 +55,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).alias("text"),
-        F.struct(*[F.col(x) for x in keep]).alias("rest") if keep else F.struct(F.lit(True).alias("present")).alias("rest"),
+        F.struct(*[docs[f"`{x}`"] for x in keep] or [F.lit(True)]).alias("rest"),
     )
     schema = T.StructType().add("block", "string").add("ids", T.ArrayType(T.LongType())).add("sizes", T.ArrayType(T.LongType()))
     schema = schema.add("data", "binary").add("rest", T.ArrayType(cut.schema["rest"].dataType))

@@ -11,12 +11,18 @@ backslashes are doubled, so no text can forge a mark and reading back restores i
 
 A conversation is written as ordered segments, one per turn; joined in order they are
 the formatted conversation.  Its length is therefore not bound by the memory of a task.
-Null roles and texts count as empty.  Payloads of an unknown layout give no turns and
-are counted by ``layout_report``.
+Further fields beside those of a layout, such as an id or a name, are ignored: a payload whose
+hash is unknown takes the first mapping, in the order of the list, whose fields it has.
+
+Null roles and texts count as empty.  Payloads without a mapping give no turns, among them null
+payloads and empty lists of turns; ``unmapped_records`` returns them and ``layout_report`` counts
+them.  Repeated records give repeated turns, an empty table gives none, and other columns are
+ignored.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +37,14 @@ CONTROL = [("<", "|"), ("<", "s>"), ("<", "/s>"), ("[", "INST]"), ("[", "/INST]"
 class Layout:
     """Field paths of a record layout and the SQL that maps it to an array of turns.
 
-    ``paths`` is the schema text of the payload without value types.
+    ``paths`` is the schema text of the payload without value types, ``needs`` the fields that
+    a payload with further fields must have.
     """
 
     name: str
     paths: str
     turns: str
+    needs: tuple[str, ...]
 
 
 def _get(path: str) -> str:
@@ -56,14 +64,36 @@ def _listed(field: str, role: str, text: str) -> str:
 
 
 LAYOUTS = [
-    Layout("turn", "OBJECT<role,text>", f"array(struct({_get('role')} AS role, {_get('text')} AS text))"),
-    Layout("message", "OBJECT<content,role>", f"array(struct({_get('role')} AS role, {_get('content')} AS text))"),
-    Layout("prompt", "OBJECT<completion,prompt>", _pair(("user", _get("prompt")), ("assistant", _get("completion")))),
-    Layout("question", "OBJECT<answer,question>", _pair(("user", _get("question")), ("assistant", _get("answer")))),
     Layout(
-        "instruction",
-        "OBJECT<instruction,output>",
-        _pair(("user", _get("instruction")), ("assistant", _get("output"))),
+        "messages",
+        "OBJECT<messages:ARRAY<OBJECT<content,role>>>",
+        _listed("messages", "role", "content"),
+        ("messages[0].role", "messages[0].content"),
+    ),
+    Layout(
+        "conversations",
+        "OBJECT<conversations:ARRAY<OBJECT<from,value>>>",
+        _listed("conversations", "from", "value"),
+        ("conversations[0].from", "conversations[0].value"),
+    ),
+    Layout("turn", "OBJECT<role,text>", f"array(struct({_get('role')} AS role, {_get('text')} AS text))", ("role", "text")),
+    Layout(
+        "message",
+        "OBJECT<content,role>",
+        f"array(struct({_get('role')} AS role, {_get('content')} AS text))",
+        ("role", "content"),
+    ),
+    Layout(
+        "prompt",
+        "OBJECT<completion,prompt>",
+        _pair(("user", _get("prompt")), ("assistant", _get("completion"))),
+        ("prompt", "completion"),
+    ),
+    Layout(
+        "question",
+        "OBJECT<answer,question>",
+        _pair(("user", _get("question")), ("assistant", _get("answer"))),
+        ("question", "answer"),
     ),
     Layout(
         "instruction with input",
@@ -72,9 +102,14 @@ LAYOUTS = [
             ("user", f"concat_ws('\\n\\n', {_get('instruction')}, nullif({_get('input')}, ''))"),
             ("assistant", _get("output")),
         ),
+        ("instruction", "input", "output"),
+    ),
+    Layout(
+        "instruction",
+        "OBJECT<instruction,output>",
+        _pair(("user", _get("instruction")), ("assistant", _get("output"))),
+        ("instruction", "output"),
     ),
-    Layout("messages", "OBJECT<messages:ARRAY<OBJECT<content,role>>>", _listed("messages", "role", "content")),
-    Layout("conversations", "OBJECT<conversations:ARRAY<OBJECT<from,value>>>", _listed("conversations", "from", "value")),
 ]
 #: Other names of the three usual roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -89,18 +124,27 @@ def _paths(payload: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(payload), r":? ?\b(?!OBJECT|ARRAY)[A-Z]+(\(\d+,\d+\))?(?=[,>])|(?<=[,:]) ", "")
 
 
+def _mapping(payload: Column, layouts: list[Layout]) -> Column:
+    """Place in ``layouts`` of the payload's mapping, or null."""
+    place = F.lit(None).cast("int")
+    for i, x in reversed(list(enumerate(layouts))):
+        has = [F.try_variant_get(payload, f"$.{field}", "variant").isNotNull() for field in x.needs]
+        place = F.when(functools.reduce(Column.__and__, has), i).otherwise(place)
+    known = F.create_map(*[part for i, x in enumerate(layouts) for part in (F.xxhash64(F.lit(x.paths)), F.lit(i))])
+    return F.coalesce(known[layout_fingerprint(payload)], place)
+
+
 def canonical_turns(records: DataFrame, id_col: str, order_col: str, layouts: list[Layout] = LAYOUTS) -> DataFrame:
     """Turns ``conv, seq, part, role, text`` of records with a VARIANT column ``payload``.
 
     ``seq`` is the record's place in its conversation, ``part`` the turn's in its record.
     """
-    mark = layout_fingerprint(F.col("payload"))
     known = records.select(
-        F.col(id_col).alias("conv"), F.col(order_col).alias("seq"), "payload", mark.alias("layout")
+        F.col(id_col).alias("conv"), F.col(order_col).alias("seq"), "payload", _mapping(F.col("payload"), layouts).alias("layout")
     )
     turns = None
-    for x in layouts:
-        hit = F.col("layout") == F.xxhash64(F.lit(x.paths))
+    for i, x in enumerate(layouts):
+        hit = F.col("layout") == i
         turns = F.when(hit, F.expr(x.turns)) if turns is None else turns.when(hit, F.expr(x.turns))
     return known.select("conv", "seq", F.posexplode(turns).alias("part", "turn")).select(
         "conv",
@@ -119,12 +163,13 @@ def usual_roles(turns: DataFrame) -> DataFrame:
 
 def layout_report(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> DataFrame:
     """Records per layout: its field paths, its mapping's name (null: none) and the count."""
-    names = F.create_map(*[F.lit(v) for x in layouts for v in (x.paths, x.name)])
-    return (
-        records.groupBy(_paths(F.col("payload")).alias("paths"))
-        .count()
-        .select("paths", names[F.col("paths")].alias("layout"), F.col("count").alias("records"))
-    )
+    name = F.get(F.array(*[F.lit(x.name) for x in layouts]), _mapping(F.col("payload"), layouts))
+    return records.groupBy(_paths(F.col("payload")).alias("paths"), name.alias("layout")).agg(F.count("*").alias("records"))
+
+
+def unmapped_records(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> DataFrame:
+    """The records that no mapping fits, with all their columns."""
+    return records.where(_mapping(F.col("payload"), layouts).isNull())
 
 
 def escape(text: Column) -> Column:
@@ -176,18 +221,16 @@ def conversation_digests(read: DataFrame) -> DataFrame:
     """Counts and digests per conversation, streamed in turn order without gathering its turns."""
     import hashlib
 
-    import pandas as pd
+    import pyarrow as pa
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
     def digest(batches):
         now = None  # the conversation being read: id, turns, digests and character counts
         for batch in batches:
             done = []
-            for conv, role, text, loss, chars in zip(
-                batch["conv"].tolist(), batch["role"], batch["text"], batch["loss_text"], batch["segment_chars"]
-            ):
-                conv = None if conv != conv else conv
+            for conv, role, text, loss, chars in zip(*(x.to_pylist() for x in batch.columns)):
                 if now is None or conv != now[0]:
                     if now:
                         done.append(now)
@@ -204,12 +247,13 @@ def conversation_digests(read: DataFrame) -> DataFrame:
 
     def table(rows):
         rows = [(a, n, h.hexdigest(), c, g.hexdigest(), f) for a, n, h, c, g, f in rows]
-        return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
 
     return (
         read.repartition("conv")
         .sortWithinPartitions("conv", "seq", "part", "role", "text")
-        .mapInPandas(
+        .select(F.col("conv").cast("long"), "role", "text", "loss_text", "segment_chars")
+        .mapInArrow(
             digest,
             "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
         )

@@ -198,6 +198,53 @@ def test_chat_layouts_and_forged_marks(spark):
     assert {r.layout for r in chat.layout_report(df).collect()} >= {None, "messages", "turn"}
 
 
+def test_chat_ignores_further_fields_and_returns_unmapped_records(spark):
+    # Made up: known layouts with more fields, and records that no layout fits.
+    records = [
+        (1, '{"id": 7, "messages": [{"role": "user", "content": "q", "name": "x"}, {"role": "assistant", "content": "a"}]}'),
+        (2, '{"role": "user", "text": "t", "at": {"day": 1}}'),
+        (3, '{"instruction": "do", "input": "this", "output": null, "source": "s"}'),
+        (4, '{"messages": []}'),
+        (5, '{"role": "user"}'),
+        (6, None),
+    ]
+    df = spark.createDataFrame(records, "id long, json string").select("id", F.lit(0).alias("turn"), F.parse_json("json").alias("payload"))
+    got = [(r.conv, r.role, r.text) for r in chat.canonical_turns(df, "id", "turn").orderBy("conv", "seq", "part").collect()]
+    assert got == [
+        (1, "user", "q"), (1, "assistant", "a"), (2, "user", "t"), (3, "user", "do\n\nthis"), (3, "assistant", ""),
+    ]
+    assert sorted(r.id for r in chat.unmapped_records(df).collect()) == [4, 5, 6]
+    assert sum(r.records for r in chat.layout_report(df).collect() if r.layout is None) == 3
+
+
+def test_chat_digests_keep_large_and_null_ids(spark):
+    big = 1152921504606846977
+    turns = spark.createDataFrame([(big, 0, 0, "user", "é"), (None, 0, 0, "user", "b"), (None, 1, 0, "user", "c")],
+                                  "conv long, seq int, part int, role string, text string").coalesce(1)
+    digests = lambda x: chat.conversation_digests(chat.read_segments(chat.format_turns(x)))
+    assert {(r.conv_id, r.n_turns) for r in digests(turns).collect()} == {(big, 1), (None, 2)}
+    assert digests(turns.limit(0)).count() == 0
+
+
+def test_columns_named_like_internal_ones(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text, 5), (2, text, None)], "doc_id long, text string, present int")
+    cut = phrase_automata.without_repeats(docs, keep=("present",))
+    assert {(r.doc_id, r.n_removed, r.rest.present) for r in cut.collect()} == {(1, 0, 5), (2, 30, None)}
+    assert phrase_automata.without_repeats(docs).count() == 2
+
+
+def test_filters_keep_clean_documents_whole(spark):
+    passage = " ".join(f"term{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, f"so {passage} it is", "x"), (2, "other words", "y"), (None, None, "z")], "doc_id long, text string, items string")
+    benchmark = spark.createDataFrame([("b", passage)], "item_id string, text string")
+    left = contamination.without_contaminated(docs, benchmark)
+    assert left.columns == docs.columns
+    assert {tuple(r) for r in left.collect()} == {(2, "other words", "y"), (None, None, "z")}
+    unlabelled = quality.statistics(docs.select("doc_id", "text").limit(0)).withColumn("label", F.lit(1))
+    assert quality.keep_good(docs, quality.fit(unlabelled)).count() == 3
+
+
 def test_edited_texts_stay_alike(rows):
     long = [x for _, x, *_ in rows if x and len(x) > 200]
     for a, b in zip(long, long[1:]):
