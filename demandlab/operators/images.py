@@ -212,6 +212,22 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("probability", F.array_max(vector_to_array("probability")))
 
 
+def label_suspects(images: DataFrame, folds: int = 5, seed: int = 5) -> DataFrame:
+    """Images whose class differs from what a model says that did not learn from them.
+
+    ``images`` has ``file_id, class, features``; other columns stay.  A hash of the id deals the
+    images to ``folds`` parts, and each part is scored by a model fitted on the others.  Without a
+    second part to learn from, no image is a suspect.
+    """
+    part = F.pmod(F.xxhash64("file_id", F.lit(seed)), F.lit(folds))
+    filled = [row[0] for row in images.select(part).distinct().collect()]
+    suspects = images.limit(0).withColumns({"predicted": F.lit(""), "probability": F.lit(0.0)})
+    for k in sorted(filled) if len(filled) > 1 else []:
+        scored = score(fit_classifier(images.where(part != k)), images.where(part == k))
+        suspects = suspects.unionByName(scored.where(F.col("predicted") != F.col("class")).select(suspects.columns))
+    return suspects
+
+
 def training_report(model: PipelineModel, data: DataFrame, eps: float = 1e-15) -> DataFrame:
     """One row: train and test row counts, test accuracy and test log-loss.
 

@@ -199,31 +199,31 @@ def writer_activity(posts: DataFrame) -> DataFrame:
     )
 
 
-def line_items(cells: DataFrame, labels: Sequence[str], id_col: str = "rcp_no", body: int = 1) -> DataFrame:
-    """Amount next to each label in the ``body``-th tbody (0-based) of every page.
+def line_items(
+    cells: DataFrame, labels: Sequence[str], id_col: str = "rcp_no", body: int = 1, amount_cols: dict[str, int] | None = None
+) -> DataFrame:
+    """Amounts next to each label in the ``body``-th tbody (0-based) of every page.
 
     Takes the first row (by row number) whose first cell equals the label and
-    parses the second cell: commas and spaces removed, digits only, else null.
+    parses the cell of each column in ``amount_cols`` (by default the second cell, as
+    ``amount``): commas and spaces removed, digits only, else null.
     """
+    amount_cols = amount_cols or {"amount": 1}
+    texts = {name: f"{name}_text" for name in amount_cols}
     rows = (
-        cells.where((F.col("tbody_no") == body) & F.col("col_no").isin(0, 1))
+        cells.where((F.col("tbody_no") == body) & F.col("col_no").isin(0, *amount_cols.values()))
         .groupBy(id_col, "row_no")
         .agg(
             F.max(F.when(F.col("col_no") == 0, F.col("text"))).alias("label"),
-            F.max(F.when(F.col("col_no") == 1, F.col("text"))).alias("amount_text"),
+            *[F.max(F.when(F.col("col_no") == at, F.col("text"))).alias(texts[name]) for name, at in amount_cols.items()],
         )
         .where(F.col("label").isin(*labels))
     )
-    first = rows.groupBy(id_col, "label").agg(
-        F.min_by("amount_text", "row_no").alias("amount_text")
-    )
-    digits = F.regexp_replace(F.col("amount_text"), "[, ]", "")
-    return first.select(
-        id_col,
-        "label",
-        "amount_text",
-        F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long")).alias("amount"),
-    )
+    first = rows.groupBy(id_col, "label").agg(*[F.min_by(x, "row_no").alias(x) for x in texts.values()])
+    for name, text in texts.items():
+        digits = F.regexp_replace(F.col(text), "[, ]", "")
+        first = first.withColumn(name, F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long")))
+    return first
 
 
 def header_table(cells: DataFrame, id_col: str, columns: dict[str, str], table_no: int = 0) -> DataFrame:

@@ -132,6 +132,38 @@ def metric_history(spark: SparkSession, root: str) -> DataFrame:
     return write_table(history, spark, "metric_history")
 
 
+def restatements(reports: DataFrame, items: DataFrame) -> DataFrame:
+    """Amounts beside the figure that the company's report of the next year gives for the same year.
+
+    ``reports`` has ``code`` and ``rcp_no``; ``items`` has each report's ``current`` and ``prior``
+    amount per label.  The latest report of a company and year counts.  Every report tells the
+    amount of its own year and of the year before, so one grouping pairs them without a join.
+    """
+    year = F.substring("rcp_no", 1, 4).try_cast("int")
+    latest = reports.groupBy("code", year.alias("year")).agg(F.max("rcp_no").alias("rcp_no"))
+    sides = latest.join(items, "rcp_no").withColumn("back", F.explode(F.array(F.lit(0), F.lit(1))))
+
+    def of(back: int, name: str) -> Column:
+        return F.max(F.when(F.col("back") == back, F.col(name)))
+
+    paired = sides.groupBy("code", "label", (F.col("year") - F.col("back")).alias("year")).agg(
+        of(0, "rcp_no").alias("rcp_no"),
+        of(1, "rcp_no").alias("next_rcp_no"),
+        of(0, "current").alias("reported"),
+        of(1, "prior").alias("restated"),
+    )
+    change = _ratio(F.col("restated") - F.col("reported"), F.abs("reported"))
+    return paired.where("reported IS NOT NULL AND restated IS NOT NULL").withColumn("change", change)
+
+
+def line_item_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Every reported amount against the next annual report's figure for that year, to reveal restatements."""
+    reports = materialize(annual_report_index(spark, root), "annual-reports")
+    bodies = tables.read_table(spark, root, "reports").join(reports.select("rcp_no"), "rcp_no", "left_semi")
+    items = pg.line_items(pg.html_cells(bodies, "rcp_no"), LINE_ITEM_LABELS, amount_cols={"current": 1, "prior": 2})
+    return restatements(reports, items)
+
+
 def yearly_mean(history: DataFrame) -> DataFrame:
     return history.groupBy("code", "label", "year").agg(
         F.avg("amount").alias("mean_amount"), F.count(F.lit(1)).alias("reports")

@@ -53,15 +53,25 @@ def unreadable_image_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def digit_features(spark: SparkSession, root: str) -> DataFrame:
-    """784 gray values in [0, 1] per readable digit image."""
+def _labeled_features(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root).where(F.col("path").startswith("digits/"))
     feats = im.decode_images(files, with_features=True).select("file_id", "features")
-    return files.select("file_id", im.class_from_path(F.col("path")).alias("class")).join(
+    return files.select("file_id", "path", im.class_from_path(F.col("path")).alias("class")).join(
         feats, "file_id"
     )
 
 
+def digit_features(spark: SparkSession, root: str) -> DataFrame:
+    """784 gray values in [0, 1] per readable digit image."""
+    return _labeled_features(spark, root).drop("path")
+
+
+def digit_label_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Digit images that probably lie in the wrong class folder, for a person to check."""
+    images = materialize(_labeled_features(spark, root).where(F.col("class").isNotNull()), "labeled-features")
+    return im.label_suspects(images).drop("features")
+
+
 def label_encoding(spark: SparkSession, root: str) -> DataFrame:
     return im.label_encoding(labeled_image_index(spark, root))
 

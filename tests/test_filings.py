@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandlab.operators import pages as pg
 from demandlab.plans import filings
@@ -48,3 +49,45 @@ def test_history_holds_line_items_of_annual_reports_only(spark, odd):
 def test_cells_end_at_the_next_cell(spark):
     pages = spark.createDataFrame([(1, "<table><tr><td><b>a<td>1<tr><td>c</table>")], "id int, html string")
     assert [r["text"] for r in pg.html_cells(pages, "id").orderBy("row_no", "col_no").collect()] == ["a", "1", "c"]
+
+
+def test_restatements_pair_a_year_with_the_next_report(spark):
+    row = "<tr><td>매출액</td><td>{}</td><td>{}</td></tr>"
+    page = "<table><tbody><tr><td>x</td></tr></tbody><tbody>{}</tbody></table>"
+    bodies = {
+        "20170301000001": row.format("5", "1"),  # an earlier report of the year doesn't count
+        "20170401000001": row.format("1,000", "-") + row.format("7", "7"),
+        "20180401000001": row.format("0", "900"),
+        "20190401000001": row.format("50", "3"),
+        "20210401000001": row.format("60", "55"),  # a missing year is not skipped over
+    }
+    pages = spark.createDataFrame([(k, page.format(v)) for k, v in bodies.items()], "rcp_no string, html string")
+    reports = pages.select("rcp_no", F.lit("000001").alias("code"))
+    items = pg.line_items(pg.html_cells(pages, "rcp_no"), ["매출액"], amount_cols={"current": 1, "prior": 2})
+    got = filings.restatements(reports, items).orderBy("year").collect()
+    assert [tuple(r) for r in got] == [
+        ("000001", "매출액", 2017, "20170401000001", "20180401000001", 1000, 900, -0.1),
+        ("000001", "매출액", 2018, "20180401000001", "20190401000001", 0, 3, None),
+    ]
+
+
+def test_yearly_mean_counts_reports_and_skips_unread_amounts(spark):
+    history = spark.createDataFrame(
+        [("1", "a", 2017, 10), ("1", "a", 2017, 20), ("1", "a", 2017, None), ("1", "a", 2018, None)],
+        "code string, label string, year int, amount long",
+    )
+    got = {(r["code"], r["label"], r["year"]): (r["mean_amount"], r["reports"]) for r in filings.yearly_mean(history).collect()}
+    assert got == {("1", "a", 2017): (15.0, 3), ("1", "a", 2018): (None, 1)}
+
+
+def test_annual_reports_need_a_listed_company_and_a_body(spark):
+    companies = spark.createDataFrame([("000001", "n"), ("000002", "m")], "code string, name string")
+    found = spark.createDataFrame(
+        [("000001", "사업보고서 (2016.12)", "20170401000001", "20170401"), ("000001", "사업보고서 (2010.12)", "20110401000001", "20110401"),
+         ("000001", "분기보고서 (2017.03)", "20170501000001", "20170501"), ("000002", "사업보고서 (2016.12)", "20170401000002", "20170401"),
+         ("000003", "사업보고서 (2016.12)", "20170401000003", "20170401")],
+        "crp_cd string, rpt_nm string, rcp_no string, rcp_dt string",
+    )
+    bodies = found.where("rcp_no <> '20170401000002'").select("rcp_no", F.lit("v").alias("viewer_url"))
+    got = filings.annual_reports(companies, found, bodies).select("code", "name", "rcp_no").collect()
+    assert [tuple(r) for r in got] == [("000001", "n", "20170401000001")]

@@ -196,3 +196,15 @@ def test_palette_becomes_rgb():
     image = png.decode_png(packed_png(samples, 3, 2, palette=bytes([9, 8, 7, 1, 2, 3, 255, 0, 255])))
     assert image.tolist() == [[[9, 8, 7], [1, 2, 3], [255, 0, 255]]]
     assert png.decode_png(packed_png(samples, 3, 2, palette=bytes(3))) is None
+
+
+def test_images_in_a_wrong_folder_are_suspects(spark, sf001):
+    images = plan.digit_features(spark, sf001)
+    moved = F.pmod("file_id", F.lit(20)) == 3
+    other = ((F.col("class").cast("int") + 3) % 10).cast("string")
+    mixed = images.withColumn("moved", moved).withColumn("class", F.when(moved, other).otherwise(F.col("class"))).cache()
+    found = im.label_suspects(mixed, folds=3).collect()
+    assert sum(r["moved"] for r in found) >= 0.8 * mixed.where("moved").count() > 0
+    assert len(found) <= 0.15 * mixed.count()
+    assert all(r["predicted"] != r["class"] and 0 < r["probability"] <= 1 for r in found)
+    assert im.label_suspects(mixed.limit(1)).count() == 0
