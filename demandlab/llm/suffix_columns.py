@@ -10,7 +10,9 @@ document.  So documents are cut into strings around anchors: in every window of
 ``length`` bytes the smallest hash of 18 bytes names an anchor, equal windows have equal
 anchors at equal places, and each string holds all windows of its anchor.  Anchors that
 occur once in the corpus can't lie in a repeated window and are left out.  Strings of one
-anchor meet in one shard.
+anchor meet in one shard.  A block sends each distinct string once, for the smallest id
+that holds it, and marks its later copies itself, so a shard's work on copies of one text
+grows with the number of blocks, not of copies.
 
 A byte is removed if a window that covers it also starts in a document with a smaller id.
 Null texts are empty.  Documents with equal ids don't remove each other's bytes; a null id
@@ -19,12 +21,16 @@ comes before all others.  Windows never cross documents.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame
 
 from demandlab.llm import blocks as B
 
 SEED_BYTES = 18
 FIRST = -(1 << 63)
+#: Starts a message that is an answer already and only has to come back to its block.
+ANSWERED = b"="
 
 
 def _anchors(data, ends, length: int):
@@ -51,6 +57,20 @@ def _anchors(data, ends, length: int):
     return places, hashes[first]
 
 
+def later_copies(strings, low, high, ids):
+    """Which strings also lie, with the same real bytes, in a document with a smaller id."""
+    import numpy as np
+
+    width = strings.shape[1]
+    column = np.arange(width)
+    real = np.where((column >= low[:, None]) & (column < high[:, None]), strings, 0)
+    rows = np.column_stack([real, low, high]).astype(np.uint8)
+    _, same = np.unique(rows.view(np.dtype((np.void, width + 2))).ravel(), return_inverse=True)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, same, ids)
+    return ids > least[same]
+
+
 def repeated_windows(columns, width: int, groups, low, high, ids, length: int):
     """Bit ``c`` of a string's mask: its window from column ``c`` also lies in a string with a smaller id.
 
@@ -123,16 +143,28 @@ def repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         high = np.minimum(ends[doc] - (places - before), width).astype(np.uint8)
         ids = np.array([FIRST if x is None else x for x in row["ids"]], np.int64)[doc]
         padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
-        order, borders = B.by_shard(hashes, shards)
+        strings = padded[places[:, None] + np.arange(width)]
+        copy = later_copies(strings, low, high, ids)
+        if copy.any():
+            column = np.arange(width - length + 1)
+            whole = (column >= low[copy][:, None]) & (column + length <= high[copy][:, None])
+            masks = (whole.astype(np.uint64) << column.astype(np.uint64)).sum(1, dtype=np.uint64)
+            yield zlib.crc32(row["block"].encode()) % shards, ANSWERED + B.packed(places[copy].astype(np.uint32), masks)
+        sent = np.flatnonzero(~copy)
+        order, borders = B.by_shard(hashes[sent], shards)
         for shard in np.flatnonzero(np.diff(borders)):
-            part = order[borders[shard] : borders[shard + 1]]
-            strings = padded[places[part][:, None] + np.arange(width)]
-            yield int(shard), B.packed(hashes[part], places[part].astype(np.uint32), ids[part], low[part], high[part], strings)
+            part = sent[order[borders[shard] : borders[shard + 1]]]
+            yield int(shard), B.packed(hashes[part], places[part].astype(np.uint32), ids[part], low[part], high[part], strings[part])
 
     def sort_strings(messages):
+        parts = [B.unpacked(x, 6) for x in messages if not x.startswith(ANSWERED)]
+        answers = own_masks(parts) if parts else iter(())
+        for x in messages:
+            yield x[len(ANSWERED) :] if x.startswith(ANSWERED) else next(answers)
+
+    def own_masks(parts):
         import tempfile
 
-        parts = [B.unpacked(x, 6) for x in messages]
         hashes, places, ids, low, high = (np.concatenate([x[i] for x in parts]) for i in range(5))
         order = np.argsort(hashes, kind="stable")
         ranked = hashes[order]

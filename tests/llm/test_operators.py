@@ -58,6 +58,23 @@ def test_repeated_bytes_match_brute_force(docs, rows):
         assert got[doc_id].n_spans == sum(j - 1 not in gone for j in gone)
 
 
+def test_copies_of_one_text_are_sent_once(spark):
+    import numpy as np
+
+    texts = ["start " + "common text, " * 3 + str(i % 2) * 30 + " then the same end of every text in this block" for i in range(40)]
+    rows = [(i, x) for i, x in enumerate(texts)] + [(40, "different start, " + texts[0] + "!")]
+    got = {r.doc_id: r for r in suffix_columns.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen: set[str] = set()
+    for doc_id, text in rows:
+        windows = [text[i : i + 50] for i in range(len(text) - 49)]
+        gone = {j for i, w in enumerate(windows) if w in seen for j in range(i, i + 50)}
+        seen.update(windows)
+        assert (got[doc_id].n_removed, got[doc_id].kept.decode()) == (len(gone), "".join(c for j, c in enumerate(text) if j not in gone))
+    strings = np.frombuffer(b"abcdabcdxbcdabce", np.uint8).reshape(4, 4)
+    low, high = np.array([1, 1, 1, 0], np.uint8), np.array([4, 4, 4, 4], np.uint8)
+    assert suffix_columns.later_copies(strings, low, high, np.array([7, 5, 5, 9])).tolist() == [True, False, False, False]
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     got = {r.doc_id: r for r in phrase_automata.without_repeats(docs, keep=("block", "rest")).collect()}
     seen: set[tuple] = set()
