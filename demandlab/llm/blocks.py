@@ -180,12 +180,22 @@ class RunHasher:
         self.back = _powers(pow(self.BASE, -1, 1 << 64), len(data) + 1)
 
     def ranges(self, starts, stops):
+        return self._mixed((self.sums[stops] - self.sums[starts]) * self.back[starts])
+
+    def runs(self, size: int):
+        """Hashes of all ranges of ``size`` bytes, in order."""
+        return self._mixed((self.sums[size:] - self.sums[:-size]) * self.back[:-size])
+
+    @staticmethod
+    def _mixed(h):
         import numpy as np
 
-        h = (self.sums[stops] - self.sums[starts]) * self.back[starts]
-        h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-        h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-        return h ^ (h >> np.uint64(33))
+        h ^= h >> np.uint64(33)
+        h *= np.uint64(0xFF51AFD7ED558CCD)
+        h ^= h >> np.uint64(33)
+        h *= np.uint64(0xC4CEB9FE1A85EC53)
+        h ^= h >> np.uint64(33)
+        return h
 
 
 def window_minima(hashes, width: int):

@@ -41,12 +41,12 @@ def _anchors(data, ends, length: int):
     size = 1 << 21
     for at in range(0, max(len(data) - length + 1, 0), size):
         part = data[at : at + size + length - 1]
-        n = len(part) - SEED_BYTES + 1
-        starts = np.arange(n)
-        hashes = B.RunHasher(part).ranges(starts, starts + SEED_BYTES)
+        hashes = B.RunHasher(part).runs(SEED_BYTES)
         places = B.window_minima(hashes, length - SEED_BYTES + 1)
-        begin = np.arange(at, at + len(places))
-        inside = begin + length <= ends[np.searchsorted(ends, begin, side="right")]
+        borders = ends[(ends > at) & (ends < at + len(part))] - at
+        crossing = (borders[:, None] - np.arange(1, length)).ravel()
+        inside = np.ones(len(places), bool)
+        inside[crossing[(crossing >= 0) & (crossing < len(places))]] = False
         places = places[inside]
         places = places[np.r_[True, places[1:] != places[:-1]]] if len(places) else places
         found.append((places + at, hashes[places]))
@@ -154,24 +154,29 @@ def repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         order, borders = B.by_shard(hashes[sent], shards)
         for shard in np.flatnonzero(np.diff(borders)):
             part = sent[order[borders[shard] : borders[shard + 1]]]
-            yield int(shard), B.packed(hashes[part], places[part].astype(np.uint32), ids[part], low[part], high[part], strings[part])
+            yield int(shard), B.packed(places[part].astype(np.uint32), ids[part], low[part], high[part], strings[part])
 
     def sort_strings(messages):
-        parts = [B.unpacked(x, 6) for x in messages if not x.startswith(ANSWERED)]
+        parts = [B.unpacked(x, 5) for x in messages if not x.startswith(ANSWERED)]
         answers = own_masks(parts) if parts else iter(())
         for x in messages:
             yield x[len(ANSWERED) :] if x.startswith(ANSWERED) else next(answers)
 
+    def anchor_hashes(strings):
+        starts = np.arange(len(strings)) * SEED_BYTES
+        return B.RunHasher(strings[:, before : before + SEED_BYTES].ravel()).ranges(starts, starts + SEED_BYTES)
+
     def own_masks(parts):
         import tempfile
 
-        hashes, places, ids, low, high = (np.concatenate([x[i] for x in parts]) for i in range(5))
+        hashes = np.concatenate([anchor_hashes(x[4]) for x in parts])
+        ids, low, high = (np.concatenate([x[i] for x in parts]) for i in (1, 2, 3))
         order = np.argsort(hashes, kind="stable")
         ranked = hashes[order]
         groups = np.cumsum(np.r_[0, ranked[1:] != ranked[:-1]]).astype(np.int64)
         with tempfile.TemporaryFile() as columns:
             for column in range(width):
-                columns.write(np.concatenate([x[5][:, column] for x in parts])[order].tobytes())
+                columns.write(np.concatenate([x[4][:, column] for x in parts])[order].tobytes())
             sorted_masks = repeated_windows(columns, width, groups, low[order], high[order], ids[order], length)
         masks = np.empty(len(order), np.uint64)
         masks[order] = sorted_masks
@@ -179,7 +184,7 @@ def repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         for part in parts:
             own = masks[at : at + len(part[0])]
             hit = own != 0
-            yield B.packed(part[1][hit], own[hit]) if hit.any() else None
+            yield B.packed(part[0][hit], own[hit]) if hit.any() else None
             at += len(own)
 
     known = B.ask_shards(blocks, ask_anchors, B.recurring, "recurring-anchors")
