@@ -81,6 +81,17 @@ def in_lookback(origin_idx: Column, lookback: int = 4, compat: bool = False) ->
     return (yw >= yearweek_of_index(origin_idx - (lookback - 1))) & (yw <= origin)
 
 
+def _copies(df: DataFrame) -> Column:
+    """How many equal rows a row stands for."""
+    return F.col(COPY_WEIGHT) if COPY_WEIGHT in df.columns else F.lit(1)
+
+
+def _level(active: DataFrame, inside: Column, lookback: int) -> list[Column]:
+    """``fcst`` and ``base``: sums of qty and seasonality over the lookback / lookback."""
+    total = lambda x: F.coalesce(F.sum(F.when(inside, F.col(x) * _copies(active))), F.lit(0.0)) / lookback
+    return [total("qty").alias("fcst"), total("seasonality").alias("base")]
+
+
 def trailing_level(
     active: DataFrame,
     origin_idx: Column,
@@ -88,20 +99,15 @@ def trailing_level(
     compat: bool = False,
     keys: Sequence[str] = DEMAND_KEYS,
 ) -> DataFrame:
-    """``fcst`` and ``base``: sums of qty and seasonality over the lookback / lookback."""
-    inside = in_lookback(origin_idx, lookback, compat)
-    return active.groupBy(*keys).agg(
-        (F.coalesce(F.sum(F.when(inside, F.col("qty"))), F.lit(0.0)) / lookback).alias("fcst"),
-        (F.coalesce(F.sum(F.when(inside, F.col("seasonality"))), F.lit(0.0)) / lookback).alias(
-            "base"
-        ),
-    )
+    """Trailing level per series; runs of copies may be compressed."""
+    return active.groupBy(*keys).agg(*_level(active, in_lookback(origin_idx, lookback, compat), lookback))
 
 
 def week_factors(active: DataFrame, keys: Sequence[str] = DEMAND_KEYS) -> DataFrame:
     """Mean non-null seasonality per series and week number."""
+    known = F.when(F.col("seasonality").isNotNull(), _copies(active))
     return active.groupBy(*keys, week_of("yearweek").alias("week")).agg(
-        F.avg("seasonality").alias("_factor")
+        F.try_divide(F.sum(F.col("seasonality") * known), F.sum(known)).alias("_factor")
     )
 
 
@@ -119,20 +125,16 @@ def forecast_rows(
     week and, in compat mode, the summed factor; the horizon rows are
     generated from it, so they keep its partitioning.  The default factor
     (mean index per series and week number) is a second aggregate joined on
-    (series, week).
+    (series, week).  Runs of copies in ``active`` may be compressed.
     """
     keys = list(keys)
     inside = in_lookback(origin_idx, lookback, compat)
-    aggs = [
-        (F.coalesce(F.sum(F.when(inside, F.col("qty"))), F.lit(0.0)) / lookback).alias("fcst"),
-        (F.coalesce(F.sum(F.when(inside, F.col("seasonality"))), F.lit(0.0)) / lookback).alias("base"),
-        F.max("yearweek").alias("_last"),
-    ]
+    aggs = [*_level(active, inside, lookback), F.max("yearweek").alias("_last")]
     if compat:
         aggs.append(
             F.when(
                 F.bool_or(week_of("yearweek") == 28),
-                F.coalesce(F.sum("seasonality"), F.lit(0.0)),
+                F.coalesce(F.sum(F.col("seasonality") * _copies(active)), F.lit(0.0)),
             )
             .otherwise(F.lit(0.0))
             .alias("_s")

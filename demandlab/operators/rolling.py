@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from demandlab.session import materialize
+
 
 def half_width(size: int) -> int:
     """Half-width of a centered window; an even or non-positive size is an error."""
@@ -74,18 +76,29 @@ CHUNK = 1 << 16
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Repeat every row by the count in column ``times`` and drop that column.
 
-    Rows come in chunks of at most ``CHUNK``, so no array grows with a count.
+    Rows with a higher count are cut into chunks of at most ``CHUNK`` copies, which are dealt
+    over all tasks before the copies are written; other rows stay where they are.  ``df`` is
+    read twice, so it should be a stored table.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = df.where(F.col(times) == 1).drop(times)
     chunks = F.floor((F.col(times) - 1) / CHUNK)
-    chunked = df.where(F.col(times) > 0).select("*", F.explode(F.sequence(F.lit(0).cast("long"), chunks)).alias("_chunk"))
+    chunked = df.where(F.col(times) > 1).select("*", F.explode(F.sequence(F.lit(0).cast("long"), chunks)).alias("_chunk"))
+    dealt = chunked.repartition(tasks, *chunked.columns)
     size = F.least(F.lit(CHUNK).cast("long"), F.col(times) - F.col("_chunk") * CHUNK)
-    return chunked.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n")).drop("_n", "_chunk", times)
+    copies = dealt.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n")).drop("_n", "_chunk", times)
+    return once.unionByName(copies)
 
 
 def expand_copies(df: DataFrame) -> DataFrame:
     """Repeat every row ``_copies`` times and drop the bookkeeping columns.
 
-    The windows that produced ``df`` run once.  A run's interior copies are written by
-    the task that holds its middle copy, which takes it output time but no memory.
+    The compressed rows are stored first, so the windows that produced ``df`` run once and
+    many tasks write the copies of a long run.
     """
+    return expand_stored(materialize(df, "compressed-rows"))
+
+
+def expand_stored(df: DataFrame) -> DataFrame:
+    """:func:`expand_copies` for compressed rows that are stored already."""
     return repeat_rows(df, COPY_WEIGHT).drop(COPY_INDEX)

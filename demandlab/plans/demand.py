@@ -7,7 +7,7 @@ Stages, each a lazy DataFrame over the previous one:
 2. valid-week sales left-joined to the plans and flagged (``sales_with_promotions``);
 3. a zero row for every missing ISO week inside each series (``sales_gap_filled``);
 4. the centered five-row moving average and the ratio-to-trend seasonality
-   (``demand_seasonality``);
+   (``demand_seasonality`` when asked for by itself);
 5. series whose last week is before ``origin - 7`` weeks are dropped;
 6. rows after each series' own last week through ``origin + 4`` weeks get a
    forecast scaled by the series' seasonality (``demand_forecast``).
@@ -23,14 +23,14 @@ this long plan the way the original job's intermediate files did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_index, week_of, yearweek_of_index
 from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
-from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, compress_copies, expand_copies, repeat_rows
+from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, compress_copies, expand_copies, expand_stored, repeat_rows
 from demandlab.session import materialize, write_table
 from demandlab.sources import tables
 
@@ -140,23 +140,10 @@ def demand_moving_average(spark: SparkSession, root: str, compat: bool = False)
     return expand_copies(fc.demand_moving_average(_filled_compressed(spark, root), compat=compat))
 
 
-def _seasonality_table(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
-    """Write the seasonality table with each series' last week alongside.
-
-    ``series_last_week`` comes from a window on the same keys as the moving
-    average, so it costs no extra exchange, and it turns the later
-    discontinued-series test into a plain filter on the written table.
-    """
-    name = "demand_seasonality_compat" if compat else "demand_seasonality"
-    rows = _ratio_compressed(spark, root, compat).withColumn(
-        "series_last_week", F.max("yearweek").over(Window.partitionBy(*se.DEMAND_KEYS))
-    )
-    return write_table(expand_copies(rows), spark, name)
-
-
 def demand_seasonality_ratio(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Moving-average rows with ``seasonality = qty / moving_avg``; written as a table."""
-    return _seasonality_table(spark, root, compat).drop("series_last_week")
+    name = "demand_seasonality_compat" if compat else "demand_seasonality"
+    return write_table(expand_copies(_ratio_compressed(spark, root, compat)), spark, name)
 
 
 def sales_global_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -183,23 +170,25 @@ def forecast_horizon_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_demand_level(spark: SparkSession, root: str) -> DataFrame:
     """Four-week trailing level of qty (``fcst``) and seasonality (``base``)."""
-    return fc.trailing_level(active_series(spark, root), _origin_idx(spark, root), LOOKBACK)
+    active = _active(_ratio_compressed(spark, root), spark, root)
+    return fc.trailing_level(active, _origin_idx(spark, root), LOOKBACK)
 
 
 def _forecast_table(
     spark: SparkSession, root: str, compat_ma: bool, compat_forecast: bool, name: str
 ) -> DataFrame:
-    """Whole job: the seasonality table is materialized once (it feeds the
-    history rows, the level, the factors and the horizon), then history and
-    forecast rows are written together as table ``name``."""
+    """Whole job: the active series' seasonality rows are stored once, runs of copies compressed.
+
+    They feed the level, the factors, the horizon and the history, in which all copies are
+    restored; history and forecast rows are written together as table ``name``.
+    """
     origin_idx = _origin_idx(spark, root)
-    table = _seasonality_table(spark, root, compat_ma)
     cutoff = yearweek_of_index(origin_idx - ACTIVE_WEEKS)
-    active = table.where(F.col("series_last_week") >= cutoff).drop("series_last_week")
+    active = materialize(se.keep_active(_ratio_compressed(spark, root, compat_ma), cutoff), "active-series")
     forecast = fc.forecast_rows(
         active, origin_idx, origin_idx + HORIZON, LOOKBACK, compat_forecast
     )
-    return write_table(fc.forecast_table(active, forecast), spark, name, partition_by=["row_kind"])
+    return write_table(fc.forecast_table(expand_stored(active), forecast), spark, name, partition_by=["row_kind"])
 
 
 def _forecast_part(table: DataFrame) -> DataFrame:
@@ -358,13 +347,9 @@ def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     counted = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
     groups = materialize(counted.withColumn("_reason", quarantine_reason()), "sales-groups")
     clean = groups.where(F.col("_reason").isNull()).select(*cols)
-    bad = groups.where(F.col("_reason").isNotNull()).select(
-        *cols, F.col("_reason").alias("reason"), F.col("_k").alias("_n")
-    )
-    repeats = groups.where(F.col("_reason").isNull() & (F.col("_k") > 1)).select(
-        *cols, F.lit("repeat").alias("reason"), (F.col("_k") - 1).alias("_n")
-    )
-    return clean, repeat_rows(bad.unionByName(repeats), "_n").select(*cols, "reason")
+    spare = F.col("_k") - F.when(F.col("_reason").isNull(), 1).otherwise(0)
+    bad = groups.select(*cols, F.coalesce("_reason", F.lit("repeat")).alias("reason"), spare.alias("_n"))
+    return clean, repeat_rows(bad, "_n").select(*cols, "reason")
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:

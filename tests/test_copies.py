@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from demandlab.operators.rolling import CHUNK, repeat_rows
 from demandlab.plans import demand, seasonality
 
 from .compare import assert_same
@@ -41,3 +44,14 @@ def test_demand_chain_with_copy_runs(spark):
     assert_same(out, root, demand.DEMAND_SEASONALITY_RATIO_SQL)
     assert_same(demand.gap_filled_sales(spark, root), root, demand.GAP_FILLED_SALES_SQL)
     assert_same(demand.demand_forecast_rows(spark, root), root, demand.DEMAND_FORECAST_ROWS_SQL)
+    assert_same(demand.trailing_demand_level(spark, root), root, demand.TRAILING_DEMAND_LEVEL_SQL)
+    before_forecasts = lambda df: sorted(map(str, df.where("yearweek <= 201553").select("productseg3", "yearweek", "seasonality").collect()))
+    assert before_forecasts(demand.demand_forecast(spark, root)) == before_forecasts(demand.active_series(spark, root))
+
+
+def test_copies_are_dealt_over_tasks(spark):
+    rows = spark.createDataFrame([("long", 40 * CHUNK + 1), ("once", 1), ("none", 0)], "name string, times long")
+    out = repeat_rows(rows, "times")
+    per_task = out.where("name = 'long'").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 40 * CHUNK + 1 and len(per_task) > 4
+    assert out.where("name <> 'long'").collect() == [("once",)]
