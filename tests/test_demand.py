@@ -9,6 +9,7 @@ from demandlab.functions.weeks import week_index
 from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
+from demandlab.plans import demand
 from demandlab.plans.demand import gap_defaults
 from demandlab.sources import tables
 
@@ -191,3 +192,17 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     y = ss.seasonality_index(weekly.repartition(11))
     assert x.exceptAll(y).count() == 0
 
+
+def test_preview_is_the_start_of_the_sorted_table(spark, odd):
+    order = ["regionseg1", "productseg2", "regionseg2", "regionseg3", "productseg3", "yearweek", "qty"]
+    rows = tables.actual_sales(spark, odd).select(order).collect()
+    first = sorted(rows, key=lambda r: [(x is not None, x if x is not None else 0) for x in r])[:10]
+    assert demand.sales_preview(spark, odd).select(order).collect() == first
+
+
+def test_forecast_has_nineteen_columns(spark, odd):
+    assert demand.demand_forecast(spark, odd).columns == [
+        "regionseg1", "productseg2", "regionseg2", "regionseg3", "productseg3", "yearweek", "year", "week", "qty",
+        "map_price", "ir", "pmap", "pmap10", "pro_percent", "promotion_check",
+        "moving_avg", "seasonality", "fcst", "fcst_timeseries",
+    ]

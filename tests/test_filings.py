@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from demandlab.functions import text
 from demandlab.operators import pages as pg
 from demandlab.plans import filings
 
@@ -91,3 +92,35 @@ def test_annual_reports_need_a_listed_company_and_a_body(spark):
     bodies = found.where("rcp_no <> '20170401000002'").select("rcp_no", F.lit("v").alias("viewer_url"))
     got = filings.annual_reports(companies, found, bodies).select("code", "name", "rcp_no").collect()
     assert [tuple(r) for r in got] == [("000001", "n", "20170401000001")]
+
+
+def test_annual_reports_of_listed_companies(spark):
+    companies = spark.createDataFrame([("000001", "One"), ("000002", "Two")], "code string, name string")
+    found = [("1", "000001", "사업보고서 (2017.12)", "20180401"), ("2", "000001", "반기보고서", "20180801"), ("3", "000002", "사업보고서", "20111231"),
+             ("4", "000009", "사업보고서", "20180401"), ("5", "000002", "[정정]사업보고서", "20180401"), ("6", "000002", "사업보고서", "20120101"),
+             ("7", "000002", "사업보고서", "20190401"), ("8", None, None, None)]
+    filed = spark.createDataFrame(found, "rcp_no string, crp_cd string, rpt_nm string, rcp_dt string")
+    bodies = spark.createDataFrame([(str(i), f"v{i}") for i in range(1, 7)], "rcp_no string, viewer_url string")
+    got = filings.annual_reports(companies, filed, bodies).collect()
+    assert sorted(map(tuple, got)) == [
+        ("000001", "One", "1", "사업보고서 (2017.12)", "20180401", "v1"),
+        ("000002", "Two", "6", "사업보고서", "20120101", "v6"),
+    ]
+
+
+def test_history_has_the_year_of_receipt(spark, odd):
+    history = filings.metric_history(spark, odd).select("rcp_no", "year").distinct().collect()
+    assert history and all(r["year"] == int(r["rcp_no"][:4]) for r in history)
+
+
+def test_listing_queries(spark):
+    market, code = next(iter(text.MARKET_CODES.items()))
+    companies = spark.createDataFrame([(f" {market.upper()} ",), ("elsewhere",), ("elsewhere",)], "market string")
+    got = {(r["market"].strip(), r["delisted"]): r["query"] for r in filings.market_listing_queries(companies).collect()}
+    known = f"method=download&marketType={code}"
+    assert got == {
+        (market.upper(), True): known,
+        (market.upper(), False): f"{known}&searchType=13",
+        ("elsewhere", True): "method=download",
+        ("elsewhere", False): "method=download&searchType=13",
+    }
