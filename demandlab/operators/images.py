@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.functions import png
+from demandlab.functions.batches import in_slices
 
 FEATURE_SIZE = 28
 CROP_SIZE = 150
@@ -53,7 +54,7 @@ def decode_images(
     schema = T.StructType(DECODED_SCHEMA.fields + [files.schema[c] for c in keep])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for n, (fid, content) in enumerate(zip(batch["file_id"], batch["content"])):
                 img = png.decode_png(content)

@@ -6,11 +6,12 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from demandlab.functions import png
+from demandlab.functions import batches, png
 from demandlab.operators import images as im
 from demandlab.plans import images as plan
 from demandlab.streaming.frames import label_accuracy
@@ -208,3 +209,13 @@ def test_images_in_a_wrong_folder_are_suspects(spark, sf001):
     assert len(found) <= 0.15 * mixed.count()
     assert all(r["predicted"] != r["class"] and 0 < r["probability"] <= 1 for r in found)
     assert im.label_suspects(mixed.limit(1)).count() == 0
+
+
+def test_decoding_holds_few_images_at_a_time(spark, monkeypatch):
+    files = spark.createDataFrame([], "file_id long, content binary")
+    monkeypatch.setattr(type(files), "mapInPandas", lambda self, run, schema: run)
+    task = im.decode_images(files, with_features=True, crop=True)
+    many = pd.DataFrame({"file_id": range(1000), "content": [make_png(np.zeros((160, 160)))] * 1000})
+    pieces = list(task(iter([many])))
+    assert max(map(len, pieces)) <= batches.ROWS
+    assert pd.concat(pieces)["file_id"].tolist() == list(range(1000))
