@@ -6,8 +6,11 @@ import os
 import tempfile
 import xml.etree.ElementTree as ET
 
+import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
+from demandlab.functions import batches
 from demandlab.functions.html import PageIndex, board_rows, select_values, table_cells
 from demandlab.operators import pages as pg
 from demandlab.plans import board, filings
@@ -141,3 +144,21 @@ def test_writer_activity_uses_utc_fetch_day(spark):
     assert [(r.writer, r.posts, r.first_day, r.last_day) for r in rows] == [
         ("kim", 2, dt.date(2019, 8, 1), dt.date(2019, 8, 5))
     ]
+
+
+@pytest.mark.parametrize(
+    "parse",
+    [
+        pg.board_lists,
+        lambda pages: pg.html_cells(pages, "page_id"),
+        lambda pages: pg.select_elements(pages, "page_id", ["td"]),
+        lambda pages: pg.path_elements(pages, "page_id", "list", {"cells": "tr/td"}),
+    ],
+)
+def test_parsing_holds_few_pages_at_a_time(spark, monkeypatch, parse):
+    pages = spark.createDataFrame([], "page_id long, html string")
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda self, run, schema: run)
+    html = '<table id="list"><tr><td>a</td></tr></table>'
+    pieces = list(parse(pages)(iter([pd.DataFrame({"page_id": range(1000), "html": html})])))
+    assert max(map(len, pieces)) <= batches.ROWS
+    assert pd.concat(pieces)["page_id"].tolist() == list(range(1000))
