@@ -49,6 +49,20 @@ def test_demand_chain_with_copy_runs(spark):
     assert before_forecasts(demand.demand_forecast(spark, root)) == before_forecasts(demand.active_series(spark, root))
 
 
+def test_sales_that_differ_in_unused_columns_only_are_copies(spark):
+    root = tempfile.mkdtemp(prefix="copies-")
+    sales = [("R", f"D{n}", "G", "A000000001", "Shop", "X", 201548, n, n, 7.0) for n in range(50)]
+    _write(spark, root, "actual_sales", sales,
+           "regionseg1 string, productseg1 string, productseg2 string, regionseg2 string, regionseg3 string, "
+           "productseg3 string, yearweek int, year int, week int, qty double")
+    _write(spark, root, "promotions", [],
+           "regionseg string, salesid string, productgroup string, item string, targetweek int, planweek int, "
+           "map_price double, ir double, pmap double, pmap10 double, pro_percent double")
+    assert demand._joined_compressed(spark, root).count() == 2 * demand.MA_HALO + 1
+    filled = demand.gap_filled_sales(spark, root)
+    assert filled.where("year = 2015 AND week = 48 AND qty = 7").count() == filled.count() == 50
+
+
 def test_copies_are_dealt_over_tasks(spark):
     rows = spark.createDataFrame([("long", 40 * CHUNK + 1), ("once", 1), ("none", 0)], "name string, times long")
     out = repeat_rows(rows, "times")
