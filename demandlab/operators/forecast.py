@@ -37,6 +37,9 @@ def demand_moving_average(df: DataFrame, size: int = 5, compat: bool = False) ->
     if COPY_INDEX in df.columns:
         tie.append(F.col(COPY_INDEX).asc())
     if compat:
+        # Filled weeks shrink so much in a shuffle that merging partitions by size would overload tasks.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, *COMPAT_MA_KEYS)
         w = centered(
             COMPAT_MA_KEYS,
             [F.col("regionseg2"), F.col("productseg3"), F.col("yearweek"), *tie],

@@ -26,6 +26,8 @@ from demandlab.functions.weeks import (
     yearweek_of_index,
 )
 
+#: Column with the last week of a row's series, see :func:`fill_week_gaps`.
+LAST_WEEK = "_last_week"
 DEMAND_KEYS = ("regionseg1", "productseg2", "regionseg2", "regionseg3", "productseg3")
 
 
@@ -61,6 +63,7 @@ def fill_week_gaps(
     df: DataFrame,
     keys: Sequence[str] = DEMAND_KEYS,
     defaults: dict[str, Column] | None = None,
+    with_last: bool = False,
 ) -> DataFrame:
     """Add one row per missing week inside each series; observed rows are untouched.
 
@@ -73,12 +76,16 @@ def fill_week_gaps(
 
     New rows carry the keys, the week, ``year``/``week`` split from it and the
     ``defaults`` for every other column (null when no default is given).  A default may use
-    ``_next``, the ordinal of the observed week that ends the gap.
+    ``_next``, the ordinal of the observed week that ends the gap.  ``with_last`` adds
+    ``LAST_WEEK``, read while the series is together, so :func:`keep_active` needn't gather it again.
     """
     keys = list(keys)
     defaults = defaults or {}
     w = Window.partitionBy(*keys).orderBy("_i")
     ordered = df.withColumn("_i", week_index("yearweek")).withColumn("_next", F.lead("_i").over(w))
+    if with_last:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ordered = ordered.withColumn(LAST_WEEK, F.last("yearweek").over(whole))
     gaps = index_range(F.col("_i") + 1, F.col("_next") - 1)
     fanned = ordered.select(
         "*", F.posexplode(F.concat(F.array(F.col("_i")), gaps)).alias("_pos", "_w")
@@ -99,6 +106,8 @@ def fill_week_gaps(
         else:
             value = defaults.get(name, F.lit(None)).cast(field.dataType)
             cols.append(F.when(original, F.col(name)).otherwise(value).alias(name))
+    if with_last:
+        cols.append(F.col(LAST_WEEK))
     return fanned.select(*cols)
 
 
@@ -107,11 +116,12 @@ def keep_active(
 ) -> DataFrame:
     """Keep every row of series whose last week is ``>= cutoff``.
 
-    The test is for a row, not a sale.  ``max`` over the series window reuses
-    the partitioning of an earlier window on the same keys.
+    The test is for a row, not a sale.  Without a column ``LAST_WEEK``, ``max`` over the series
+    window finds the last week.
     """
-    last = F.max("yearweek").over(Window.partitionBy(*keys))
-    return df.withColumn("_last", last).where(F.col("_last") >= cutoff).drop("_last")
+    if LAST_WEEK not in df.columns:
+        df = df.withColumn(LAST_WEEK, F.max("yearweek").over(Window.partitionBy(*keys)))
+    return df.where(F.col(LAST_WEEK) >= cutoff).drop(LAST_WEEK)
 
 
 def dropped_series(

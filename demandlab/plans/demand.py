@@ -30,7 +30,14 @@ from demandlab.functions.weeks import add_weeks, is_valid_yearweek, week_index,
 from demandlab.operators import forecast as fc
 from demandlab.operators import promotions as pr
 from demandlab.operators import series as se
-from demandlab.operators.rolling import COPY_INDEX, COPY_WEIGHT, compress_copies, expand_copies, expand_stored, repeat_rows
+from demandlab.operators.rolling import (
+    COPY_INDEX,
+    COPY_WEIGHT,
+    compress_copies,
+    expand_copies,
+    expand_stored,
+    repeat_rows,
+)
 from demandlab.session import materialize, write_table
 from demandlab.sources import tables
 
@@ -85,12 +92,12 @@ def _compressed_defaults() -> dict:
     return {**gap_defaults(), COPY_INDEX: F.lit(0), COPY_WEIGHT: F.lit(1)}
 
 
-def _filled_compressed(spark: SparkSession, root: str) -> DataFrame:
-    return se.fill_week_gaps(_joined_compressed(spark, root), se.DEMAND_KEYS, _compressed_defaults())
+def _filled_compressed(spark: SparkSession, root: str, with_last: bool = False) -> DataFrame:
+    return se.fill_week_gaps(_joined_compressed(spark, root), se.DEMAND_KEYS, _compressed_defaults(), with_last)
 
 
-def _ratio_compressed(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
-    ma = fc.demand_moving_average(_filled_compressed(spark, root), compat=compat)
+def _ratio_compressed(spark: SparkSession, root: str, compat: bool = False, with_last: bool = False) -> DataFrame:
+    ma = fc.demand_moving_average(_filled_compressed(spark, root, with_last), compat=compat)
     return fc.ratio_to_trend(ma)
 
 
@@ -109,9 +116,10 @@ def _origin_idx(spark: SparkSession, root: str):
     return F.lit(value).cast("int")
 
 
-def _active(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    cutoff = yearweek_of_index(_origin_idx(spark, root) - ACTIVE_WEEKS)
-    return se.keep_active(rows, cutoff)
+def _active_ratio(spark: SparkSession, root: str, origin_idx, compat: bool = False) -> DataFrame:
+    return se.keep_active(
+        _ratio_compressed(spark, root, compat, with_last=True), yearweek_of_index(origin_idx - ACTIVE_WEEKS)
+    )
 
 
 # -- stage queries: each writes its own result table ---------------------------
@@ -155,7 +163,7 @@ def sales_global_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def active_series(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """Seasonality rows of series whose last week reaches ``origin - 7`` weeks."""
-    return expand_copies(_active(_ratio_compressed(spark, root, compat), spark, root))
+    return expand_copies(_active_ratio(spark, root, _origin_idx(spark, root), compat))
 
 
 def discontinued_series(spark: SparkSession, root: str) -> DataFrame:
@@ -172,8 +180,8 @@ def forecast_horizon_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_demand_level(spark: SparkSession, root: str) -> DataFrame:
     """Four-week trailing level of qty (``fcst``) and seasonality (``base``)."""
-    active = _active(_ratio_compressed(spark, root), spark, root)
-    return fc.trailing_level(active, _origin_idx(spark, root), LOOKBACK)
+    origin_idx = _origin_idx(spark, root)
+    return fc.trailing_level(_active_ratio(spark, root, origin_idx), origin_idx, LOOKBACK)
 
 
 def _forecast_table(
@@ -185,12 +193,11 @@ def _forecast_table(
     restored; history and forecast rows are written together as table ``name``.
     """
     origin_idx = _origin_idx(spark, root)
-    cutoff = yearweek_of_index(origin_idx - ACTIVE_WEEKS)
-    active = materialize(se.keep_active(_ratio_compressed(spark, root, compat_ma), cutoff), "active-series")
+    active = materialize(_active_ratio(spark, root, origin_idx, compat_ma), "active-series")
     forecast = fc.forecast_rows(
         active, origin_idx, origin_idx + HORIZON, LOOKBACK, compat_forecast
     )
-    return write_table(fc.forecast_table(expand_stored(active), forecast), spark, name, partition_by=["row_kind"])
+    return write_table(fc.forecast_table(expand_stored(active), forecast), spark, name)
 
 
 def _forecast_part(table: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from demandlab.operators import forecast as fc
+from demandlab.operators import series as se
 from demandlab.operators.rolling import CHUNK, repeat_rows
 from demandlab.plans import demand, seasonality
 
@@ -69,3 +72,16 @@ def test_copies_are_dealt_over_tasks(spark):
     per_task = out.where("name = 'long'").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in per_task) == 40 * CHUNK + 1 and len(per_task) > 4
     assert out.where("name <> 'long'").collect() == [("once",)]
+
+
+def test_last_week_is_read_while_gaps_are_filled(spark):
+    sales = spark.createDataFrame(
+        [("R", "G", "A", "S", item, week, 1.0) for item, week in [("X", 201601), ("X", 201604), ("Y", 201602)]],
+        "regionseg1 string, productseg2 string, regionseg2 string, regionseg3 string, productseg3 string, yearweek int, qty double",
+    )
+    filled = se.fill_week_gaps(sales, with_last=True)
+    assert {(r.productseg3, r[se.LAST_WEEK]) for r in filled.collect()} == {("X", 201604), ("Y", 201602)}
+    averaged = fc.ratio_to_trend(filled.withColumn("moving_avg", F.avg("qty").over(Window.partitionBy("regionseg1"))))
+    kept = se.keep_active(averaged, F.lit(201603))
+    assert kept.count() == 4 and se.LAST_WEEK not in kept.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
