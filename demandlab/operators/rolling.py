@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandlab.session import materialize
@@ -46,13 +46,27 @@ COPY_INDEX = "_copy_index"
 COPY_WEIGHT = "_copies"
 
 
+def split_by_copies(df: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Rows that have at most ``limit`` equal copies, and the others, which may have more.
+
+    Copies are counted by a hash of the row, so tasks hold and send two numbers per different
+    row instead of the row itself.  ``df`` is read again for each part.
+    """
+    row = F.xxhash64(*df.columns)
+    counted = df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_k"))
+    often = materialize(counted.where(F.col("_k") > limit).select("_row"), "repeated-rows")
+    marked = df.withColumn("_row", row)
+    few, many = (marked.join(often, "_row", how).drop("_row") for how in ("left_anti", "left_semi"))
+    return few, many
+
+
 def compress_copies(df: DataFrame, halo: int) -> DataFrame:
     """Collapse long runs of identical rows before centered row windows.
 
     A chain of centered row windows whose half-widths add up to ``halo`` only
     looks ``halo`` rows away, so in a run of ``k > 2 * halo + 1`` identical
     rows every row further than ``halo`` from both ends gets the same values.
-    Identical rows are counted with a partial (map-side) aggregate; each run
+    Only rows with more copies than that are grouped, with a partial (map-side) aggregate; each run
     keeps at most ``2 * halo + 1`` copies, numbered by ``_copy_index``, and the
     middle copy carries the weight of all the interior rows it stands for
     (``_copies``).  Windows must order ties by ``_copy_index`` so the middle
@@ -61,13 +75,15 @@ def compress_copies(df: DataFrame, halo: int) -> DataFrame:
     large share of the table no longer lands in one window task.
     """
     cap = 2 * halo + 1
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
+    few, many = split_by_copies(df, cap)
+    counted = many.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
     kept = F.least(F.col("_k"), F.lit(cap))
     fanned = counted.select("*", F.explode(F.sequence(F.lit(0), (kept - 1).cast("int"))).alias(COPY_INDEX))
     weight = F.when(
         (F.col("_k") > cap) & (F.col(COPY_INDEX) == halo), F.col("_k") - cap + 1
     ).otherwise(F.lit(1))
-    return fanned.withColumn(COPY_WEIGHT, weight.cast("long")).drop("_k")
+    compressed = fanned.withColumn(COPY_WEIGHT, weight.cast("long")).drop("_k")
+    return few.withColumns({COPY_INDEX: F.lit(0), COPY_WEIGHT: F.lit(1).cast("long")}).unionByName(compressed)
 
 
 CHUNK = 1 << 16

@@ -81,11 +81,13 @@ def _joined_compressed(spark: SparkSession, root: str) -> DataFrame:
     Copies are counted on the raw sales rows, before the join, where rows are
     narrowest; identical sales rows stay identical after the join, and each
     compressed run keeps its copy numbering (see ``compress_copies``).  Columns that
-    the job never uses, or derives from the week, are left out before counting.
+    the job never uses, or derives from the week, are left out before counting.  The plans are
+    stored first, so their real size decides how they are joined.
     """
     used = _valid_sales(spark, root).select(*se.DEMAND_KEYS, "yearweek", "qty")
     sales = compress_copies(used, MA_HALO)
-    return pr.attach_promotions(sales, repaired_plans(spark, root), keep=[COPY_INDEX, COPY_WEIGHT])
+    plans = materialize(repaired_plans(spark, root), "repaired-plans")
+    return pr.attach_promotions(sales, plans, keep=[COPY_INDEX, COPY_WEIGHT])
 
 
 def _compressed_defaults() -> dict:

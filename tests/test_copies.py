@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandlab.operators import forecast as fc
 from demandlab.operators import series as se
-from demandlab.operators.rolling import CHUNK, repeat_rows
+from demandlab.operators.rolling import CHUNK, repeat_rows, split_by_copies
 from demandlab.plans import demand, seasonality
 
 from .compare import assert_same
@@ -74,6 +74,13 @@ def test_copies_are_dealt_over_tasks(spark):
     assert out.where("name <> 'long'").collect() == [("once",)]
 
 
+def test_rows_are_split_by_their_copies(spark):
+    rows = spark.createDataFrame([("a", 1)] * 3 + [("b", None)] * 2 + [("c", 5), (None, None)], "name string, n int")
+    few, many = split_by_copies(rows, 2)
+    assert sorted(map(str, few.collect())) == sorted(map(str, rows.where("name IS NULL OR name <> 'a'").collect()))
+    assert [tuple(r) for r in many.collect()] == [("a", 1)] * 3
+
+
 def test_last_week_is_read_while_gaps_are_filled(spark):
     sales = spark.createDataFrame(
         [("R", "G", "A", "S", item, week, 1.0) for item, week in [("X", 201601), ("X", 201604), ("Y", 201602)]],
