@@ -37,6 +37,7 @@ from demandlab.operators.rolling import (
     expand_copies,
     expand_stored,
     repeat_rows,
+    split_by_copies,
 )
 from demandlab.session import materialize, write_table
 from demandlab.sources import tables
@@ -349,13 +350,15 @@ def quarantine_reason():
 def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw sales into clean rows and quarantined rows with a reason.
 
-    Identical rows are first counted with a partial aggregate, so a group of
+    Only rows that may have copies are grouped, with a partial aggregate, so a group of
     copies holding a large share of the table is combined before the shuffle.
     A clean group yields one clean row and ``k - 1`` rows quarantined as
     ``repeat``; an invalid group is quarantined in full with its first reason.
     """
     cols = sales.columns
-    counted = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    single, repeated = split_by_copies(sales, 1)
+    grouped = repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    counted = single.withColumn("_k", F.lit(1).cast("long")).unionByName(grouped)
     groups = materialize(counted.withColumn("_reason", quarantine_reason()), "sales-groups")
     clean = groups.where(F.col("_reason").isNull()).select(*cols)
     spare = F.col("_k") - F.when(F.col("_reason").isNull(), 1).otherwise(0)
