@@ -53,12 +53,26 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bo
     )
 
 
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether every line of a CSV export is a whole record, so that tasks can share a file.
+
+    A line break inside a field says no.  So do carriage returns, lines of white space and quotes within
+    bare text, which mean something else to a reader that sees one line at a time.
+    """
+    line, quoted = F.col("value"), '"[^"]*"'
+    unclosed = F.regexp_replace(line, quoted, "").contains('"')
+    stray = F.regexp_replace(line, quoted, '"').rlike('[^",]"|"[^",]')
+    unlike = unclosed | stray | line.contains("\r") | line.rlike(r"^[\x00-\x20]+$")
+    return spark.read.text(path, lineSep="\n").where(unlike).count() == 0
+
+
 def import_csv(spark: SparkSession, paths: list[str], schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
     """Typed rows of CSV exports whose headers may differ in case and column order.
 
     Columns are found by name in each path; one that is missing stops the import with its name.
     Text is kept as written, line breaks in quotes included.  An empty field is empty text, or
-    null in a column of another type.
+    null in a column of another type.  Many tasks read a large UTF-8 file, unless its lines
+    aren't whole records; then, and in other encodings, one task reads each file.
     """
 
     def typed(field: T.StructField) -> Column:
@@ -67,10 +81,13 @@ def import_csv(spark: SparkSession, paths: list[str], schema: T.StructType, enco
         return F.nullif(F.col(field.name), F.lit("")).cast(field.dataType).alias(field.name)
 
     reader = spark.read.options(
-        header=True, inferSchema=False, multiLine=True, escape='"', encoding=_charset(spark, encoding),
+        header=True, inferSchema=False, escape='"', encoding=_charset(spark, encoding),
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
     )
-    parts = [conform(reader.csv(path), schema.names).select(*map(typed, schema.fields)) for path in paths]
+    parts = []
+    for path in paths:
+        whole = encoding.lower() not in ("utf-8", "utf8") or not _lines_are_records(spark, path)
+        parts.append(conform(reader.csv(path, multiLine=whole), schema.names).select(*map(typed, schema.fields)))
     return reduce(DataFrame.unionByName, parts)
 
 

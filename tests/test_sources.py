@@ -83,3 +83,25 @@ def test_import_finds_columns_by_name(spark, tmp_path):
     assert got == [("", None, "x"), (' a "b", c\nd', 7, ""), ("A", 2, " 서울 ")]
     with pytest.raises(ValueError, match="weight"):
         files.import_csv(spark, paths, schema.add("weight", "double"))
+
+
+def test_import_shares_a_file_between_tasks(spark, tmp_path):
+    schema = T.StructType().add("name", "string").add("size", T.IntegerType())
+    # Made-up rows: quotes, commas and spaces inside fields, but each line is a record.
+    rows = [(' a "b", c' if n % 3 else "", n) for n in range(5000)]
+    lines = ['"{}",{}'.format(name.replace('"', '""'), n) for name, n in rows]
+    (tmp_path / "lines.csv").write_text("\n".join(["NAME,size", *lines, ""]))
+    (tmp_path / "broken.csv").write_text("\n".join(["NAME,size", *lines, '"x', 'y",1', ""]))
+    (tmp_path / "stray.csv").write_text('name,size\na"b,1\n"c"",\nd",2\n')
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        shared, broken, stray = (
+            files.import_csv(spark, [str(tmp_path / f"{name}.csv")], schema) for name in ("lines", "broken", "stray")
+        )
+        assert shared.rdd.getNumPartitions() > 3
+        assert sorted(tuple(r) for r in shared.collect()) == sorted(rows)
+        assert sorted(tuple(r) for r in broken.collect()) == sorted([*rows, ("x\ny", 1)])
+        assert sorted(tuple(r) for r in stray.collect()) == [('a"b', 1), ('c",\nd', 2)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
