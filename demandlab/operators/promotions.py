@@ -26,6 +26,8 @@ SALES_TO_PLAN = {
     "productseg3": "item",
     "yearweek": "targetweek",
 }
+# Sales columns that name an account's item.  All rows of a series share them.
+ITEM_KEYS = [k for k in SALES_TO_PLAN if k != "yearweek"]
 SALES_COLUMNS = [
     "regionseg1",
     "productseg2",
@@ -112,7 +114,9 @@ def latest_plans(plans: DataFrame) -> DataFrame:
     return picked.select(*PLAN_KEYS, *[F.col(f"_p.{c}").alias(c) for c in others])
 
 
-def attach_promotions(sales: DataFrame, plans: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def attach_promotions(
+    sales: DataFrame, plans: DataFrame, keep: list[str] | None = None, in_place: bool = False
+) -> DataFrame:
     """Left-join plans to valid-week sales rows and flag the matches.
 
     One output row per matching plan (several plan weeks for one target week
@@ -121,6 +125,9 @@ def attach_promotions(sales: DataFrame, plans: DataFrame, keep: list[str] | None
     the plan side is measured small at run time, otherwise it stays sort-merge
     and its skew handling splits a hot key.  ``keep`` names extra sales
     columns to carry through.
+
+    ``in_place`` is for sales that are partitioned by ``ITEM_KEYS``: they are joined by these and
+    the weeks are compared inside, so the sales stay where they are, also for windows over series.
     """
     keep = list(keep or [])
     s = valid_weeks_only(sales).select(
@@ -135,12 +142,13 @@ def attach_promotions(sales: DataFrame, plans: DataFrame, keep: list[str] | None
         "qty",
         *keep,
     )
-    p = plans.select(
-        *[F.col(v).alias(k) for k, v in SALES_TO_PLAN.items()],
-        *PRICE_COLUMNS,
-        F.lit(True).alias("_matched"),
-    )
-    joined = s.join(p, list(SALES_TO_PLAN), "left")
+    p = plans.select(*SALES_TO_PLAN.values(), *PRICE_COLUMNS, F.lit(True).alias("_matched"))
+    same = [F.col(k) == F.col(SALES_TO_PLAN[k]) for k in ITEM_KEYS]
+    if in_place:  # an equality would become a key of the join, which would then move the sales
+        same += [F.col("targetweek") >= F.col("yearweek"), F.col("targetweek") <= F.col("yearweek")]
+    else:
+        same.append(F.col("targetweek") == F.col("yearweek"))
+    joined = s.join(p, same, "left")
     matched = F.col("_matched").isNotNull()
     return joined.select(
         *SALES_COLUMNS,

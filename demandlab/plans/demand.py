@@ -74,6 +74,7 @@ def joined_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 MA_HALO = 2  # half-width of the five-row moving average
+TASK_ROWS = 500_000  # sales rows that one task sorts, on average
 
 
 def _joined_compressed(spark: SparkSession, root: str) -> DataFrame:
@@ -84,11 +85,16 @@ def _joined_compressed(spark: SparkSession, root: str) -> DataFrame:
     compressed run keeps its copy numbering (see ``compress_copies``).  Columns that
     the job never uses, or derives from the week, are left out before counting.  The plans are
     stored first, so their real size decides how they are joined.
+
+    The sales are shuffled once, for the join and for all windows over series.  Their rows shrink
+    so much in a shuffle that merging partitions by size would overload the sorts that follow, so
+    the number of tasks follows the number of rows.
     """
     used = _valid_sales(spark, root).select(*se.DEMAND_KEYS, "yearweek", "qty")
-    sales = compress_copies(used, MA_HALO)
+    tasks = max(spark.sparkContext.defaultParallelism, used.count() // TASK_ROWS + 1)
+    sales = compress_copies(used, MA_HALO).repartition(tasks, *pr.ITEM_KEYS)
     plans = materialize(repaired_plans(spark, root), "repaired-plans")
-    return pr.attach_promotions(sales, plans, keep=[COPY_INDEX, COPY_WEIGHT])
+    return pr.attach_promotions(sales, plans, keep=[COPY_INDEX, COPY_WEIGHT], in_place=True)
 
 
 def _compressed_defaults() -> dict:

@@ -92,3 +92,28 @@ def test_last_week_is_read_while_gaps_are_filled(spark):
     kept = se.keep_active(averaged, F.lit(201603))
     assert kept.count() == 4 and se.LAST_WEEK not in kept.columns
     assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_sales_are_shuffled_once_for_plans_and_windows(spark):
+    root = tempfile.mkdtemp(prefix="copies-")
+    base = ("R", "D", "G", "A000000001", "Shop")
+    sales = [base + (item, w, w // 100, w % 100, float(w % 5)) for item in "XYZ" for w in range(201601, 201620, 2)]
+    _write(spark, root, "actual_sales", sales,
+           "regionseg1 string, productseg1 string, productseg2 string, regionseg2 string, regionseg3 string, "
+           "productseg3 string, yearweek int, year int, week int, qty double")
+    plans = [("R", "A000000001", "G", "X", w, p, 100.0, 10.0, None, None, None) for w in (201603, 201604) for p in (201540, 201541)]
+    _write(spark, root, "promotions", plans,
+           "regionseg string, salesid string, productgroup string, item string, targetweek int, planweek int, "
+           "map_price double, ir double, pmap double, pmap10 double, pro_percent double")
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in limits:  # as for plans that are too many to be copied to all tasks
+        spark.conf.set(name, "-1")
+    try:
+        rows = demand._ratio_compressed(spark, root, with_last=True)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert_same(demand.demand_seasonality_ratio(spark, root), root, demand.DEMAND_SEASONALITY_RATIO_SQL)
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    after_copies = plan.split("Union")[0]
+    assert "SortMergeJoin" in after_copies and after_copies.count("Exchange hashpartitioning(regionseg1") == 1
