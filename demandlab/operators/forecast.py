@@ -121,6 +121,7 @@ def forecast_rows(
     lookback: int = 4,
     compat: bool = False,
     keys: Sequence[str] = DEMAND_KEYS,
+    weeks: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Forecast per series and week after its own last week through ``until_idx``.
 
@@ -129,6 +130,9 @@ def forecast_rows(
     generated from it, so they keep its partitioning.  The default factor
     (mean index per series and week number) is a second aggregate joined on
     (series, week).  Runs of copies in ``active`` may be compressed.
+
+    A caller that knows which week numbers the forecast weeks can have names them in ``weeks``;
+    the means of all others, which no forecast uses, are then neither computed nor shuffled.
     """
     keys = list(keys)
     inside = in_lookback(origin_idx, lookback, compat)
@@ -154,7 +158,8 @@ def forecast_rows(
         shown = F.col("_s") / lookback
         scale = F.col("_s")
     else:
-        rows = rows.join(week_factors(active, keys), [*keys, "week"], "left")
+        used = active if weeks is None else active.where(week_of("yearweek").isin(*weeks))
+        rows = rows.join(week_factors(used, keys), [*keys, "week"], "left")
         shown = F.coalesce(F.col("_factor"), F.lit(1.0))
         scale = shown
     fts = F.when(F.col("base") == 0, F.lit(0.0)).otherwise(F.col("fcst") * scale / F.col("base"))

@@ -203,8 +203,10 @@ def _forecast_table(
     """
     origin_idx = _origin_idx(spark, root)
     active = materialize(_active_ratio(spark, root, origin_idx, compat_ma), "active-series")
+    # An active series ends at most ACTIVE_WEEKS before the origin, so its forecast starts here or later.
+    coming = [week_of(yearweek_of_index(origin_idx + n)) for n in range(1 - ACTIVE_WEEKS, HORIZON + 1)]
     forecast = fc.forecast_rows(
-        active, origin_idx, origin_idx + HORIZON, LOOKBACK, compat_forecast
+        active, origin_idx, origin_idx + HORIZON, LOOKBACK, compat_forecast, weeks=coming
     )
     return write_table(fc.forecast_table(expand_stored(active), forecast), spark, name)
 

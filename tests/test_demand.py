@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from demandlab.plans import demand
 from demandlab.plans.demand import gap_defaults
 from demandlab.sources import tables
 
+from .compare import assert_same
+
 KEYS = ["regionseg1", "productseg2", "regionseg2", "regionseg3", "productseg3"]
 JOINED = (
     "regionseg1 string, productseg2 string, regionseg2 string, regionseg3 string, productseg3 string, "
@@ -157,6 +162,24 @@ def test_series_ending_early_gets_past_weeks(spark):
     assert all(r.fcst == 0 and r.fcst_timeseries == 0 for r in rows)
 
 
+def test_only_factors_of_forecast_weeks_are_shuffled(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="factors-")
+    base = ("R", "D", "G", "A000000001", "Shop")
+    weeks = {"whole": _all_weeks(201501, 201627), "ended": _all_weeks(201501, 201620)}
+    sales = [base + (item, w, w // 100, w % 100, float(w % 7)) for item in weeks for w in weeks[item]]
+    spark.createDataFrame(
+        sales,
+        "regionseg1 string, productseg1 string, productseg2 string, regionseg2 string, regionseg3 string, "
+        "productseg3 string, yearweek int, year int, week int, qty double",
+    ).write.parquet(os.path.join(root, "actual_sales.parquet"))
+    spark.createDataFrame([], PROMO).write.parquet(os.path.join(root, "promotions.parquet"))
+    seen, factors = [], fc.week_factors
+    monkeypatch.setattr(fc, "week_factors", lambda rows, keys: seen.append(factors(rows, keys)) or seen[-1])
+    assert_same(demand.demand_plan(spark, root), root, demand.DEMAND_PLAN_SQL)
+    assert_same(demand.demand_forecast_rows(spark, root), root, demand.DEMAND_FORECAST_ROWS_SQL)
+    assert {r.week for r in seen[0].collect()} == set(range(21, 32))
+
+
 def test_compat_moving_average_mixes_items(spark):
     a = joined(spark, [(201601, 10.0), (201602, 10.0), (201603, 10.0)], item="A")
     b = joined(spark, [(201601, 100.0), (201602, 100.0), (201603, 100.0)], item="B")
